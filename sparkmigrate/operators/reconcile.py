@@ -75,6 +75,7 @@ def judge_exports(
     target_processes: DataFrame,
     root: str = DEFAULT_ROOT,
     keep_ids: bool = True,
+    replace: bool = False,
 ) -> DataFrame:
     """One row per manifest folder with its current export, parsed document and outcome.
 
@@ -89,7 +90,10 @@ def judge_exports(
     checked = check_exports(parse_exports(joined).withColumn(
         "parsed", F.col("export_path").isNotNull() & F.col("parsed")))
     if keep_ids:
-        in_target = target_processes.select(F.col("process_id").alias("_tid")).distinct()
+        target_ids = target_processes.select("process_id")
+        if replace:
+            target_ids = target_ids.join(replaced_ids(checked), "process_id", "left_anti")
+        in_target = target_ids.select(F.col("process_id").alias("_tid")).distinct()
         checked = checked.join(in_target, F.col("id") == F.col("_tid"), "left") \
             .withColumn("_in_target", F.col("_tid").isNotNull()).drop("_tid")
         candidates = checked.where(F.col("check").isNull() & ~F.col("_in_target")).select("id", "export_path")
@@ -106,6 +110,12 @@ def judge_exports(
     ).drop("check")
 
 
+def replaced_ids(checked: DataFrame) -> DataFrame:
+    """Target ids freed by re-imports: numeric folder names whose export passes all other checks."""
+    return checked.where(F.col("check").isNull()).select(
+        F.col("folder").try_cast("bigint").alias("process_id")).where(F.col("process_id").isNotNull()).distinct()
+
+
 def import_outcomes(judged: DataFrame) -> DataFrame:
     return judged.select("folder", F.col("id").alias("process_id"), "status", "reason")
 

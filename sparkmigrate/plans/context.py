@@ -24,13 +24,15 @@ class ProcessRun:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT,
-                 chosen: str | None = None, keep_ids: bool = True, run_ts: str | None = None):
+                 chosen: str | None = None, keep_ids: bool = True, run_ts: str | None = None,
+                 replace: bool = False):
         self.spark = spark
         self.t = Tables(spark, tables_dir)
         self.root = root
         self.chosen = chosen
         self.keep_ids = keep_ids
         self.run_ts = run_ts
+        self.replace = replace
 
     def run_ts_col(self) -> Column:
         return F.current_timestamp() if self.run_ts is None else F.lit(self.run_ts).cast("timestamp")
@@ -50,7 +52,7 @@ class ProcessRun:
     @cached_property
     def judged(self) -> DataFrame:
         return judge_exports(self.t.export_listing, self.t.process_exports, self.t.target_processes,
-                             self.root, self.keep_ids)
+                             self.root, self.keep_ids, self.replace)
 
     @cached_property
     def finished(self) -> DataFrame:
@@ -67,6 +69,15 @@ class ProcessRun:
         df = with_default_docket(df)
         return remap_name(df, nr, "docket", "docket", "new_docket", "docket_file", "new_docket_file")
 
+    @cached_property
+    def parsed_documents(self) -> DataFrame:
+        """Parsed METS documents, kept for the length of a multi-output job."""
+        from pyspark import StorageLevel
+
+        from sparkmigrate.sources.metadata import parse_documents
+
+        return parse_documents(self.t.meta_documents).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def finished_steps(self) -> DataFrame:
         return with_steps(self.finished)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkmigrate.functions.columns import is_blank
 from sparkmigrate.operators import metadata as M
+from sparkmigrate.operators.metadata_documents import rewrite_documents
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, numeric_folders
 from sparkmigrate.sources.tables import Tables
@@ -124,3 +125,17 @@ def orphan_metadata_documents(spark: SparkSession, tables_dir: str, root: str =
         .when(F.col("bad_anchors") > 0, F.lit("anchor_unparsable"))
     )
     return both.select("process_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def rewrite_metadata_documents(spark: SparkSession, tables_dir: str, rule_name: str | None = None) -> DataFrame:
+    """METS documents with the profile's metadata rules applied and all other content kept.
+
+    Only documents of processes with a well-formed main document are returned; documents that
+    do not parse give no row.
+    """
+    t = Tables(spark, tables_dir)
+    final = _edit(spark, tables_dir, rule_name, M.ACTIONS, True).select(*_FIELD_COLS)
+    parsed = S.parse_documents(t.meta_documents)
+    mains = parsed.where((F.col("doc") == "main") & F.col("ok")).select("process_id")
+    docs = t.meta_documents.join(mains, "process_id", "left_semi")
+    return rewrite_documents(docs, final)

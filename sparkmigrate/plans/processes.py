@@ -245,3 +245,44 @@ def assign_process_ids(spark: SparkSession, tables_dir: str, new_ids: bool = Fal
     """Old-to-new process id map: kept source ids, or dense new ids above the target's largest."""
     run = ProcessRun(spark, tables_dir, keep_ids=not new_ids)
     return R.assign_process_ids(run.judged, run.t.target_processes, new_ids)
+
+
+# Reference SQL (DuckDB) for the landing-log reports, over a view named process_exports.
+CURRENT_EXPORTS_SQL = """
+WITH ranked AS (
+    SELECT export_path, folder, modified, xml,
+           row_number() OVER (PARTITION BY export_path ORDER BY modified DESC, xml DESC) AS rn
+    FROM process_exports
+), versions AS (
+    SELECT export_path, count(*) AS versions
+    FROM (SELECT DISTINCT export_path, modified, xml FROM process_exports) v
+    GROUP BY export_path
+)
+SELECT r.export_path, r.folder, r.modified, r.xml, v.versions
+FROM ranked r JOIN versions v USING (export_path)
+WHERE r.rn = 1
+"""
+
+REEXPORTED_FOLDERS_SQL = """
+WITH stats AS (
+    SELECT export_path, count(*) AS rows, min(modified) AS first_modified, max(modified) AS last_modified
+    FROM process_exports GROUP BY export_path HAVING count(*) > 1
+), versions AS (
+    SELECT export_path, count(*) AS versions
+    FROM (SELECT DISTINCT export_path, modified, xml FROM process_exports) v
+    GROUP BY export_path
+), latest AS (
+    SELECT export_path, xml FROM (
+        SELECT export_path, xml,
+               row_number() OVER (PARTITION BY export_path ORDER BY modified DESC, xml DESC) AS rn
+        FROM process_exports) WHERE rn = 1
+), earliest AS (
+    SELECT export_path, xml FROM (
+        SELECT export_path, xml,
+               row_number() OVER (PARTITION BY export_path ORDER BY modified ASC, xml ASC) AS rn
+        FROM process_exports) WHERE rn = 1
+)
+SELECT s.export_path, s.rows, v.versions, s.first_modified, s.last_modified, l.xml <> e.xml AS changed
+FROM stats s JOIN versions v USING (export_path) JOIN latest l USING (export_path)
+JOIN earliest e USING (export_path)
+"""

@@ -35,3 +35,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/{job}/run-{uuid.uuid4().hex}"
+
+
+def landing_glob(folder: str, table: str) -> str:
+    """A file-stream path for ``<folder>/<table>.parquet``, whether that is one file or a folder.
+
+    File streams need a directory or a glob; a one-character class makes the path a glob
+    without matching anything else.
+    """
+    return f"{folder.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
