@@ -18,13 +18,27 @@ from sparkmigrate.functions.columns import is_blank
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def bounded_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
+    """``min(count(df), max_rows + 1)``, counted once per DataFrame object and remembered on it."""
+    key = f"_sparkmigrate_rows_{max_rows}"
+    n = getattr(df, key, None)
+    if n is None:
+        n = df.limit(max_rows + 1).count()
+        setattr(df, key, n)
+    return n
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when its row count is proven to be at most ``max_rows``.
 
-    Beyond the bound the frame is returned unchanged, so Spark plans a shuffle join (and adaptive
-    execution may still broadcast it if runtime statistics show it is small).
+    ``bound`` is a frame with at least as many rows as ``df``, typically the rule table that
+    ``df`` was grouped from: counting it needs no shuffle, and its count is remembered, so one
+    rule table is counted once however many lookups are built from it. Beyond the bound the frame
+    is returned unchanged, so Spark plans a shuffle join (and adaptive execution may still
+    broadcast it if runtime statistics show it is small).
     """
-    n = df.limit(max_rows + 1).count()
+    n = bounded_rows(df if bound is None else bound, max_rows)
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -25,7 +25,7 @@ def infra_rule_array(infra_rules: DataFrame, kind: str) -> DataFrame:
     arr = rules.groupBy(F.col("kind").alias("_ik")).agg(F.array_sort(F.collect_list(F.struct(
         "seq", "old_name", "new_name", "add_items", "remove_items", "add_members", "remove_members",
         "settings"))).alias("_infra_rules"))
-    return broadcast_if_small(arr)
+    return broadcast_if_small(arr, bound=infra_rules)
 
 
 def with_infra_rule(df: DataFrame, infra_rules: DataFrame, kind: str, match: Column) -> DataFrame:

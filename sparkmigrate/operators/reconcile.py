@@ -71,7 +71,7 @@ def first_per_id(candidates: DataFrame) -> DataFrame:
 
 def judge_exports(
     listing: DataFrame,
-    process_exports: DataFrame,
+    current: DataFrame,
     target_processes: DataFrame,
     root: str = DEFAULT_ROOT,
     keep_ids: bool = True,
@@ -79,16 +79,22 @@ def judge_exports(
 ) -> DataFrame:
     """One row per manifest folder with its current export, parsed document and outcome.
 
+    ``current`` holds the current exports, either raw (``export_path``, ``modified``, ``xml``,
+    as reduced by ``current_exports``) or already parsed (with ``doc`` and ``parsed``, as
+    staged by ``stage_current_exports``).
+
     Columns: ``folder``, ``export_path`` (null without export), ``doc``, ``parsed``, ``id``,
     ``status`` (FINISH or ERROR) and ``reason`` (null for FINISH), in the order no_export,
     unparsable, missing_field, bad_number, id_in_use. With ``keep_ids`` false there is no id
     check, as every process gets a new id.
     """
     folders = manifest_folders(listing, root).withColumn("_path", export_path_of(F.col("folder"), root))
-    current = current_exports(process_exports).select("export_path", "modified", "xml")
+    if "doc" not in current.columns:
+        current = parse_exports(current.select("export_path", "modified", "xml")).drop("xml")
+    current = current.select("export_path", "modified", "doc", "parsed")
     joined = folders.join(current, F.col("_path") == F.col("export_path"), "left").drop("_path")
-    checked = check_exports(parse_exports(joined).withColumn(
-        "parsed", F.col("export_path").isNotNull() & F.col("parsed")))
+    checked = check_exports(joined.withColumn(
+        "parsed", F.col("export_path").isNotNull() & F.coalesce(F.col("parsed"), F.lit(False))))
     if keep_ids:
         target_ids = target_processes.select("process_id")
         if replace:

@@ -34,7 +34,8 @@ def attach_profile(
             F.col("rule_name").alias("_profile"),
             F.coalesce("skip_journal", F.lit(False)).alias("_skip_journal"),
             F.coalesce("skip_users", F.lit(False)).alias("_skip_users"),
-        ).dropDuplicates(["_profile"])
+        ).dropDuplicates(["_profile"]),
+        bound=profiles,
     )
     wanted = F.col(project_col) if chosen is None else F.lit(chosen)
     out = df.withColumn("_wanted", wanted).join(prof, F.col("_wanted") == F.col("_profile"), "left")
@@ -65,7 +66,8 @@ def name_rule_arrays(name_rules: DataFrame, kind: str) -> DataFrame:
     rules = name_rules.where(F.col("kind") == kind)
     return broadcast_if_small(
         rule_arrays(rules, ["rule_name"], ["old_name", "new_name", "new_file"], name="_name_rules")
-        .withColumnRenamed("rule_name", "_rn")
+        .withColumnRenamed("rule_name", "_rn"),
+        bound=name_rules,
     )
 
 
@@ -113,7 +115,8 @@ def property_rule_arrays(property_rules: DataFrame) -> DataFrame:
     )
     return broadcast_if_small(
         rule_arrays(rules, ["rule_name"], ["old_name", "pattern_test", "new_name", "new_value"],
-                    name="_prop_rules").withColumnRenamed("rule_name", "_rn")
+                    name="_prop_rules").withColumnRenamed("rule_name", "_rn"),
+        bound=property_rules,
     )
 
 

@@ -81,7 +81,7 @@ def step_rule_arrays(step_rules: DataFrame, catalog: DataFrame | None = None,
     arrays = rules.groupBy("rule_name").agg(
         F.array_sort(F.collect_list(F.struct("seq", *_RULE_FIELDS))).alias("_step_rules")
     )
-    return broadcast_if_small(arrays.withColumnRenamed("rule_name", "_rn"))
+    return broadcast_if_small(arrays.withColumnRenamed("rule_name", "_rn"), bound=step_rules)
 
 
 def _patched(s: Column, r: Column) -> Column:

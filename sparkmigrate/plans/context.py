@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sparkmigrate.operators.extract import with_steps
 from sparkmigrate.operators.reconcile import finished, judge_exports
 from sparkmigrate.operators.rules import attach_profile, remap_name, with_default_docket
-from sparkmigrate.sources.exports import parsed_exports
+from sparkmigrate.session import new_run_folder
+from sparkmigrate.sources.exports import stage_current_exports
 from sparkmigrate.sources.listing import DEFAULT_ROOT
 from sparkmigrate.sources.tables import Tables
 
@@ -37,10 +38,15 @@ class ProcessRun:
     def run_ts_col(self) -> Column:
         return F.current_timestamp() if self.run_ts is None else F.lit(self.run_ts).cast("timestamp")
 
+    @cached_property
+    def current(self) -> DataFrame:
+        """Every current export (any folder) with ``doc`` and ``parsed``, parsed once per run."""
+        return stage_current_exports(self.t.process_exports, new_run_folder(self.spark, "current_exports"))
+
     @cached_property
     def parsed(self) -> DataFrame:
         """Current, well-formed exports (any folder) with ``doc`` and ``project``."""
-        return parsed_exports(self.t.process_exports).withColumn("project", F.col("doc.project.title"))
+        return self.current.where("parsed").withColumn("project", F.col("doc.project.title"))
 
     def profiled(self, df: DataFrame) -> DataFrame:
         return attach_profile(df, self.t.profiles, self.chosen)
@@ -51,7 +57,7 @@ class ProcessRun:
 
     @cached_property
     def judged(self) -> DataFrame:
-        return judge_exports(self.t.export_listing, self.t.process_exports, self.t.target_processes,
+        return judge_exports(self.t.export_listing, self.current, self.t.target_processes,
                              self.root, self.keep_ids, self.replace)
 
     @cached_property
@@ -71,12 +77,26 @@ class ProcessRun:
 
     @cached_property
     def parsed_documents(self) -> DataFrame:
-        """Parsed METS documents, kept for the length of a multi-output job."""
-        from pyspark import StorageLevel
-
+        """Parsed METS documents, parsed once per run into a staged table that every metadata
+        output of a multi-output job reads."""
         from sparkmigrate.sources.metadata import parse_documents
 
-        return parse_documents(self.t.meta_documents).persist(StorageLevel.MEMORY_AND_DISK)
+        folder = new_run_folder(self.spark, "parsed_documents")
+        parse_documents(self.t.meta_documents).write.mode("overwrite").parquet(folder)
+        return self.spark.read.parquet(folder)
+
+    def stage_judged(self) -> DataFrame:
+        """Write the judged exports once and use the written table from here on.
+
+        Must run before ``finished`` is first used. Every output of a process import starts
+        from the judged exports, so staging them cuts the lineage of all of them at one point.
+        """
+        folder = new_run_folder(self.spark, "judged_exports")
+        self.judged.write.mode("overwrite").parquet(folder)
+        self.__dict__["judged"] = self.spark.read.parquet(folder)
+        self.__dict__.pop("finished", None)
+        self.__dict__.pop("finished_steps", None)
+        return self.judged
 
     @cached_property
     def finished_steps(self) -> DataFrame:

@@ -3,7 +3,6 @@ target catalog and write the related tables of one run, reporting one outcome pe
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,16 +116,12 @@ def migrate_processes(spark: SparkSession, tables_dir: str, target_dir: str | No
     """
     run = ProcessRun(spark, tables_dir, root=root, chosen=chosen, keep_ids=keep_ids, run_ts=run_ts)
     folder = target_dir or new_run_folder(spark, "migrate_processes")
-    # Every output table starts from the judged exports and the parsed METS documents: keep
-    # them for the length of the run (spilling to disk when large), then release them.
-    judged = run.judged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tables = {"outcomes": R.import_outcomes(judged)}
-        tables.update(process_tables(run))
-        write_run(spark, tables, folder)
-    finally:
-        judged.unpersist()
-        run.parsed_documents.unpersist()
+    # Every output table starts from the judged exports and the parsed METS documents; both
+    # are written once as staged tables, so no output re-parses XML.
+    judged = run.stage_judged()
+    tables = {"outcomes": R.import_outcomes(judged)}
+    tables.update(process_tables(run))
+    write_run(spark, tables, folder)
     return read_table(spark, folder, "outcomes")
 
 
