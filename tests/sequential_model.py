@@ -229,3 +229,67 @@ def remap_project(title, profile, name_rules):
             new = r["new_name"] if isinstance(r["new_name"], str) else None
             return title if blank(new) else new
     return title
+
+
+def parsed_exports(folder):
+    """export_path -> parsed root element of every well-formed current export."""
+    out = {}
+    for path, (_, xml) in current_exports(load(folder, "process_exports")).items():
+        doc = parse(xml)
+        if doc is not None:
+            out[path] = doc
+    return out
+
+
+def profile_of(doc, profiles):
+    project = child(doc, "project")
+    title = text(child(project, "title")) if project is not None else None
+    return title if title in profiles else None
+
+
+def properties_of(doc):
+    return [
+        {"pos": i, "name": text(child(p, "name")), "value": text(child(p, "value")), "container": p.get("container")}
+        for i, p in enumerate(children(doc, "properties"), start=1)
+    ]
+
+
+def _s(v):
+    return v if isinstance(v, str) else None
+
+
+def rewrite_property(name, value, rules):
+    """Every rule in seq order on the result so far; Python's re stands in for Java's here,
+    which holds for the plain patterns of the test tables."""
+    for r in rules:
+        old, pat = _s(r["old_name"]), _s(r["value_pattern"])
+        name_ok = blank(old) or (name is not None and old.lower() == name.lower())
+        if blank(pat):
+            value_ok = True
+        else:
+            try:
+                value_ok = value is not None and re.fullmatch(pat, value) is not None
+            except re.error:
+                value_ok = False
+        if name_ok and value_ok:
+            if not blank(_s(r["new_name"])):
+                name = r["new_name"]
+            if not blank(_s(r["new_value"])):
+                value = r["new_value"]
+    return name, value
+
+
+def first_name_rule(rules, kind, profile, name):
+    rows = rules[(rules["kind"] == kind) & (rules["rule_name"] == profile)]
+    for r in rows.drop_duplicates(["rule_name", "seq"]).sort_values("seq").to_dict("records"):
+        old = _s(r["old_name"])
+        if blank(old) or (name is not None and old.lower() == name.lower()):
+            return r
+    return None
+
+
+def renamed(rule, name, file):
+    if rule is None:
+        return name, file
+    new, new_file = _s(rule["new_name"]), _s(rule["new_file"])
+    return (name if blank(new) else new), (file if blank(new_file) else new_file)
