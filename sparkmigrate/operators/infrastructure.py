@@ -128,3 +128,29 @@ def override_user(e: Column, rule: Column) -> list[Column]:
             "display_finished_processes"),
         is_blank(e["_password"]).alias("needs_password_reset"),
     ]
+
+
+FILE_GROUP_FIELDS = ("folder", "mimetype", "path", "suffix")
+
+
+def override_file_groups(file_groups: DataFrame, file_group_rules: DataFrame) -> DataFrame:
+    """Overlay the file groups of new projects by the file-group rules of their project rule.
+
+    ``file_groups`` has ``project``, ``pos``, ``name``, ``folder``, ``mimetype``, ``path``,
+    ``suffix`` and ``rule_seq``, the seq of the project rule that matched the project (null when
+    none). ``file_group_rules`` has ``rule_seq`` (its project rule), ``seq``, ``name`` and the
+    overrides ``new_name``, ``folder``, ``mimetype``, ``path``, ``suffix``. Within the project
+    rule, the lowest-seq rule whose name equals the group's name exactly applies (there is no
+    wildcard); non-blank overrides replace the group's values.
+    """
+    arrays = broadcast_if_small(
+        file_group_rules.dropDuplicates(["rule_seq", "seq"]).groupBy(F.col("rule_seq").alias("_rs")).agg(
+            F.array_sort(F.collect_list(F.struct("seq", "name", "new_name", *FILE_GROUP_FIELDS))).alias("_fg")),
+        bound=file_group_rules,
+    )
+    out = file_groups.join(arrays, F.col("rule_seq") == F.col("_rs"), "left").drop("_rs")
+    out = out.withColumn("_m", F.get(F.filter("_fg", lambda r: r["name"] == F.col("name")), 0))
+    out = out.withColumn("name", pick_override(F.col("_m.new_name"), F.col("name")))
+    for c in FILE_GROUP_FIELDS:
+        out = out.withColumn(c, pick_override(F.col(f"_m.{c}"), F.col(c)))
+    return out.withColumn("overridden", F.col("_m").isNotNull()).drop("_fg", "_m")
