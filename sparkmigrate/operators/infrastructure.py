@@ -36,11 +36,14 @@ def with_infra_rule(df: DataFrame, infra_rules: DataFrame, kind: str, match: Col
 
 
 def _name_rule(df: DataFrame, name_rules: DataFrame, kind: str, name: Column, file: Column | None):
+    """Rename an uploaded project, ruleset or docket by the infrastructure profile's first
+    matching name rule. Only the name changes: an uploaded ruleset or docket keeps the file it
+    names, and that (name, file) pair is its key against the target."""
     arrays = name_rule_arrays(name_rules, kind)
     out = df.withColumn("_prof", F.lit(INFRASTRUCTURE_PROFILE)).join(arrays, F.col("_prof") == F.col("_rn"), "left")
     out = out.withColumn("_m", first_match(F.col("_name_rules"), name))
     out = out.withColumn("name", pick_override(F.col("_m.new_name"), name))
-    out = out.withColumn("file", pick_override(F.col("_m.new_file"), file) if file is not None else F.lit(None).cast("string"))
+    out = out.withColumn("file", file if file is not None else F.lit(None).cast("string"))
     return out.drop("_prof", "_rn", "_name_rules", "_m")
 
 
