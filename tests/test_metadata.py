@@ -1,5 +1,6 @@
 """METS field rows and the metadata index agree with a direct ElementTree walk of each document."""
 
+import re
 import xml.etree.ElementTree as ET
 
 import pandas as pd
@@ -48,3 +49,100 @@ def test_build_metadata_index(spark, tables_dir):
         want.setdefault(pid, {}).setdefault(name, []).append(value)
     got = {r.process_id: r["index"] for r in metadata.build_metadata_index(spark, tables_dir).collect()}
     assert got == want
+
+
+def _sections(xml):
+    """(section_pos, ID, has field container) of every dmdSec of a well-formed document."""
+    try:
+        root = ET.fromstring(xml[1:] if xml.startswith("\ufeff") else xml)
+    except ET.ParseError:
+        return None
+    rec = f"{METS}mdWrap/{METS}xmlData/{MODS}mods/{MODS}extension/{FIELDS}record"
+    return [(i, s.get("ID"), s.find(rec) is not None) for i, s in enumerate(root.findall(f"{METS}dmdSec"), start=1)]
+
+
+def _in_scope(position, doc, spos, sid):
+    return {
+        "top": doc == "main" and spos == 1,
+        "anchor": doc == "anchor" and spos == 1,
+        "physical": doc == "main" and sid == "DMDPHYS_0000",
+        "all": doc == "main" or (doc == "anchor" and spos == 1),
+    }.get(position, False)
+
+
+def _java_regex(p):
+    try:
+        return re.compile(p, re.ASCII)
+    except re.error:
+        return None
+
+
+def _apply_rules(fields, sections, rules, read_counts):
+    """One process: fields [(doc, spos, sid, pos, name, value, added)], sections
+    {(doc, spos): (sid, container)}, read_counts {(doc, spos): fields as read}."""
+    fields = [list(f) for f in fields]
+    added = {}
+    for r in rules:
+        act = (r["action"] or "change").lower()
+        act = act if act in ("change", "delete", "add") else "change"
+        position = (r["position"] or "all").lower()
+        if act == "delete":
+            fields = [f for f in fields if not (f[4] == r["name"] and _in_scope(position, f[0], f[1], f[2]))]
+        elif act == "add":
+            phys = [k for k, (sid, _) in sorted(sections.items()) if k[0] == "main" and sid == "DMDPHYS_0000"]
+            target = {"top": ("main", 1), "anchor": ("anchor", 1), "physical": phys[0] if phys else None}.get(position)
+            if target in sections and sections[target][1]:
+                added[target] = added.get(target, 0) + 1
+                fields.append([target[0], target[1], sections[target][0], read_counts[target] + added[target],
+                               r["name"], r["value"], True])
+        else:
+            cond = r["condition"]
+            if cond is not None and len(cond) >= 2 and cond.startswith("/") and cond.endswith("/"):
+                cond = cond[1:-1]
+            c = None if cond is None or cond.strip() == "" else _java_regex(cond)
+            p = _java_regex(r["pattern"]) if r["pattern"] is not None else None
+            repl = r["replacement"]
+            if p is None or repl is None or (cond is not None and cond.strip() != "" and c is None):
+                continue
+            refs = [int(g) for g in re.findall(r"\$(\d)", repl)]
+            if any(g > p.groups for g in refs):
+                continue
+            py = re.sub(r"\$(\d)", r"\\g<\1>", repl)
+            for f in fields:
+                if f[4] == r["name"] and _in_scope(position, f[0], f[1], f[2]) and (c is None or c.search(f[5])):
+                    f[5] = p.sub(py, f[5])
+    return fields
+
+
+def _model(tables_dir, rule_name):
+    docs = pd.read_parquet(f"{tables_dir}/meta_documents.parquet").drop_duplicates(["process_id", "doc"])
+    rules = pd.read_parquet(f"{tables_dir}/metadata_rules.parquet").drop_duplicates(["rule_name", "seq"])
+    rules = [{k: (v if isinstance(v, str) else None) if k != "seq" else v for k, v in r.items()}
+             for r in rules[rules["rule_name"] == rule_name].sort_values("seq").to_dict("records")]
+    by_process = {}
+    for pid, doc, xml in docs[["process_id", "doc", "xml"]].itertuples(index=False):
+        by_process.setdefault(pid, {})[doc] = xml
+    out = {}
+    for pid, mine in by_process.items():
+        fields, sections = [], {}
+        for doc, xml in mine.items():
+            for spos, sid, container in _sections(xml) or []:
+                sections[(doc, spos)] = (sid, container)
+            for spos, sid, pos, name, value in _fields(xml) or []:
+                fields.append((doc, spos, sid, pos, name, value, False))
+        main_ok = "main" in mine and _sections(mine["main"]) is not None
+        counts = {k: 0 for k in sections}
+        for f in fields:
+            counts[(f[0], f[1])] = counts.get((f[0], f[1]), 0) + 1
+        final = _apply_rules(fields, sections, rules, counts) if main_ok else fields
+        for f in final:
+            out[(pid, f[0], f[1], f[3])] = (f[4], f[5])
+    return out
+
+
+def test_apply_metadata_rules_every_profile(spark, tables_dir):
+    names = sorted(set(pd.read_parquet(f"{tables_dir}/metadata_rules.parquet")["rule_name"]))
+    for rule_name in names:
+        got = {(r.process_id, r.doc, r.section_pos, r.pos): (r.name, r.value)
+               for r in metadata.apply_metadata_rules(spark, tables_dir, rule_name).collect()}
+        assert got == _model(tables_dir, rule_name), rule_name
