@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmigrate.functions.columns import is_blank, parse_bool, parse_int32
-from sparkmigrate.functions.rules import broadcast_if_small, first_match, pick_override
+from sparkmigrate.functions.rules import BROADCAST_MAX_ROWS, bounded_rows, broadcast_if_small, first_match, pick_override
 from sparkmigrate.operators.rules import name_rule_arrays
 from sparkmigrate.sources.infrastructure import entity_key, section
 
@@ -20,31 +20,42 @@ FILE_KEYED = ("ruleset", "docket", "ldap")
 
 
 def infra_rule_array(infra_rules: DataFrame, kind: str) -> DataFrame:
-    """One row (``_ik`` = kind) holding the kind's infrastructure rules sorted by ``seq``."""
+    """At most one row (``_ik`` = kind) holding the kind's infrastructure rules sorted by ``seq``."""
     rules = infra_rules.where(F.col("kind") == kind).dropDuplicates(["seq"])
-    arr = rules.groupBy(F.col("kind").alias("_ik")).agg(F.array_sort(F.collect_list(F.struct(
+    return rules.groupBy(F.col("kind").alias("_ik")).agg(F.array_sort(F.collect_list(F.struct(
         "seq", "old_name", "new_name", "add_items", "remove_items", "add_members", "remove_members",
         "settings"))).alias("_infra_rules"))
-    return broadcast_if_small(arr, bound=infra_rules)
+
+
+def _rule_list(arrays: DataFrame, column: str, bound: DataFrame) -> Column:
+    """A one-row rule table as a scalar subquery: computed once, shipped with every task.
+
+    Higher-order functions cannot hold a subquery, so callers add it as a column first.
+
+    Rule tables are configuration; one whose row count exceeds the broadcast bound is refused
+    rather than shipped to every task.
+    """
+    if bounded_rows(bound) > BROADCAST_MAX_ROWS:
+        raise ValueError(f"rule table has more than {BROADCAST_MAX_ROWS} rows")
+    return arrays.select(column).scalar()
 
 
 def with_infra_rule(df: DataFrame, infra_rules: DataFrame, kind: str, match: Column) -> DataFrame:
     """Add ``rule``: the first infrastructure rule of ``kind`` matching ``match``."""
-    out = df.withColumn("_ikey", F.lit(kind)).join(
-        infra_rule_array(infra_rules, kind), F.col("_ikey") == F.col("_ik"), "left")
-    return out.withColumn("rule", first_match(F.col("_infra_rules"), match)).drop("_ikey", "_ik", "_infra_rules")
+    out = df.withColumn("_infra_rules", _rule_list(infra_rule_array(infra_rules, kind), "_infra_rules", infra_rules))
+    return out.withColumn("rule", first_match(F.col("_infra_rules"), match)).drop("_infra_rules")
 
 
 def _name_rule(df: DataFrame, name_rules: DataFrame, kind: str, name: Column, file: Column | None):
     """Rename an uploaded project, ruleset or docket by the infrastructure profile's first
     matching name rule. Only the name changes: an uploaded ruleset or docket keeps the file it
     names, and that (name, file) pair is its key against the target."""
-    arrays = name_rule_arrays(name_rules, kind)
-    out = df.withColumn("_prof", F.lit(INFRASTRUCTURE_PROFILE)).join(arrays, F.col("_prof") == F.col("_rn"), "left")
-    out = out.withColumn("_m", first_match(F.col("_name_rules"), name))
+    arrays = name_rule_arrays(name_rules, kind).where(F.col("_rn") == INFRASTRUCTURE_PROFILE)
+    out = df.withColumn("_name_rules", _rule_list(arrays, "_name_rules", name_rules))
+    out = out.withColumn("_m", first_match(F.col("_name_rules"), name)).drop("_name_rules")
     out = out.withColumn("name", pick_override(F.col("_m.new_name"), name))
     out = out.withColumn("file", file if file is not None else F.lit(None).cast("string"))
-    return out.drop("_prof", "_rn", "_name_rules", "_m")
+    return out.drop("_m")
 
 
 def incoming(parsed: DataFrame, kind: str, name_rules: DataFrame, infra_rules: DataFrame) -> DataFrame:

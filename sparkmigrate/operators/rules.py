@@ -29,6 +29,21 @@ def attach_profile(
     (case and blanks matter); with ``chosen`` set, that profile if it exists. No profile means
     no rules and both flags false.
     """
+    if chosen is not None:
+        # One named profile for every row: a one-row aggregate as a scalar subquery (a join on a
+        # constant key would have no key to hash on).
+        one = profiles.where(F.col("rule_name") == chosen).agg(F.max(F.struct(
+            F.col("rule_name").alias("rule_name"),
+            F.coalesce("skip_journal", F.lit(False)).alias("skip_journal"),
+            F.coalesce("skip_users", F.lit(False)).alias("skip_users"),
+        )).alias("p")).select("p")
+        out = df.withColumn("_p", one.scalar())
+        return out.select(
+            *[c for c in df.columns],
+            F.col("_p.rule_name").alias("rule_name"),
+            F.coalesce("_p.skip_journal", F.lit(False)).alias("skip_journal"),
+            F.coalesce("_p.skip_users", F.lit(False)).alias("skip_users"),
+        )
     prof = broadcast_if_small(
         profiles.select(
             F.col("rule_name").alias("_profile"),
@@ -37,8 +52,7 @@ def attach_profile(
         ).dropDuplicates(["_profile"]),
         bound=profiles,
     )
-    wanted = F.col(project_col) if chosen is None else F.lit(chosen)
-    out = df.withColumn("_wanted", wanted).join(prof, F.col("_wanted") == F.col("_profile"), "left")
+    out = df.join(prof, F.col(project_col) == F.col("_profile"), "left")
     return out.select(
         *[c for c in df.columns],
         F.col("_profile").alias("rule_name"),

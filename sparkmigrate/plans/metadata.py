@@ -53,7 +53,8 @@ def _edit(spark: SparkSession, tables_dir: str, rule_name: str | None, actions:
     else:
         fields = fields.withColumn("rule_name", profile)
         sections = sections.withColumn("rule_name", profile)
-    return M.apply_metadata_rules(fields, sections, rules, actions)
+    return M.apply_metadata_rules(fields, sections, rules, actions,
+                                  rule_name if rule_name is not None else M.DEFAULT_PROFILE)
 
 
 def change_metadata(spark: SparkSession, tables_dir: str, rule_name: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from sparkmigrate.operators.metadata_documents import rewrite_documents
 from sparkmigrate.plans.catalog import batch_rows, merge_catalog, needed_entities
 from sparkmigrate.plans.context import ProcessRun
 from sparkmigrate.plans.transfer import DEFAULT_TARGET_ROOT, relocation_plan
-from sparkmigrate.session import new_run_folder
+from sparkmigrate.functions.rules import broadcast_if_small
+from sparkmigrate.session import new_run_folder, stage_table
 from sparkmigrate.sinks.tables import read_table, write_run
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, folder_files
@@ -27,7 +28,11 @@ STEP_COLUMNS = ["process_id", "pos", "title", "priority", "step_order", "status"
 
 
 def _entity_id(df: DataFrame, merged: DataFrame, kind: str, name_col: str, out: str) -> DataFrame:
+    """Look up the catalog id of each row's entity name. One project may hold a third of all
+    processes, so the lookup is broadcast (behind a row-count check on the staged catalog)
+    rather than shuffled by name."""
     ids = merged.where(F.col("kind") == kind).select(F.col("name").alias(f"_{out}_n"), F.col("entity_id").alias(out))
+    ids = broadcast_if_small(ids, bound=merged)
     return df.join(ids, F.col(name_col) == F.col(f"_{out}_n"), "left").drop(f"_{out}_n")
 
 
@@ -37,7 +42,7 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
     fin = run.finished
     idmap = R.assign_process_ids(run.judged, t.target_processes, not run.keep_ids).select("export_path", "process_id")
     fin = fin.join(idmap, "export_path")
-    merged = merge_catalog(needed_entities(run), t.target_catalog)
+    merged = stage_table(merge_catalog(needed_entities(run), t.target_catalog), "catalog_merge")
 
     d = F.col("doc")
     procs = fin.select(

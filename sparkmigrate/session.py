@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -44,3 +44,15 @@ def landing_glob(folder: str, table: str) -> str:
     without matching anything else.
     """
     return f"{folder.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
+
+
+def stage_table(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the work root and read it back.
+
+    Used for intermediate results that several outputs of one job share: the written table cuts
+    the lineage (a lost executor costs a re-read, not a recomputation) and gives later size
+    checks an exact, cheap row count.
+    """
+    folder = new_run_folder(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
