@@ -162,12 +162,15 @@ def step_rules_by_profile(step_rules):
     return out
 
 
-def fold(steps, rules):
+def fold(steps, rules, fired=None):
+    """Steps after the rules; the seq of every rule that finds its title is added to ``fired``."""
     steps = [dict(s) for s in steps]
     for r in rules:
         idx = next((i for i, s in enumerate(steps) if s["title"] == r["match_title"]), None)
         if idx is None:
             continue
+        if fired is not None:
+            fired.add(r["seq"])
         s = steps[idx]
         if r["act"] == "delete":
             s["deleted"] = True

@@ -95,3 +95,82 @@ def test_delete_steps(spark, tables_dir):
             for p, steps in _single_action(tables_dir, "delete").items() for s in steps}
     got = {(r.export_path, r.pos): (r.title, r.status) for r in processes.delete_steps(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_step_rule_match_counts(spark, tables_dir):
+    profiles = _profiles(tables_dir)
+    rules = M.step_rules_by_profile(M.load(tables_dir, "step_rules"))
+    want = {(name, r["seq"]): 0 for name, rs in rules.items() if name in profiles for r in rs}
+    for doc in M.parsed_exports(tables_dir).values():
+        prof = M.profile_of(doc, profiles)
+        fired = set()
+        M.fold(M.steps_of(doc), rules.get(prof, []), fired)
+        for seq in fired:
+            want[(prof, seq)] += 1
+    got = {(r.rule_name, r.seq): r.exports for r in processes.step_rule_match_counts(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_stalled_workflows_by_project(spark, tables_dir):
+    profiles = _profiles(tables_dir)
+    rules = M.step_rules_by_profile(M.load(tables_dir, "step_rules"))
+    names = M.load(tables_dir, "name_rules")
+    finished = {f"/data/transfer/{f}/{f}_db_export.xml" for f, o in M.outcomes(tables_dir).items() if o[1] == "FINISH"}
+    docs = M.parsed_exports(tables_dir)
+
+    def stalled(steps):
+        st = [s["status"] for s in steps]
+        return not any(x in (1, 2, 4) for x in st) and 0 in st
+
+    want = {}
+    for path in finished:
+        doc = docs[path]
+        prof = M.profile_of(doc, profiles)
+        project = M.remap_project(M.text(M.child(M.child(doc, "project"), "title")), prof, names)
+        before = M.steps_of(doc)
+        after = M.fold(before, rules.get(prof, []))
+        row = want.setdefault(project, [0, 0, 0, 0])
+        row[0] += 1
+        row[1] += stalled(before)
+        row[2] += stalled(after)
+        row[3] += any(s["reopened"] for s in M.reopen(after))
+    got = {r.project: [r.processes, r.stalled_before, r.stalled_after, r.reopened]
+           for r in processes.stalled_workflows_by_project(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_extract_projects(spark, tables_dir):
+    want = {}
+    for path, doc in M.parsed_exports(tables_dir).items():
+        p = M.child(doc, "project")
+        if p is None:
+            continue
+        inst = M.child(p, "institution")
+        fgs = M.child(p, "fileGroups")
+        want[path] = (
+            M.text(M.child(p, "title")),
+            (p.get("archived") or "").lower() == "true",
+            M.text(M.child(p, "fileFormatInternal")) or "",
+            M.int32(M.text(M.child(p, "pages"))),
+            M.int32(M.text(M.child(p, "volumes"))),
+            M.int32(M.text(M.child(M.child(p, "exportConfiguration"), "dmsImportTimeOut")))
+            if M.child(p, "exportConfiguration") is not None else None,
+            None if inst is None else inst.get("longName"),
+            0 if fgs is None else len(list(fgs)),
+        )
+    got = {r.export_path: (r.title, r.archived, r.file_format_internal, r.pages, r.volumes, r.dms_import_timeout,
+                           r.institution, r.file_groups)
+           for r in processes.extract_projects(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_import_error_summary(spark, tables_dir):
+    docs = M.parsed_exports(tables_dir)
+    want = {}
+    for f, (_, status, reason) in M.outcomes(tables_dir).items():
+        doc = docs.get(f"/data/transfer/{f}/{f}_db_export.xml")
+        p = None if doc is None else M.child(doc, "project")
+        project = None if p is None else M.text(M.child(p, "title"))
+        want[(project, status, reason)] = want.get((project, status, reason), 0) + 1
+    got = {(r.project, r.status, r.reason): r.folders for r in processes.import_error_summary(spark, tables_dir).collect()}
+    assert got == want
