@@ -17,6 +17,17 @@ from sparkmigrate.sources.listing import DEFAULT_ROOT
 from sparkmigrate.sources.tables import Tables
 
 
+def rename_references(df: DataFrame, name_rules: DataFrame) -> DataFrame:
+    """Add the renamed project, ruleset and docket of parsed exports with a ``rule_name``:
+    ``new_project``, ``new_ruleset``/``new_ruleset_file`` and ``new_docket``/``new_docket_file``
+    (an export without a docket gets the default docket first)."""
+    df = remap_name(df, name_rules, "project", "project", "new_project")
+    df = df.withColumn("ruleset", F.col("doc.ruleset._name")).withColumn("ruleset_file", F.col("doc.ruleset._filename"))
+    df = remap_name(df, name_rules, "ruleset", "ruleset", "new_ruleset", "ruleset_file", "new_ruleset_file")
+    df = with_default_docket(df)
+    return remap_name(df, name_rules, "docket", "docket", "new_docket", "docket_file", "new_docket_file")
+
+
 class ProcessRun:
     """Lazily built frames of one process import over the tables in ``tables_dir``.
 
@@ -68,12 +79,7 @@ class ProcessRun:
 
     def renamed(self, df: DataFrame) -> DataFrame:
         """Add ``new_project``, ``new_ruleset``/``new_ruleset_file`` and ``new_docket``/``new_docket_file``."""
-        nr = self.t.name_rules
-        df = remap_name(df, nr, "project", "project", "new_project")
-        df = df.withColumn("ruleset", F.col("doc.ruleset._name")).withColumn("ruleset_file", F.col("doc.ruleset._filename"))
-        df = remap_name(df, nr, "ruleset", "ruleset", "new_ruleset", "ruleset_file", "new_ruleset_file")
-        df = with_default_docket(df)
-        return remap_name(df, nr, "docket", "docket", "new_docket", "docket_file", "new_docket_file")
+        return rename_references(df, self.t.name_rules)
 
     @cached_property
     def parsed_documents(self) -> DataFrame:
