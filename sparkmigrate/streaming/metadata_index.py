@@ -29,10 +29,15 @@ def index_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: int
     if is_committed(spark, folder):
         return
     runs = committed_runs(spark, store)
-    fields = read_metadata(parse_documents(batch))
-    touched = batch.select("process_id").distinct()
+    # Rows equal in (process_id, doc) are copies of one document; a document landed again
+    # replaces the fields stored for it by earlier batches.
+    docs = batch.dropDuplicates(["process_id", "doc"])
+    fields = read_metadata(parse_documents(docs))
+    touched = docs.select("process_id").distinct()
+    landed = docs.select("process_id", "doc")
     earlier = union_runs(spark, runs, "fields", spark.createDataFrame([], FIELD_SCHEMA))
-    relevant = earlier.join(touched, "process_id", "left_semi").unionByName(fields)
+    relevant = earlier.join(touched, "process_id", "left_semi").join(landed, ["process_id", "doc"], "left_anti") \
+        .unionByName(fields)
     index = build_metadata_index(relevant).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     write_run(spark, {"fields": fields, "index": index}, folder)
 
