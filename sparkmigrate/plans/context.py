@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from sparkmigrate.operators.extract import with_steps
 from sparkmigrate.operators.reconcile import finished, judge_exports
 from sparkmigrate.operators.rules import attach_profile, remap_name, with_default_docket
-from sparkmigrate.session import new_run_folder
-from sparkmigrate.sources.exports import stage_current_exports
+from sparkmigrate.session import new_run_folder, snapshot_table
+from sparkmigrate.sources.exports import STAGE_VERSION, current_exports, parse_exports
 from sparkmigrate.sources.listing import DEFAULT_ROOT
 from sparkmigrate.sources.tables import Tables
 
@@ -51,8 +51,14 @@ class ProcessRun:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Every current export (any folder) with ``doc`` and ``parsed``, parsed once per run."""
-        return stage_current_exports(self.t.process_exports, new_run_folder(self.spark, "current_exports"))
+        """Every current export (any folder) with ``doc`` and ``parsed``.
+
+        The parse is written once per snapshot of the landed export files and reused by every
+        job over the same files; new or changed files give a new snapshot.
+        """
+        pe = self.t.process_exports
+        return snapshot_table(pe, "current_exports", STAGE_VERSION,
+                              lambda: parse_exports(current_exports(pe)).drop("xml"))
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -83,13 +89,12 @@ class ProcessRun:
 
     @cached_property
     def parsed_documents(self) -> DataFrame:
-        """Parsed METS documents, parsed once per run into a staged table that every metadata
-        output of a multi-output job reads."""
-        from sparkmigrate.sources.metadata import parse_documents
+        """Parsed METS documents, written once per snapshot of the document files and read by
+        every metadata output of a multi-output job."""
+        from sparkmigrate.sources.metadata import PARSE_VERSION, parse_documents
 
-        folder = new_run_folder(self.spark, "parsed_documents")
-        parse_documents(self.t.meta_documents).write.mode("overwrite").parquet(folder)
-        return self.spark.read.parquet(folder)
+        docs = self.t.meta_documents
+        return snapshot_table(docs, "parsed_documents", PARSE_VERSION, lambda: parse_documents(docs))
 
     def stage_judged(self) -> DataFrame:
         """Write the judged exports once and use the written table from here on.

@@ -152,6 +152,10 @@ def parsed_exports(process_exports: DataFrame) -> DataFrame:
     return parse_exports(current_exports(process_exports)).where("parsed").drop("xml")
 
 
+# Names the derivation of staged exports; change it whenever the parse or its schema changes.
+STAGE_VERSION = "current-exports-1:" + EXPORT_SCHEMA.simpleString()
+
+
 def stage_current_exports(process_exports: DataFrame, folder: str) -> DataFrame:
     """Parse every current export once, write the result to ``folder`` and read it back.
 

@@ -104,6 +104,10 @@ def _parse_batches(mets: str, mods: str, fields: str):
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Names the derivation of staged parsed documents; change it whenever the parser changes.
+PARSE_VERSION = f"mets-1:{METS_NS}:{MODS_NS}:{FIELDS_NS}"
+
+
 def parse_documents(documents: DataFrame, mets: str = METS_NS, mods: str = MODS_NS,
                     fields: str = FIELDS_NS) -> DataFrame:
     """One row per document: ``process_id``, ``doc``, ``ok`` (well-formed) and nested ``sections``."""

@@ -1,0 +1,33 @@
+"""Staged parses are reused for the same input files and rebuilt when a file changes."""
+
+import os
+import tempfile
+import time
+
+import pandas as pd
+
+from sparkmigrate.session import input_fingerprint, snapshot_table
+
+
+def test_snapshot_follows_input_files(spark):
+    folder = tempfile.mkdtemp(prefix="snap-input-")
+    path = os.path.join(folder, "t.parquet")
+    pd.DataFrame({"v": [1, 2]}).to_parquet(path, index=False)
+    calls = []
+
+    def build(df):
+        calls.append(1)
+        return df.selectExpr("sum(v) AS s")
+
+    src = spark.read.parquet(path)
+    first = snapshot_table(src, "snapshot_test", "v1", lambda: build(src)).first().s
+    again = spark.read.parquet(path)
+    assert snapshot_table(again, "snapshot_test", "v1", lambda: build(again)).first().s == first == 3
+    assert len(calls) == 1
+    assert input_fingerprint(again, "v2") != input_fingerprint(again, "v1")
+
+    time.sleep(1.1)
+    pd.DataFrame({"v": [1, 2, 3]}).to_parquet(path, index=False)
+    changed = spark.read.parquet(path)
+    assert snapshot_table(changed, "snapshot_test", "v1", lambda: build(changed)).first().s == 6
+    assert len(calls) == 2
