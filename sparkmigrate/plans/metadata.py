@@ -10,13 +10,16 @@ from sparkmigrate.operators import metadata as M
 from sparkmigrate.operators.metadata_documents import rewrite_documents
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, numeric_folders
+from sparkmigrate.session import snapshot_table
 from sparkmigrate.sources.tables import Tables
 
 _FIELD_COLS = ["process_id", "doc", "section_pos", "pos", "name", "value"]
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.parse_documents(Tables(spark, tables_dir).meta_documents)
+    """Parsed METS documents, written once per snapshot of the document files."""
+    docs = Tables(spark, tables_dir).meta_documents
+    return snapshot_table(docs, "parsed_documents", S.PARSE_VERSION, lambda: S.parse_documents(docs))
 
 
 def read_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +42,7 @@ def select_metadata(spark: SparkSession, tables_dir: str, name: str = "CatalogID
 def _edit(spark: SparkSession, tables_dir: str, rule_name: str | None, actions: tuple[str, ...],
           main_required: bool) -> DataFrame:
     t = Tables(spark, tables_dir)
-    parsed = S.parse_documents(t.meta_documents)
+    parsed = _parsed(spark, tables_dir)
     fields = S.read_metadata(parsed)
     sections = S.metadata_sections(parsed)
     rules = M.normalized_rules(t.metadata_rules)
@@ -111,7 +114,7 @@ def approx_metadata_distinct_values(spark: SparkSession, tables_dir: str, lg_nom
 def orphan_metadata_documents(spark: SparkSession, tables_dir: str, root: str = DEFAULT_ROOT) -> DataFrame:
     """Processes whose metadata cannot be edited, with the first reason that applies."""
     t = Tables(spark, tables_dir)
-    parsed = S.parse_documents(t.meta_documents)
+    parsed = _parsed(spark, tables_dir)
     per = parsed.groupBy("process_id").agg(
         F.count_if(F.col("doc") == "main").alias("mains"),
         F.count_if((F.col("doc") == "main") & F.col("ok")).alias("good_mains"),
@@ -136,7 +139,7 @@ def rewrite_metadata_documents(spark: SparkSession, tables_dir: str, rule_name:
     """
     t = Tables(spark, tables_dir)
     final = _edit(spark, tables_dir, rule_name, M.ACTIONS, True).select(*_FIELD_COLS)
-    parsed = S.parse_documents(t.meta_documents)
+    parsed = _parsed(spark, tables_dir)
     mains = parsed.where((F.col("doc") == "main") & F.col("ok")).select("process_id")
     docs = t.meta_documents.join(mains, "process_id", "left_semi")
     return rewrite_documents(docs, final)
