@@ -174,3 +174,70 @@ def test_import_error_summary(spark, tables_dir):
         want[(project, status, reason)] = want.get((project, status, reason), 0) + 1
     got = {(r.project, r.status, r.reason): r.folders for r in processes.import_error_summary(spark, tables_dir).collect()}
     assert got == want
+
+
+def _ts(text):
+    """The export date format: exactly yyyy-MM-ddTHH:mm:ss.SSS and a +hhmm offset, as UTC."""
+    import datetime as dt
+    import re
+
+    if text is None or not re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4}", text):
+        return None
+    try:
+        t = dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%f%z")
+    except ValueError:
+        return None
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def test_extract_journal_with_fixed_run_time(spark, tables_dir):
+    import datetime as dt
+
+    run = dt.datetime(2026, 7, 1, 12, 0, 0)
+    want = {}
+    for path, doc in M.parsed_exports(tables_dir).items():
+        for i, e in enumerate(M.children(doc, "log"), start=1):
+            created = _ts(M.text(M.child(e, "creationDate")))
+            want[(path, i)] = (M.text(M.child(e, "user")), M.text(M.child(e, "type")),
+                               M.text(M.child(e, "content")), created or run)
+    got = {(r.export_path, r.pos): (r.user, r.type, r.content, r.created)
+           for r in processes.extract_journal(spark, tables_dir, run_ts="2026-07-01 12:00:00").collect()}
+    assert got == want
+
+
+def test_extract_file_groups(spark, tables_dir):
+    want = {}
+    for path, doc in M.parsed_exports(tables_dir).items():
+        p = M.child(doc, "project")
+        if p is None:
+            continue
+        for i, g in enumerate(M.children(p, "fileGroups"), start=1):
+            want[(path, i)] = tuple(g.get(a) for a in ("name", "folder", "mimetype", "path", "suffix"))
+    got = {(r.export_path, r.pos): (r.name, r.folder, r.mimetype, r.path, r.suffix)
+           for r in processes.extract_file_groups(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_privacy_flags_profiles_and_project_renames(spark, tables_dir):
+    prof = M.load(tables_dir, "profiles")
+    flags = {r["rule_name"]: (r["skip_journal"] is True, r["skip_users"] is True) for r in prof.to_dict("records")}
+    names = M.load(tables_dir, "name_rules")
+    want_flags, want_prof, want_proj = {}, {}, {}
+    for path, doc in M.parsed_exports(tables_dir).items():
+        p = M.child(doc, "project")
+        title = None if p is None else M.text(M.child(p, "title"))
+        rule = title if title in flags else None
+        skip_j, skip_u = flags.get(rule, (False, False))
+        users = sum(1 for t in M.children(doc, "tasks")
+                    if M.child(t, "user") is not None and not M.blank(M.child(t, "user").get("login")))
+        want_flags[path] = (rule, 0 if skip_j else len(M.children(doc, "log")), 0 if skip_u else users)
+        if title is not None:
+            want_prof[path] = (title, rule)
+            want_proj[path] = (title, M.remap_project(title, rule, names))
+    got_flags = {r.export_path: (r.rule_name, r.journal_entries, r.step_users)
+                 for r in processes.apply_privacy_flags(spark, tables_dir).collect()}
+    got_prof = {r.export_path: (r.project, r.rule_name) for r in processes.resolve_profile(spark, tables_dir).collect()}
+    got_proj = {r.export_path: (r.project, r.new_project) for r in processes.remap_projects(spark, tables_dir).collect()}
+    assert got_flags == want_flags
+    assert got_prof == want_prof
+    assert got_proj == want_proj
