@@ -94,3 +94,58 @@ def test_preview_counts_match_merge(spark, tables_dir):
     for kind, (total, new) in preview.items():
         assert total == totals.get(kind, 0)
         assert new == sum(1 for r in created if r.kind == kind)
+
+
+def _groups_and_users(tables_dir):
+    """Uploaded groups (upload, pos, name, roles, members) and user logins of parsable uploads."""
+    up = pd.read_parquet(f"{tables_dir}/infra_exports.parquet").sort_values("upload_path")
+    groups, users = [], set()
+    for path, xml in up[["upload_path", "xml"]].itertuples(index=False):
+        try:
+            root = ET.fromstring(xml[1:] if xml.startswith("\ufeff") else xml)
+        except ET.ParseError:
+            continue
+        for sec in root:
+            if _local(sec.tag) == "userGroups":
+                for pos, g in enumerate(sec, start=1):
+                    roles = [c.text or "" for c in g if _local(c.tag) == "role"]
+                    members = [u.get("login") for c in g if _local(c.tag) == "assignedUsers" for u in c]
+                    groups.append((path, pos, g.get("name"), roles, members))
+            if _local(sec.tag) == "users":
+                users.update(u.get("login") for u in sec)
+    return groups, users
+
+
+def test_edit_usergroups_and_members(spark, tables_dir):
+    ir = pd.read_parquet(f"{tables_dir}/infra_rules.parquet").sort_values("seq")
+    rules = ir[ir["kind"] == "usergroup"].to_dict("records")
+    cat = pd.read_parquet(f"{tables_dir}/target_catalog.parquet")
+    known_groups = set(cat[cat["kind"] == "usergroup"]["name"])
+    groups, uploaded_users = _groups_and_users(tables_dir)
+    known_users = set(cat[cat["kind"] == "user"]["name"]) | uploaded_users
+    firsts = {}
+    for path, pos, name, roles, members in groups:
+        r = _first(rules, name)
+        final = r["new_name"] if r is not None and not blank(r["new_name"]) else name
+        if final not in firsts:
+            firsts[final] = (name, roles, members, r)
+    want_groups, want_members = {}, set()
+    for final, (name, roles, members, r) in firsts.items():
+        if final in known_groups:
+            continue
+        add = list(r["add_items"]) if r is not None else []
+        remove = set(r["remove_items"]) if r is not None else set()
+        seen = []
+        for x in roles + add:
+            if x not in seen:
+                seen.append(x)
+        want_groups[final] = (name, [x for x in seen if x not in remove])
+        add_m = set(r["add_members"]) if r is not None else set()
+        rem_m = set(r["remove_members"]) if r is not None else set()
+        for login in (set(members) | add_m) - rem_m:
+            if login in known_users:
+                want_members.add((final, login))
+    got_groups = {r.name: (r.old_name, list(r.roles)) for r in infrastructure.edit_usergroups(spark, tables_dir).collect()}
+    got_members = {(r.group_name, r.login) for r in infrastructure.edit_group_members(spark, tables_dir).collect()}
+    assert got_groups == want_groups
+    assert got_members == want_members
