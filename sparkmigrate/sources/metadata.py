@@ -60,7 +60,7 @@ def parse_mets(xml: str | None, mets: str = METS_NS, mods: str = MODS_NS, fields
 
     if xml is None:
         return False, None
-    text = xml[1:] if xml.startswith("﻿") else xml
+    text = xml[1:] if xml.startswith("\ufeff") else xml
     if "<!DOCTYPE" in text or "<!ENTITY" in text:
         return False, None
     try:
