@@ -109,3 +109,36 @@ def test_assign_new_ids_are_dense_and_ordered(spark, tables_dir):
     assert [r.process_id for r in ordered] == list(range(top + 1, top + 1 + len(rows)))
     ok = {f"{ROOT}/{f}/{f}_db_export.xml" for f, o in M.outcomes(tables_dir).items() if o[2] in (None, "id_in_use")}
     assert {r.export_path for r in rows} == ok
+
+
+def test_resolve_step_users(spark, tables_dir):
+    profiles = _profiles(tables_dir)
+    cat = M.load(tables_dir, "target_catalog")
+    users = cat[cat["kind"] == "user"]
+    active = dict(zip(users["name"], users["active"]))
+    first, steps = {}, {}
+    for path, doc in _finished(tables_dir).items():
+        if profiles.get(M.profile_of(doc, profiles), False):
+            continue
+        sid = M.int32(M.text(M.child(doc, "id")))
+        for pos, task in enumerate(M.children(doc, "tasks"), start=1):
+            user = M.child(task, "user")
+            if user is None or M.blank(user.get("login")):
+                continue
+            login = user.get("login")
+            key = (sid, path, pos)
+            if login not in first or key < first[login][0]:
+                first[login] = (key, user.text)
+            steps[login] = steps.get(login, 0) + 1
+    want = {}
+    for login, (_, text) in first.items():
+        if login in active:
+            a = active[login]
+            want[login] = (True, None, None, None if pd.isna(a) else bool(a), steps[login])
+        else:
+            last, sep, rest = (text or "").partition(",")
+            names = (last, rest) if sep else (None, None)
+            want[login] = (False, *names, False, steps[login])
+    got = {r.login: (r.existing, r.last_name, r.first_name, r.active, r.steps)
+           for r in catalog.resolve_step_users(spark, tables_dir).collect()}
+    assert got == want
