@@ -142,3 +142,29 @@ def test_resolve_step_users(spark, tables_dir):
     got = {r.login: (r.existing, r.last_name, r.first_name, r.active, r.steps)
            for r in catalog.resolve_step_users(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_resolve_projects(spark, tables_dir):
+    profiles = _profiles(tables_dir)
+    names = M.load(tables_dir, "name_rules")
+    cat = M.load(tables_dir, "target_catalog")
+    known = set(cat[cat["kind"] == "project"]["name"])
+    first = {}
+    for path, doc in _finished(tables_dir).items():
+        p = M.child(doc, "project")
+        title = M.text(M.child(p, "title"))
+        project = M.remap_project(title, M.profile_of(doc, profiles), names)
+        key = (M.int32(M.text(M.child(doc, "id"))), path)
+        if project not in first or key < first[project][0]:
+            fgs = M.child(p, "fileGroups")
+            first[project] = (key, (p.get("archived") or "").lower() == "true", M.int32(M.text(M.child(p, "pages"))),
+                              0 if fgs is None else len(list(fgs)))
+    want = {}
+    for project, (key, archived, pages, groups) in first.items():
+        if project in known:
+            want[project] = (True, None, None, None, None)
+        else:
+            want[project] = (False, key[1], archived, pages, groups)
+    got = {r.project: (r.existing, r.source_export, r.archived, r.pages, r.file_groups)
+           for r in catalog.resolve_projects(spark, tables_dir).collect()}
+    assert got == want
