@@ -168,3 +168,29 @@ def test_resolve_projects(spark, tables_dir):
     got = {r.project: (r.existing, r.source_export, r.archived, r.pages, r.file_groups)
            for r in catalog.resolve_projects(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_resolve_rulesets_and_dockets(spark, tables_dir):
+    profiles = _profiles(tables_dir)
+    names = M.load(tables_dir, "name_rules")
+    cat = M.load(tables_dir, "target_catalog")
+    for kind, job in (("ruleset", catalog.resolve_rulesets), ("docket", catalog.resolve_dockets)):
+        rows = cat[cat["kind"] == kind].sort_values("entity_id")
+        existing = {}
+        for name, file in zip(rows["name"], rows["file"]):
+            existing.setdefault(name, None if not isinstance(file, str) else file)
+        first = {}
+        for path, doc in _finished(tables_dir).items():
+            prof = M.profile_of(doc, profiles)
+            el = M.child(doc, kind)
+            if kind == "ruleset":
+                name, file = el.get("name"), el.get("filename")
+            else:
+                name, file = (el.get("name"), el.get("file")) if el is not None else ("Default docket", "docket.xsl")
+            name, file = M.renamed(M.first_name_rule(names, kind, prof, name), name, file)
+            key = (M.int32(M.text(M.child(doc, "id"))), path)
+            if name is not None and (name not in first or key < first[name][0]):
+                first[name] = (key, file)
+        want = {n: (True, existing[n]) if n in existing else (False, f) for n, (_, f) in first.items()}
+        got = {r[kind]: (r.existing, r.file) for r in job(spark, tables_dir).collect()}
+        assert got == want, kind
