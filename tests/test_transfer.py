@@ -55,3 +55,60 @@ def test_transfer_volume_by_project(spark, tables_dir):
     got = {r.project: [r.processes, r.files, r.bytes, r.largest_folder_bytes]
            for r in transfer.transfer_volume_by_project(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_step_user_workload(spark, tables_dir):
+    from test_rules import _ts
+
+    cat = M.load(tables_dir, "target_catalog")
+    known = set(cat[cat["kind"] == "user"]["name"])
+    docs = M.parsed_exports(tables_dir)
+    want = {}
+    for folder in _finished_folders(tables_dir):
+        path = f"{ROOT}/{folder}/{folder}_db_export.xml"
+        for task in M.children(docs[path], "tasks"):
+            user = M.child(task, "user")
+            if user is None or M.blank(user.get("login")):
+                continue
+            row = want.setdefault(user.get("login"), [0, set(), 0, None, None])
+            row[0] += 1
+            row[1].add(path)
+            row[2] += M.int32(M.text(M.child(task, "status"))) == 3
+            started = _ts(M.text(M.child(task, "processingStartTime")))
+            finished = _ts(M.text(M.child(task, "processingEndTime")))
+            if started is not None:
+                row[3] = started if row[3] is None else min(row[3], started)
+            if finished is not None:
+                row[4] = finished if row[4] is None else max(row[4], finished)
+    want = {k: (v[0], len(v[1]), v[2], v[3], v[4], k in known) for k, v in want.items()}
+    got = {r.login: (r.steps, r.processes, r.done, r.first_started, r.last_finished, r.known)
+           for r in transfer.step_user_workload(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_orphan_metadata_documents(spark, tables_dir):
+    import re
+
+    from sparkmigrate.plans import metadata
+
+    docs = M.load(tables_dir, "meta_documents")
+    by_id = {}
+    for pid, doc, xml in docs[["process_id", "doc", "xml"]].itertuples(index=False):
+        by_id.setdefault(int(pid), {})[doc] = M.parse(xml) is not None
+    listing = M.load(tables_dir, "export_listing")
+    for path, is_dir in listing[["path", "is_dir"]].itertuples(index=False):
+        m = re.fullmatch(re.escape(ROOT) + r"/([0-9]+)", path)
+        if m and is_dir:
+            by_id.setdefault(int(m.group(1)), {})
+    want = {}
+    for pid, mine in by_id.items():
+        if not mine:
+            want[pid] = "no_metadata"
+        elif "main" not in mine:
+            want[pid] = "no_main"
+        elif not mine["main"]:
+            want[pid] = "main_unparsable"
+        elif "anchor" in mine and not mine["anchor"]:
+            want[pid] = "anchor_unparsable"
+    got = {r.process_id: r.reason for r in metadata.orphan_metadata_documents(spark, tables_dir).collect()}
+    assert got == want
