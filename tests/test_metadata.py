@@ -146,3 +146,30 @@ def test_apply_metadata_rules_every_profile(spark, tables_dir):
         got = {(r.process_id, r.doc, r.section_pos, r.pos): (r.name, r.value)
                for r in metadata.apply_metadata_rules(spark, tables_dir, rule_name).collect()}
         assert got == _model(tables_dir, rule_name), rule_name
+
+
+def test_metadata_sections(spark, tables_dir):
+    docs = pd.read_parquet(f"{tables_dir}/meta_documents.parquet").drop_duplicates(["process_id", "doc"])
+    fields = _expected(tables_dir)
+    want = {}
+    for pid, doc, xml in docs[["process_id", "doc", "xml"]].itertuples(index=False):
+        for spos, sid, container in _sections(xml) or []:
+            n = sum(1 for (p, d, s, _) in fields if (p, d, s) == (pid, doc, spos))
+            want[(pid, doc, spos)] = (sid, container, n)
+    got = {(r.process_id, r.doc, r.section_pos): (r.section_id, r.has_container, r.fields)
+           for r in metadata.metadata_sections(spark, tables_dir).collect()}
+    assert got == want
+
+
+def test_metadata_field_profile(spark, tables_dir):
+    rows = {}
+    for (pid, _, _, _), (_, name, value) in _expected(tables_dir).items():
+        r = rows.setdefault(name, [0, set(), set(), 0])
+        r[0] += 1
+        r[1].add(pid)
+        r[2].add(value)
+        r[3] += value.strip() == ""
+    want = {k: (v[0], len(v[1]), len(v[2]), v[3]) for k, v in rows.items()}
+    got = {r.name: (r.fields, r.processes, r.distinct_values, r.blank_values)
+           for r in metadata.metadata_field_profile(spark, tables_dir).collect()}
+    assert got == want
