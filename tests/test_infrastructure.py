@@ -149,3 +149,55 @@ def test_edit_usergroups_and_members(spark, tables_dir):
     got_members = {(r.group_name, r.login) for r in infrastructure.edit_group_members(spark, tables_dir).collect()}
     assert got_groups == want_groups
     assert got_members == want_members
+
+
+def _uploaded_users(tables_dir):
+    """First occurrence per login of uploaded users: login -> assigned project titles."""
+    up = pd.read_parquet(f"{tables_dir}/infra_exports.parquet").sort_values("upload_path")
+    out = {}
+    for path, xml in up[["upload_path", "xml"]].itertuples(index=False):
+        try:
+            root = ET.fromstring(xml[1:] if xml.startswith("\ufeff") else xml)
+        except ET.ParseError:
+            continue
+        for sec in root:
+            if _local(sec.tag) == "users":
+                for u in sec:
+                    titles = [p.get("title") for c in u if _local(c.tag) == "assignedProjects" for p in c]
+                    out.setdefault(u.get("login"), titles)
+    return out
+
+
+def test_user_project_links(spark, tables_dir):
+    nr = pd.read_parquet(f"{tables_dir}/name_rules.parquet")
+    nr = nr[(nr["rule_name"] == "infrastructure") & (nr["kind"] == "project")].drop_duplicates(["seq"]).sort_values("seq")
+    ir = pd.read_parquet(f"{tables_dir}/infra_rules.parquet").sort_values("seq")
+    user_rules = ir[ir["kind"] == "user"].to_dict("records")
+    cat = pd.read_parquet(f"{tables_dir}/target_catalog.parquet")
+    known_users = set(cat[cat["kind"] == "user"]["name"])
+    projects = set(cat[cat["kind"] == "project"]["name"])
+    renamed_titles = set()
+    for (_, kind, _), (name, _) in _rows(tables_dir).items():
+        if kind == "project":
+            r = _first(nr.to_dict("records"), name)
+            final = r["new_name"] if r is not None and not blank(r["new_name"]) else name
+            projects.add(final)
+            if final != name:
+                renamed_titles.add(name)
+    kept, dropped = set(), {}
+    for login, titles in _uploaded_users(tables_dir).items():
+        if login in known_users:
+            continue
+        r = _first(user_rules, login)
+        add = set(r["add_items"]) if r is not None else set()
+        remove = set(r["remove_items"]) if r is not None else set()
+        for title in (set(titles) | add) - remove:
+            if title in projects:
+                kept.add((login, title))
+            else:
+                dropped[(login, title)] = title in renamed_titles
+    got_kept = {(r.login, r.project) for r in infrastructure.edit_user_projects(spark, tables_dir).collect()}
+    got_dropped = {(r.login, r.project): r.renamed
+                   for r in infrastructure.dropped_user_project_links(spark, tables_dir).collect()}
+    assert got_kept == kept
+    assert got_dropped == dropped
