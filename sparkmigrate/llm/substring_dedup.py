@@ -134,7 +134,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the stretches wanted of each text."""
     for batch in batches:
         out = []
-        for text, wanted in zip(batch.column(0), batch.column(1).to_pylist()):
+        for text, wanted in zip(batch.column("text"), batch.column("wanted").to_pylist()):
             data = text.as_py().encode()
             out += [(w["core"], w["stretch"], w["before"], data[w["start"] : w["stop"]]) for w in wanted]
         if out:
@@ -195,7 +195,8 @@ def repeated_ranges(docs: DataFrame, length: int, sorted_stretches: int = SORTED
 
     wanted = shared.where("forms > 1").groupBy("one.row_key").agg(F.collect_list(
         F.struct("core", "stretch", "one.start", "one.stop", "one.before")).alias("wanted"))
-    cut = docs.join(wanted, "row_key").select("text", "wanted").mapInArrow(
+    # All columns of docs are read, so that this join and the last one share one shuffle of the texts.
+    cut = docs.join(wanted, "row_key").select("wanted", *docs.columns).mapInArrow(
         _cut, "core long, stretch long, before int, bytes binary")
     many = shared.where(F.col("forms") > sorted_stretches).select("core").distinct()
     found = [shared.where("times > 1").select("core", "stretch", F.lit(0).alias("first"), F.expr("one.stop - one.start").alias("last"))]
