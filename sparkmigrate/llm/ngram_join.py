@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmigrate.llm.graph import connected_components
@@ -25,12 +25,14 @@ from sparkmigrate.session import stage_table
 
 #: Buckets of the table that tells frequent shingles from rare ones; one byte each is sent to tasks.
 FREQUENCY_BUCKETS = 1 << 22
-#: A shingle is reported as frequent by a task that sees it in so many of its texts.
-FREQUENT_IN_TASK = 6
+#: Shingles that a task reports of every 2,000 texts, those that most of them share.
+REPORTED = 8_192
 #: Entries of the frequency table; it only orders shingles, so results do not depend on it.
 FREQUENT_SHINGLES = 1 << 18
 #: Limits of the boundary between small and large sets.
 SMALL_SETS = (12, 48)
+#: Turns in which sets of different groups meet a few others each, and the neighbours they meet in one.
+MEETINGS, ORDERS = 2, 8
 #: Distinct sets a task remembers so that copies are not indexed again; the rest are merged later.
 REMEMBERED_SETS = 200_000
 
@@ -53,7 +55,9 @@ def _scan(width: int):
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes), ids, none, none], names)
             for first in range(0, len(sets), 2000):
                 tokens, times = np.unique(np.concatenate(sets[first : first + 2000]), return_counts=True)
-                often = times >= FREQUENT_IN_TASK
+                often = np.flatnonzero(times > 1)
+                if len(often) > REPORTED:
+                    often = often[np.argpartition(-times[often], REPORTED)[:REPORTED]]
                 for token, n in zip(tokens[often].view(np.int64).tolist(), times[often].tolist()):
                     counts[token] = counts.get(token, 0) + n
         none = pa.nulls(len(counts), pa.int64())
@@ -104,11 +108,10 @@ def _postings(width: int, threshold: float, small: int, classes):
 
 def _lists(threshold: float):
     """Keep the inverted lists of two sets or more, and give each entry the leader it is first
-    compared with: the smallest set of the list that it may still reach in size. A later leader is
-    compared with the entry before it.
+    compared with: the middle one of the sets whose sizes may still link with the smallest.
 
-    Reads entries sorted by token and size. Between batches only the last list's leader and last
-    entry are carried over; they are listed twice, which the distinct pairs later absorb.
+    Reads entries sorted by token and size. Between batches only the last list's first entry, leader and last
+    entry are carried over; they may be listed twice, which changes no result.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,18 +125,18 @@ def _lists(threshold: float):
                 continue
             starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
             stops = np.append(starts[1:], len(token))
-            chief = np.repeat(starts, stops - starts)
-            leader = ids[chief]
+            leader = ids[np.repeat((starts + stops) // 2, stops - starts)]
             for i in np.flatnonzero(size[starts] < threshold * size[stops - 1] - 1e-9).tolist():
                 start, stop = starts[i], stops[i]
-                while (more := start + np.searchsorted(size[start:stop], (size[start] + 1e-9) / threshold, "right")) < stop:
-                    chief[more:stop], leader[more:stop] = more, ids[more]
-                    leader[more] = ids[more - 1]
-                    start = more
+                while start < stop:
+                    end = start + np.searchsorted(size[start:stop], (size[start] + 1e-9) / threshold, "right")
+                    leader[start:end] = ids[(start + end) // 2]
+                    start = end
             kept = np.repeat(stops - starts > 1, stops - starts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x[kept]) for x in (token, ids, size, leader)], ["token", "set_id", "size", "leader"])
-            tail = np.unique([chief[-1], len(token) - 1])
+            tail = np.unique([np.searchsorted(token, token[-1]), np.flatnonzero(ids == leader[-1])[-1], len(token) - 1])
+            tail = tail[token[tail] == token[-1]]
             carried = [token[tail], ids[tail], size[tail]]
 
     return run
@@ -165,6 +168,34 @@ def _verified(width: int, threshold: float):
     return run
 
 
+def _least_shared(x: Column, y: Column, threshold: float, small: int) -> Column:
+    """How many index entries two sets of sizes x and y share at least if they link; null if they cannot."""
+    longer, shorter = F.greatest(x, y), F.least(x, y)
+    needed = F.ceil(threshold / (1 + threshold) * (x + y) - 1e-9)
+    outside = F.ceil(threshold * longer - 1e-9) - 1  # of the longer prefix
+    return F.when(shorter >= threshold * longer - 1e-9, F.when(longer > small, F.greatest(needed - outside, F.lit(1))).otherwise(1))
+
+
+def _neighbours(lists: DataFrame, turn: int, threshold: float, small: int) -> DataFrame:
+    """Pairs from different groups that stand next to each other in many lists.
+
+    The lists, a quarter of them each turn, are put into several random orders of the sets. Sets that share most
+    of their lists are then often neighbours; chance acquaintances are not.
+    """
+    own = Window.partitionBy("token", "order").orderBy(F.xxhash64("set_id", "order"), "set_id")
+
+    def later(column: str) -> Column:
+        return F.lead(column).over(own)
+
+    orders = F.explode(F.sequence(F.lit(turn * ORDERS), F.lit(turn * ORDERS + ORDERS - 1))).alias("order")
+    pairs = lists.where(F.pmod(F.xxhash64("token", F.lit(turn)), F.lit(4)) == 0).select("*", orders).select(
+        F.col("set_id").alias("a"), later("set_id").alias("b"), "part", later("part").alias("other"),
+        _least_shared(F.col("size"), later("size"), threshold, small).alias("least"))
+    return pairs.where("part <> other and least is not null").groupBy(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "least").count() \
+        .where("count * 8 >= least").select("a", "b")
+
+
 def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.75,
                    id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
@@ -176,9 +207,10 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.75,
     like any others; a null id is ignored when the smallest id is chosen, so it is the group's id
     only where no member has one. Other columns are not read.
 
-    Copies share one set and are indexed once. In every inverted list the entries are first compared
-    with one leader; entries that end up in different groups are then compared with each other, so
-    no link is lost while a list of near copies costs one comparison per entry.
+    Copies share one set and are indexed once. Each set is first compared with the leader it meets most
+    often in the inverted lists, then with a few that it shares many lists with. Sets that are still in different
+    groups are compared with each other if they share as much of their prefixes as the
+    threshold asks for, so no link is lost, while a list of near copies costs one comparison per set.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -212,19 +244,29 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.75,
         return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b") \
             .mapInArrow(_verified(width, threshold), "a long, b long")
 
-    led = lists.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
-    links = stage_table(verify(led), "shingle_links")
-    groups = connected_components(links)
+    def most_often(pairs: DataFrame) -> DataFrame:
+        """For each set the one it is paired with in most lists."""
+        return pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("n")) \
+            .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
+
+    def unlinked(links: DataFrame) -> DataFrame:
+        """Entries of the lists that hold several groups, with their group."""
+        placed = lists.join(connected_components(links), F.col("set_id") == F.col("id"), "left") \
+            .select("token", "set_id", "size", F.coalesce("component", "set_id").alias("part"))
+        mixed = placed.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
+        return stage_table(placed.join(mixed.select("token"), "token"), "shingle_lists_open")
+
+    led = lists.select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
+    links = stage_table(verify(most_often(led)), "shingle_links")
+    for turn in range(MEETINGS):
+        links = links.union(stage_table(verify(_neighbours(unlinked(links), turn, threshold, small)), "shingle_links"))
 
-    placed = lists.join(groups, F.col("set_id") == F.col("id"), "left") \
-        .select("token", "set_id", "size", F.coalesce("component", "set_id").alias("part"))
-    mixed = placed.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y").select("token")
-    open_lists = placed.join(mixed, "token")
+    open_lists = unlinked(links)
     a, b = open_lists.alias("a"), open_lists.alias("b")
-    rest = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.part") < F.col("b.part"))
-                  & (F.col("a.size") >= threshold * F.col("b.size") - 1e-9)
-                  & (F.col("b.size") >= threshold * F.col("a.size") - 1e-9)) \
-        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
+    rest = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.part") < F.col("b.part"))) \
+        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"),
+                _least_shared(F.col("a.size"), F.col("b.size"), threshold, small).alias("least")) \
+        .where("least is not null").groupBy("a", "b", "least").count().where("count >= least").select("a", "b")
     links = links.union(stage_table(verify(rest), "shingle_links"))
     groups = connected_components(links)
 
