@@ -12,7 +12,6 @@ from sparkmigrate.functions.columns import (
     strip_slashes,
 )
 from sparkmigrate.functions.rules import (
-    broadcast_if_small,
     first_match,
     rule_arrays,
 )
@@ -27,7 +26,6 @@ __all__ = [
     "parse_ts",
     "regex_is_valid",
     "strip_slashes",
-    "broadcast_if_small",
     "first_match",
     "rule_arrays",
 ]

@@ -1,4 +1,4 @@
-"""Helpers for rule tables: sorted per-profile rule arrays, first match and checked broadcasts.
+"""Helpers for rule tables: sorted per-profile rule arrays, first match and overrides.
 
 Rules are data. Each profile's rules are collected into one array sorted by ``seq`` and joined to
 the data rows, and the rule logic runs as higher-order functions over that array, so the query plan
@@ -7,41 +7,13 @@ stays the same size however many rules there are.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmigrate.functions.columns import is_blank
 
-# Largest rule or lookup table (in rows) that is shipped to every executor as a broadcast.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> int:
-    """``min(count(df), max_rows + 1)``, counted once per DataFrame object and remembered on it."""
-    key = f"_sparkmigrate_rows_{max_rows}"
-    n = getattr(df, key, None)
-    if n is None:
-        n = df.limit(max_rows + 1).count()
-        setattr(df, key, n)
-    return n
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                       bound: DataFrame | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven to be at most ``max_rows``.
-
-    ``bound`` is a frame with at least as many rows as ``df``, typically the rule table that
-    ``df`` was grouped from: counting it needs no shuffle, and its count is remembered, so one
-    rule table is counted once however many lookups are built from it. Beyond the bound the frame
-    is returned unchanged, so Spark plans a shuffle join (and adaptive execution may still
-    broadcast it if runtime statistics show it is small).
-    """
-    n = bounded_rows(df if bound is None else bound, max_rows)
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def rule_arrays(
     rules: DataFrame,
     keys: Sequence[str],
@@ -71,7 +43,3 @@ def first_match(rules: Column, value: Column, old_name: str = "old_name") -> Col
 def pick_override(new: Column, old: Column) -> Column:
     """A non-blank override replaces the old text; a blank or null one keeps it."""
     return F.when(is_blank(new), old).otherwise(new)
-
-
-def apply_each(cols: Sequence[str], fn: Callable[[str], Column]) -> list[Column]:
-    return [fn(c).alias(c) for c in cols]

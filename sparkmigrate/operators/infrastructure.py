@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmigrate.functions.columns import is_blank, parse_bool, parse_int32
-from sparkmigrate.functions.rules import BROADCAST_MAX_ROWS, bounded_rows, broadcast_if_small, first_match, pick_override
+from sparkmigrate.functions.rules import first_match, pick_override
 from sparkmigrate.operators.rules import name_rule_arrays
 from sparkmigrate.sources.infrastructure import entity_key, section
 
@@ -27,22 +27,17 @@ def infra_rule_array(infra_rules: DataFrame, kind: str) -> DataFrame:
         "settings"))).alias("_infra_rules"))
 
 
-def _rule_list(arrays: DataFrame, column: str, bound: DataFrame) -> Column:
+def _rule_list(arrays: DataFrame, column: str) -> Column:
     """A one-row rule table as a scalar subquery: computed once, shipped with every task.
 
     Higher-order functions cannot hold a subquery, so callers add it as a column first.
-
-    Rule tables are configuration; one whose row count exceeds the broadcast bound is refused
-    rather than shipped to every task.
     """
-    if bounded_rows(bound) > BROADCAST_MAX_ROWS:
-        raise ValueError(f"rule table has more than {BROADCAST_MAX_ROWS} rows")
     return arrays.select(column).scalar()
 
 
 def with_infra_rule(df: DataFrame, infra_rules: DataFrame, kind: str, match: Column) -> DataFrame:
     """Add ``rule``: the first infrastructure rule of ``kind`` matching ``match``."""
-    out = df.withColumn("_infra_rules", _rule_list(infra_rule_array(infra_rules, kind), "_infra_rules", infra_rules))
+    out = df.withColumn("_infra_rules", _rule_list(infra_rule_array(infra_rules, kind), "_infra_rules"))
     return out.withColumn("rule", first_match(F.col("_infra_rules"), match)).drop("_infra_rules")
 
 
@@ -51,7 +46,7 @@ def _name_rule(df: DataFrame, name_rules: DataFrame, kind: str, name: Column, fi
     matching name rule. Only the name changes: an uploaded ruleset or docket keeps the file it
     names, and that (name, file) pair is its key against the target."""
     arrays = name_rule_arrays(name_rules, kind).where(F.col("_rn") == INFRASTRUCTURE_PROFILE)
-    out = df.withColumn("_name_rules", _rule_list(arrays, "_name_rules", name_rules))
+    out = df.withColumn("_name_rules", _rule_list(arrays, "_name_rules"))
     out = out.withColumn("_m", first_match(F.col("_name_rules"), name)).drop("_name_rules")
     out = out.withColumn("name", pick_override(F.col("_m.new_name"), name))
     out = out.withColumn("file", file if file is not None else F.lit(None).cast("string"))
@@ -157,10 +152,9 @@ def override_file_groups(file_groups: DataFrame, file_group_rules: DataFrame) ->
     rule, the lowest-seq rule whose name equals the group's name exactly applies (there is no
     wildcard); non-blank overrides replace the group's values.
     """
-    arrays = broadcast_if_small(
+    arrays = (
         file_group_rules.dropDuplicates(["rule_seq", "seq"]).groupBy(F.col("rule_seq").alias("_rs")).agg(
-            F.array_sort(F.collect_list(F.struct("seq", "name", "new_name", *FILE_GROUP_FIELDS))).alias("_fg")),
-        bound=file_group_rules,
+            F.array_sort(F.collect_list(F.struct("seq", "name", "new_name", *FILE_GROUP_FIELDS))).alias("_fg"))
     )
     out = file_groups.join(arrays, F.col("rule_seq") == F.col("_rs"), "left").drop("_rs")
     out = out.withColumn("_m", F.get(F.filter("_fg", lambda r: r["name"] == F.col("name")), 0))

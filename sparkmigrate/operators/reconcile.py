@@ -81,7 +81,7 @@ def judge_exports(
 
     ``current`` holds the current exports, either raw (``export_path``, ``modified``, ``xml``,
     as reduced by ``current_exports``) or already parsed (with ``doc`` and ``parsed``, as
-    staged by ``stage_current_exports``).
+    staged once for several jobs).
 
     Columns: ``folder``, ``export_path`` (null without export), ``doc``, ``parsed``, ``id``,
     ``status`` (FINISH or ERROR) and ``reason`` (null for FINISH), in the order no_export,

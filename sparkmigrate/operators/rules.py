@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmigrate.functions.columns import is_blank, not_blank, regex_is_valid
-from sparkmigrate.functions.rules import broadcast_if_small, first_match, pick_override, rule_arrays
+from sparkmigrate.functions.rules import first_match, pick_override, rule_arrays
 
 DEFAULT_DOCKET = "Default docket"
 DEFAULT_DOCKET_FILE = "docket.xsl"
@@ -44,13 +44,12 @@ def attach_profile(
             F.coalesce("_p.skip_journal", F.lit(False)).alias("skip_journal"),
             F.coalesce("_p.skip_users", F.lit(False)).alias("skip_users"),
         )
-    prof = broadcast_if_small(
+    prof = (
         profiles.select(
             F.col("rule_name").alias("_profile"),
             F.coalesce("skip_journal", F.lit(False)).alias("_skip_journal"),
             F.coalesce("skip_users", F.lit(False)).alias("_skip_users"),
-        ).dropDuplicates(["_profile"]),
-        bound=profiles,
+        ).dropDuplicates(["_profile"])
     )
     out = df.join(prof, F.col(project_col) == F.col("_profile"), "left")
     return out.select(
@@ -78,10 +77,9 @@ def privacy_counts(df: DataFrame) -> DataFrame:
 def name_rule_arrays(name_rules: DataFrame, kind: str) -> DataFrame:
     """``rule_name`` → sorted ``name_rules`` of one kind (project, ruleset or docket)."""
     rules = name_rules.where(F.col("kind") == kind)
-    return broadcast_if_small(
+    return (
         rule_arrays(rules, ["rule_name"], ["old_name", "new_name", "new_file"], name="_name_rules")
-        .withColumnRenamed("rule_name", "_rn"),
-        bound=name_rules,
+        .withColumnRenamed("rule_name", "_rn")
     )
 
 
@@ -127,10 +125,9 @@ def property_rule_arrays(property_rules: DataFrame) -> DataFrame:
         "pattern_test",
         F.when(is_blank("value_pattern"), F.lit(None)).when(valid, wrapped).otherwise(F.lit("(?!)")),
     )
-    return broadcast_if_small(
+    return (
         rule_arrays(rules, ["rule_name"], ["old_name", "pattern_test", "new_name", "new_value"],
-                    name="_prop_rules").withColumnRenamed("rule_name", "_rn"),
-        bound=property_rules,
+                    name="_prop_rules").withColumnRenamed("rule_name", "_rn")
     )
 
 

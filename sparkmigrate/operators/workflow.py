@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmigrate.functions.columns import is_blank
-from sparkmigrate.functions.rules import broadcast_if_small
 from sparkmigrate.operators.extract import make_step
 
 ACTIONS = ("change", "insertbefore", "insertafter", "delete")
@@ -81,7 +80,7 @@ def step_rule_arrays(step_rules: DataFrame, catalog: DataFrame | None = None,
     arrays = rules.groupBy("rule_name").agg(
         F.array_sort(F.collect_list(F.struct("seq", *_RULE_FIELDS))).alias("_step_rules")
     )
-    return broadcast_if_small(arrays.withColumnRenamed("rule_name", "_rn"), bound=step_rules)
+    return (arrays.withColumnRenamed("rule_name", "_rn"))
 
 
 def _patched(s: Column, r: Column) -> Column:

@@ -16,9 +16,8 @@ from sparkmigrate.operators.metadata_documents import rewrite_documents
 from sparkmigrate.plans.catalog import batch_rows, merge_catalog, needed_entities
 from sparkmigrate.plans.context import ProcessRun
 from sparkmigrate.plans.transfer import DEFAULT_TARGET_ROOT, relocation_plan
-from sparkmigrate.functions.rules import broadcast_if_small
 from sparkmigrate.session import new_run_folder, stage_table
-from sparkmigrate.sinks.tables import read_table, write_run
+from sparkmigrate.sinks.tables import read_table, write_new_run
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, folder_files
 
@@ -28,14 +27,23 @@ STEP_COLUMNS = ["process_id", "pos", "title", "priority", "step_order", "status"
 
 
 def _entity_id(df: DataFrame, merged: DataFrame, kind: str, name_col: str, out: str) -> DataFrame:
-    """Look up the catalog id of each row's entity name. One project may hold a third of all
-    processes, so the lookup is broadcast (behind a row-count check on the staged catalog)
-    rather than shuffled by name."""
+    """Look up the catalog id of each row's entity name. One project may hold a third of all processes;
+    Spark broadcasts the names of one kind while they are small, and splits a hot name otherwise."""
     ids = merged.where(F.col("kind") == kind).select(F.col("name").alias(f"_{out}_n"), F.col("entity_id").alias(out))
-    ids = broadcast_if_small(ids, bound=merged)
     return df.join(ids, F.col(name_col) == F.col(f"_{out}_n"), "left").drop(f"_{out}_n")
 
 
+def _first_settings(fin: DataFrame) -> DataFrame:
+    """File and institution of each ruleset, docket and project, from the first export that names it."""
+    institution = F.col("doc.project.institution._longName")
+    named = [("ruleset", "new_ruleset", F.col("new_ruleset_file"), F.lit(None)), ("docket", "new_docket", F.col("new_docket_file"), F.lit(None)),
+             ("project", "new_project", F.lit(None), institution)]
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"), file.cast("string").alias("file"),
+                               place.cast("string").alias("institution")) for kind, name, file, place in named))
+    return fin.select("source_id", "export_path", F.explode(kinds).alias("e")).groupBy("e.kind", "e.name").agg(
+        F.min_by("e", F.struct("source_id", "export_path")).alias("_e")).select("kind", "name", "_e.file", "_e.institution")
+
+
 def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) -> dict[str, DataFrame]:
     """Every table a process import writes, for the FINISH exports of ``run``."""
     t = run.t
@@ -75,14 +83,14 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
             F.col("name").alias("_b"), "entity_id"), F.col("batch_id").cast("string") == F.col("_b")) \
         .select("batch_id", "entity_id", "_f.label", "_f.name")
     catalog = t.target_catalog.select("entity_id", "kind", "name", "file", "institution", "active").unionByName(
-        merged.where(~F.col("existing")).select(
-            "entity_id", "kind", "name", F.lit(None).cast("string").alias("file"),
-            F.lit(None).cast("string").alias("institution"),
+        merged.where(~F.col("existing")).join(_first_settings(fin), ["kind", "name"], "left").select(
+            "entity_id", "kind", "name", "file", "institution",
             F.when(F.col("kind") == "user", F.lit(False)).alias("active")))
 
     # Metadata of imported processes, edited by each process's own profile.
     parsed_docs = run.parsed_documents
-    owners = procs.select(F.col("source_id").alias("_src"), "process_id", "rule_name")
+    # A document belongs to the folder it lies in, which an export's own id may differ from.
+    owners = procs.select(F.col("folder").try_cast("bigint").alias("_src"), "process_id", "rule_name")
     mains = parsed_docs.where((F.col("doc") == "main") & F.col("ok")).select(F.col("process_id").alias("_src"))
     owners = owners.join(mains, "_src", "left_semi")
     src_fields = S.read_metadata(parsed_docs).withColumnRenamed("process_id", "_src").join(owners, "_src").drop("_src")
@@ -126,7 +134,7 @@ def migrate_processes(spark: SparkSession, tables_dir: str, target_dir: str | No
     judged = run.stage_judged()
     tables = {"outcomes": R.import_outcomes(judged)}
     tables.update(process_tables(run))
-    write_run(spark, tables, folder)
+    write_new_run(spark, tables, folder)
     return read_table(spark, folder, "outcomes")
 
 
@@ -149,7 +157,7 @@ def write_processes(spark: SparkSession, tables_dir: str, target_dir: str | None
         F.min_by(F.struct("label", "name"), F.struct("source_id", "export_path")).alias("_f")).select(
         "batch_id", "_f.label", "_f.name")
     folder = target_dir or new_run_folder(spark, "write_processes")
-    write_run(spark, {"processes": procs, "batches": batches, "steps": steps, "properties": props,
+    write_new_run(spark, {"processes": procs, "batches": batches, "steps": steps, "properties": props,
                       "journal": journal}, folder)
     return read_table(spark, folder, "steps")
 
@@ -171,5 +179,5 @@ def replace_processes(spark: SparkSession, tables_dir: str, target_dir: str | No
     result = kept.unionByName(imported)
     folder = target_dir or new_run_folder(spark, "replace_processes")
     removed = t.target_processes.join(freed, "process_id", "left_semi").select("process_id")
-    write_run(spark, {"target_processes": result, "removed": removed}, folder)
+    write_new_run(spark, {"target_processes": result, "removed": removed}, folder)
     return read_table(spark, folder, "target_processes")

@@ -9,7 +9,6 @@ that is already committed is skipped, which makes replays idempotent.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MARKER = "_committed"
 
@@ -37,6 +36,12 @@ def write_run(spark: SparkSession, tables: dict[str, DataFrame], folder: str) ->
     return True
 
 
+def write_new_run(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> None:
+    """``write_run`` for a job that must not find an earlier run's tables in its folder."""
+    if not write_run(spark, tables, folder):
+        raise FileExistsError(f"{folder} holds a finished run; choose a new folder")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
 
@@ -62,7 +67,3 @@ def union_runs(spark: SparkSession, runs: list[str], name: str, empty: DataFrame
     if not paths:
         return empty
     return spark.read.parquet(*paths)
-
-
-def literal_column(value, dtype: str):
-    return F.lit(value).cast(dtype)
