@@ -102,12 +102,13 @@ def approx_metadata_distinct_values(spark: SparkSession, tables_dir: str, lg_nom
 
     A theta sketch with 2^12 nominal entries is exact below 4,096 distinct values and has a
     relative standard error of about 1.6% above; sketches merge map-side, so the estimate costs
-    one small record per name and partition instead of a shuffle of all values.
+    one small record per name and partition instead of a shuffle of all values. Sketches skip empty
+    text, so every value is counted behind a sign.
     """
     fields = S.read_metadata(_parsed(spark, tables_dir))
     return fields.groupBy("name").agg(
         F.count(F.lit(1)).alias("fields"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("value", lg_nom_entries)).cast("double").alias("distinct_estimate"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), "value"), lg_nom_entries)).cast("double").alias("distinct_estimate"),
     )
 
 

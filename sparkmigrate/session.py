@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    ``spark.checkpoint.dir`` names it on a cluster; where it is unset, a folder below the SQL
-    warehouse (also shared storage on a cluster) is used.
+    ``spark.checkpoint.dir`` names it. Only a local session may leave it unset and uses a folder below
+    the SQL warehouse; on a cluster that folder could be the driver's own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -20,6 +20,8 @@ def work_root(spark: SparkSession) -> str:
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/_sparkmigrate_work"
 

@@ -147,30 +147,10 @@ def parse_exports(current: DataFrame) -> DataFrame:
     return parsed.withColumn("parsed", F.coalesce(ok, F.lit(False)))
 
 
-def parsed_exports(process_exports: DataFrame) -> DataFrame:
-    """Current, well-formed exports with their parsed document, the XML text dropped."""
-    return parse_exports(current_exports(process_exports)).where("parsed").drop("xml")
-
-
 # Names the derivation of staged exports; change it whenever the parse or its schema changes.
 STAGE_VERSION = "current-exports-1:" + EXPORT_SCHEMA.simpleString()
 
 
-def stage_current_exports(process_exports: DataFrame, folder: str) -> DataFrame:
-    """Parse every current export once, write the result to ``folder`` and read it back.
-
-    The staged table holds ``export_path``, ``folder``, ``modified``, ``versions``, the parsed
-    ``doc`` (a nested struct with string leaves) and the ``parsed`` flag, but not the XML text.
-    Jobs that derive several outputs from the exports read this table instead of the landing
-    log: the XML is parsed exactly once (the optimizer would otherwise copy the parse into
-    every filter that tests a parsed field), a lost executor costs a re-read rather than a
-    re-parse, and Parquet's nested-column pruning lets each reader load only the parts of the
-    document it uses, such as the tasks for the step rules.
-    """
-    parse_exports(current_exports(process_exports)).drop("xml").write.mode("overwrite").parquet(folder)
-    return process_exports.sparkSession.read.parquet(folder)
-
-
 def header_fields() -> list[tuple[str, Column]]:
     """Typed header fields of a parsed export (``doc`` column), as (name, expression) pairs."""
     d = F.col("doc")

@@ -54,6 +54,27 @@ _ARROW_SCHEMA = pa.schema([
 ])
 
 
+def declares_doctype(text: str) -> bool:
+    """Whether a document declares a DOCTYPE, rather than quoting one in a comment or CDATA."""
+    from xml.parsers import expat
+
+    class Declared(Exception):
+        pass
+
+    def refuse(*_) -> None:
+        raise Declared
+
+    parser = expat.ParserCreate()
+    parser.StartDoctypeDeclHandler = refuse
+    try:
+        parser.Parse(text, True)
+    except Declared:
+        return True
+    except expat.ExpatError:
+        return False
+    return False
+
+
 def parse_mets(xml: str | None, mets: str = METS_NS, mods: str = MODS_NS, fields: str = FIELDS_NS):
     """Parse one METS text; returns ``(ok, sections)``. DOCTYPEs are refused as unsafe."""
     import xml.etree.ElementTree as ET
@@ -61,7 +82,7 @@ def parse_mets(xml: str | None, mets: str = METS_NS, mods: str = MODS_NS, fields
     if xml is None:
         return False, None
     text = xml[1:] if xml.startswith("\ufeff") else xml
-    if "<!DOCTYPE" in text or "<!ENTITY" in text:
+    if "<!DOCTYPE" in text and declares_doctype(text):
         return False, None
     try:
         root = ET.fromstring(text)
@@ -105,7 +126,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 # Names the derivation of staged parsed documents; change it whenever the parser changes.
-PARSE_VERSION = f"mets-1:{METS_NS}:{MODS_NS}:{FIELDS_NS}"
+PARSE_VERSION = f"mets-2:{METS_NS}:{MODS_NS}:{FIELDS_NS}"
 
 
 def parse_documents(documents: DataFrame, mets: str = METS_NS, mods: str = MODS_NS,
