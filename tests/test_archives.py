@@ -11,10 +11,10 @@ from sparkmigrate.sources.archives import current_xml, read_archive_files
 
 
 def _bundle(folder):
-    # A made-up upload: two top-level XML files (the later one counts), assets and a stray file.
+    # A made-up upload: two top-level XML files (the one whose name comes last counts), assets and a stray file.
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
-        zf.writestr("old.xml", "<infrastructure>old</infrastructure>")
+        zf.writestr("an-old.xml", "<infrastructure>old</infrastructure>")
         zf.writestr("dockets/", "")
         zf.writestr("dockets/barcode.xsl", "<xsl/>")
         zf.writestr("rulesets/maps.xml", "<ruleset/>")
@@ -22,25 +22,25 @@ def _bundle(folder):
         zf.writestr("infrastructure.xml", "<infrastructure>new</infrastructure>")
     with open(os.path.join(folder, "bundle.zip"), "wb") as f:
         f.write(buf.getvalue())
-    with open(os.path.join(folder, "plain.zip"), "wb") as f:
+    with open(os.path.join(folder, "plain.xml"), "wb") as f:
         f.write("\ufeff<infrastructure>plain</infrastructure>".encode())
 
 
 def test_read_archives_classifies_entries(spark):
     folder = tempfile.mkdtemp(prefix="bundles-")
     _bundle(folder)
-    entries = read_archive_files(spark, os.path.join(folder, "*.zip"))
+    entries = read_archive_files(spark, os.path.join(folder, "*.*"))
     rows = {(os.path.basename(r.archive_path), r.entry): (r.kind, r.current) for r in entries.collect()}
     assert rows == {
-        ("bundle.zip", "old.xml"): ("xml", False),
+        ("bundle.zip", "an-old.xml"): ("xml", False),
         ("bundle.zip", "dockets/barcode.xsl"): ("docket", False),
         ("bundle.zip", "rulesets/maps.xml"): ("ruleset", False),
         ("bundle.zip", "infrastructure.xml"): ("xml", True),
-        ("plain.zip", "plain.zip"): ("xml", True),
+        ("plain.xml", "plain.xml"): ("xml", True),
     }
     xml = {os.path.basename(r.upload_path): r.xml for r in current_xml(entries).collect()}
     assert xml["bundle.zip"] == "<infrastructure>new</infrastructure>"
-    assert xml["plain.zip"].endswith("<infrastructure>plain</infrastructure>")
+    assert xml["plain.xml"].endswith("<infrastructure>plain</infrastructure>")
 
 
 def test_plan_asset_copies_uses_renamed_file_and_skips_present(spark):
