@@ -113,12 +113,16 @@ def extract_steps(parsed: DataFrame) -> DataFrame:
     return explode_steps(with_steps(parsed)).select("export_path", *STEP_OUTPUT)
 
 
-def extract_properties(parsed: DataFrame) -> DataFrame:
-    """Process properties: name, value and container as text, optional creation date."""
+def extract_properties(parsed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Process properties: name, value and container as text, optional creation date.
+
+    ``carried`` names columns of the process that each of its properties keeps.
+    """
     return parsed.select(
-        "export_path", F.posexplode(F.col("doc.properties.property")).alias("i", "p")
+        "export_path", *carried, F.posexplode(F.col("doc.properties.property")).alias("i", "p")
     ).select(
         "export_path",
+        *carried,
         (F.col("i") + 1).alias("pos"),
         F.col("p.name").alias("name"),
         F.col("p.value").alias("value"),

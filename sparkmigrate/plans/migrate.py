@@ -71,7 +71,7 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
     steps = X.explode_steps(stepped, "final_steps", ("process_id", "skip_users")).withColumn(
         "user_login", F.when(~F.col("skip_users"), F.col("user_login"))).select(*STEP_COLUMNS)
 
-    props = X.extract_properties(fin).join(fin.select("export_path", "process_id", "rule_name"), "export_path")
+    props = X.extract_properties(fin, ("process_id", "rule_name"))
     props = RU.rewrite_properties(props, t.property_rules).select("process_id", "pos", "name", "value", "container", "created")
     journal = X.extract_journal(fin.where(~F.col("skip_journal")), run.run_ts_col()) \
         .join(fin.select("export_path", "process_id"), "export_path") \

@@ -114,9 +114,7 @@ def remap_dockets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rewrite_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Property names and values after every property rule of the profile, in order."""
     run = ProcessRun(spark, tables_dir)
-    props = X.extract_properties(run.parsed)
-    prof = run.parsed_profiled.select("export_path", "rule_name")
-    out = RU.rewrite_properties(props.join(prof, "export_path"), run.t.property_rules)
+    out = RU.rewrite_properties(X.extract_properties(run.parsed_profiled, ("rule_name",)), run.t.property_rules)
     return out.select("export_path", "pos", "name", "value")
 
 
