@@ -5,11 +5,11 @@ import inspect
 
 import pytest
 
-from sparkmigrate.plans import catalog, infrastructure, metadata, processes, transfer
+from sparkmigrate.plans import catalog, infrastructure, metadata, processes, rule_checks, transfer
 
 JOBS = [
     (module, name)
-    for module in (processes, catalog, transfer, infrastructure, metadata)
+    for module in (processes, catalog, transfer, infrastructure, metadata, rule_checks)
     for name, fn in vars(module).items()
     if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
     and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
@@ -19,14 +19,26 @@ JOBS = [
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonMapInArrow", "MapInArrow")
 
 
+def unpartitioned_windows(plan):
+    """Window operators whose input was gathered into one partition."""
+    lines = plan.splitlines()
+    return [line for i, line in enumerate(lines) if "Window [" in line
+            and "SinglePartition" in next((below for below in lines[i + 1 :] if "Sort [" not in below), "")]
+
+
+def test_unpartitioned_windows_are_seen(spark):
+    for partition, found in (("", 1), ("partition by id % 3", 0)):
+        df = spark.range(9).repartition(3).selectExpr(f"row_number() over ({partition} order by id) as n")
+        assert len(unpartitioned_windows(df._jdf.queryExecution().executedPlan().toString())) == found
+
+
 @pytest.mark.parametrize("module,name", JOBS, ids=[n for _, n in JOBS])
 def test_plan_shape(spark, data_root, module, name):
     df = getattr(module, name)(spark, f"{data_root}/sf0.001")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    for line in plan.splitlines():
-        if "Window [" in line:
-            assert "windowspecdefinition(" in line and "partition" not in line or "], [" in line
+    # The numbering of new ids sums one row per partition; every other window needs a key.
+    assert not [w for w in unpartitioned_windows(plan) if "[sum(_n#" not in w]
     if module is not metadata:
         assert not any(node in plan for node in PYTHON_NODES), name
