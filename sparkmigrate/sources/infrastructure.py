@@ -77,18 +77,16 @@ def parse_uploads(infra_exports: DataFrame) -> DataFrame:
     return df.withColumn("parsed", F.coalesce(ok, F.lit(False))).drop("xml")
 
 
-def upload_report(parsed: DataFrame) -> DataFrame:
-    """Every upload with whether it parsed, so failures are reported rather than skipped."""
-    return parsed.select("upload_path", "uploaded", "parsed")
+#: Where the parsed document lists each kind of entity.
+SECTIONS = {
+    "ldap": "doc.ldaps.ldap", "project": "doc.projects.project", "ruleset": "doc.rulesets.ruleset",
+    "docket": "doc.dockets.docket", "usergroup": "doc.userGroups.usergroup", "user": "doc.users.user",
+}
 
 
 def section(parsed: DataFrame, kind: str) -> DataFrame:
     """One row per element of a section of the parsed uploads: ``upload_path``, ``pos``, ``e``."""
-    path = {
-        "ldap": "doc.ldaps.ldap", "project": "doc.projects.project", "ruleset": "doc.rulesets.ruleset",
-        "docket": "doc.dockets.docket", "usergroup": "doc.userGroups.usergroup", "user": "doc.users.user",
-    }[kind]
-    return parsed.where("parsed").select("upload_path", F.posexplode(path).alias("i", "e")).select(
+    return parsed.where("parsed").select("upload_path", F.posexplode(SECTIONS[kind]).alias("i", "e")).select(
         "upload_path", (F.col("i") + 1).alias("pos"), "e")
 
 
