@@ -6,11 +6,31 @@ Steps stay nested (one array per export) while rules run on them, which needs no
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmigrate.functions.columns import parse_bool, parse_exact_true, parse_int32, parse_ts
+from sparkmigrate.sources.exports import STEP_FLAGS
+
+
+def column_name(attribute: str) -> str:
+    """``useMetsEditor`` as ``use_mets_editor``."""
+    return re.sub("([A-Z])", r"_\1", attribute).lower()
+
+
+# Step settings that no rule edits; they travel through the rules as one nested field.
+SWITCHES = [flag for flag in STEP_FLAGS if flag != "isAutomatic"]
+LATER_SCRIPTS = ["scriptName2", "scriptName3", "scriptName4", "scriptName5"]
+HTTP_SWITCHES = ["httpCloseStep", "httpEscapeBodyJson"]
+SETTINGS_TYPE = T.StructType(
+    [T.StructField("processing_time", T.TimestampType()), T.StructField("use_home_directory", T.IntegerType()),
+     T.StructField("validation_plugin", T.StringType())]
+    + [T.StructField(column_name(a), T.BooleanType()) for a in SWITCHES]
+    + [T.StructField(column_name(a), T.StringType()) for a in LATER_SCRIPTS]
+    + [T.StructField(column_name(a), T.BooleanType()) for a in HTTP_SWITCHES])
 
 # Field order and types of an in-flight step; every step built anywhere uses ``make_step``.
 STEP_TYPES: list[tuple[str, T.DataType]] = [
@@ -34,6 +54,7 @@ STEP_TYPES: list[tuple[str, T.DataType]] = [
     ("http_method", T.StringType()),
     ("http_json_body", T.StringType()),
     ("groups", T.ArrayType(T.StringType())),
+    ("settings", SETTINGS_TYPE),
     ("deleted", T.BooleanType()),
     ("inserted", T.BooleanType()),
     ("reopened", T.BooleanType()),
@@ -55,6 +76,22 @@ def make_step(**values: Column) -> Column:
     return F.struct(*cols)
 
 
+def default_settings() -> Column:
+    """Settings of a step that a rule creates: switches off, numbers 0, no texts."""
+    start = {T.BooleanType(): False, T.IntegerType(): 0}
+    return F.struct(*(F.lit(start.get(f.dataType)).cast(f.dataType).alias(f.name) for f in SETTINGS_TYPE))
+
+
+def typed_settings(task: Column, script_on: Column, http_on: Column) -> Column:
+    """A task's settings; those of a script or HTTP step count only while it is switched on."""
+    own = task["configuration"]
+    return F.struct(
+        parse_ts(task["processingTime"]), parse_int32(own["_useHomeDirectory"]), own["_validationPlugin"],
+        *(parse_bool(own[f"_{a}"]) for a in SWITCHES),
+        *(F.when(script_on, task["scriptStep"][f"_{a}"]) for a in LATER_SCRIPTS),
+        *(http_on & parse_bool(task["httpStep"][f"_{a}"]) for a in HTTP_SWITCHES)).cast(SETTINGS_TYPE)
+
+
 def typed_steps(doc: Column) -> Column:
     """The export's tasks as an array of typed steps in list order (``pos`` from 1)."""
 
@@ -84,6 +121,7 @@ def typed_steps(doc: Column) -> Column:
                 F.transform(t["assignedUserGroups"]["usergroup"], lambda g: g["_name"]),
                 F.array().cast(T.ArrayType(T.StringType())),
             ),
+            settings=typed_settings(t, script_on, http_on),
             deleted=F.lit(False),
             inserted=F.lit(False),
             reopened=F.lit(False),
@@ -131,12 +169,16 @@ def extract_properties(parsed: DataFrame, carried: tuple[str, ...] = ()) -> Data
     )
 
 
-def extract_journal(parsed: DataFrame, run_ts: Column) -> DataFrame:
-    """Journal entries; a missing or invalid date becomes the import time ``run_ts``."""
+def extract_journal(parsed: DataFrame, run_ts: Column, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Journal entries; a missing or invalid date becomes the import time ``run_ts``.
+
+    ``carried`` names columns of the process that each of its entries keeps.
+    """
     return parsed.select(
-        "export_path", F.posexplode(F.col("doc.log.entry")).alias("i", "e")
+        "export_path", *carried, F.posexplode(F.col("doc.log.entry")).alias("i", "e")
     ).select(
         "export_path",
+        *carried,
         (F.col("i") + 1).alias("pos"),
         F.col("e.user").alias("user"),
         F.col("e.type").alias("type"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmigrate.functions.columns import is_blank
-from sparkmigrate.operators.extract import make_step
+from sparkmigrate.operators.extract import default_settings, make_step
 
 ACTIONS = ("change", "insertbefore", "insertafter", "delete")
 IN_PROGRESS = (1, 2, 4)
@@ -88,7 +88,7 @@ def _patched(s: Column, r: Column) -> Column:
     script_on = F.coalesce(r["script_step"], F.lit(False))
     http_on = F.coalesce(r["http_step"], F.lit(False))
     keep = {n: s[n] for n in ("pos", "edition_type", "started", "finished", "user_login", "user_text",
-                             "deleted", "inserted", "reopened")}
+                             "settings", "deleted", "inserted", "reopened")}
     return make_step(
         **keep,
         title=F.coalesce(r["title"], s["title"]),
@@ -123,6 +123,7 @@ def _inserted(r: Column, anchor: Column, pos: Column, delta: int) -> Column:
         priority=F.coalesce(r["priority"], F.lit(0)),
         step_order=F.when(order == 0, F.try_add(anchor["step_order"], F.lit(delta))).otherwise(order),
         status=F.coalesce(r["status"], F.lit(LOCKED)),
+        edition_type=F.lit(0),
         is_automatic=F.coalesce(r["is_automatic"], F.lit(False)),
         step_plugin=r["step_plugin"],
         script_step=script_on,
@@ -133,6 +134,7 @@ def _inserted(r: Column, anchor: Column, pos: Column, delta: int) -> Column:
         http_method=F.when(http_on, r["http_method"]),
         http_json_body=F.when(http_on, r["http_json_body"]),
         groups=F.coalesce(r["groups"], F.array().cast("array<string>")),
+        settings=default_settings(),
         deleted=F.lit(False),
         inserted=F.lit(True),
         reopened=F.lit(False),

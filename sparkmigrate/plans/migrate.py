@@ -21,9 +21,9 @@ from sparkmigrate.sinks.tables import read_table, write_new_run
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, folder_files
 
-STEP_COLUMNS = ["process_id", "pos", "title", "priority", "step_order", "status", "edition_type", "started",
-                "finished", "user_login", "is_automatic", "step_plugin", "script_step", "script_name1",
-                "script_path1", "http_step", "http_url", "http_method", "http_json_body", "groups", "reopened"]
+STEP_COLUMNS = ["process_id", "pos", "title", "priority", "step_order", "status", "edition_type", "processing_start_time",
+                "processing_end_time", "user_login", "groups", "is_automatic", "step_plugin", "script_step", "script_name1",
+                "script_path1", "http_step", "http_url", "http_method", "http_json_body", "settings.*", "reopened"]
 
 
 def _entity_id(df: DataFrame, merged: DataFrame, kind: str, name_col: str, out: str) -> DataFrame:
@@ -44,12 +44,43 @@ def _first_settings(fin: DataFrame) -> DataFrame:
         F.min_by("e", F.struct("source_id", "export_path")).alias("_e")).select("kind", "name", "_e.file", "_e.institution")
 
 
+def with_target_ids(run: ProcessRun) -> DataFrame:
+    """The importable exports with ``process_id``, their id in the target."""
+    if run.keep_ids:
+        return run.finished.withColumn("process_id", F.col("source_id"))
+    ids = R.assign_process_ids(run.judged, run.t.target_processes, True).select("export_path", "process_id")
+    return run.finished.join(ids, "export_path")
+
+
+def final_steps(run: ProcessRun, fin: DataFrame) -> DataFrame:
+    """Complete step records after the step rules and the repair of stalled workflows."""
+    ruled = W.apply_step_rules(X.with_steps(fin), run.t.step_rules, run.t.target_catalog)
+    ruled = ruled.withColumn("final_steps", W.reopen_stalled(F.col("final_steps")))
+    return X.explode_steps(ruled, "final_steps", ("process_id", "skip_users")).withColumn(
+        "user_login", F.when(~F.col("skip_users"), F.col("user_login"))).withColumnsRenamed(
+        {"started": "processing_start_time", "finished": "processing_end_time"}).select(*STEP_COLUMNS)
+
+
+def edited_metadata(run: ProcessRun, fin: DataFrame) -> dict[str, DataFrame]:
+    """METS documents and search index of imported processes, edited by each process's own profile.
+
+    A document belongs to the folder it lies in, which an export's own id may differ from.
+    """
+    parsed = run.parsed_documents.withColumnRenamed("process_id", "_source")
+    mains = parsed.where((F.col("doc") == "main") & F.col("ok")).select("_source")
+    owners = fin.select(F.col("folder").try_cast("bigint").alias("_source"), "process_id", "rule_name").join(mains, "_source", "left_semi")
+    owned = parsed.join(owners, "_source")
+    final = M.apply_metadata_rules(S.read_metadata(owned, ("rule_name",)), S.metadata_sections(owned, ("rule_name",)),
+                                   M.normalized_rules(run.t.metadata_rules))
+    documents = run.t.meta_documents.withColumnRenamed("process_id", "_source").join(owners, "_source").select("process_id", "doc", "xml")
+    return {"metadata_documents": rewrite_documents(documents, final.select("process_id", "doc", "section_pos", "pos", "name", "value")),
+            "metadata_index": M.build_metadata_index(final)}
+
+
 def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) -> dict[str, DataFrame]:
     """Every table a process import writes, for the FINISH exports of ``run``."""
     t = run.t
-    fin = run.finished
-    idmap = R.assign_process_ids(run.judged, t.target_processes, not run.keep_ids).select("export_path", "process_id")
-    fin = fin.join(idmap, "export_path")
+    fin = with_target_ids(run)
     merged = stage_table(merge_catalog(needed_entities(run), t.target_catalog), "catalog_merge")
 
     d = F.col("doc")
@@ -66,16 +97,9 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
     procs = _entity_id(procs, merged, "ruleset", "ruleset", "ruleset_id")
     procs = _entity_id(procs, merged, "docket", "docket", "docket_id")
 
-    stepped = W.apply_step_rules(X.with_steps(fin), t.step_rules, t.target_catalog)
-    stepped = stepped.withColumn("final_steps", W.reopen_stalled(F.col("final_steps")))
-    steps = X.explode_steps(stepped, "final_steps", ("process_id", "skip_users")).withColumn(
-        "user_login", F.when(~F.col("skip_users"), F.col("user_login"))).select(*STEP_COLUMNS)
-
     props = X.extract_properties(fin, ("process_id", "rule_name"))
     props = RU.rewrite_properties(props, t.property_rules).select("process_id", "pos", "name", "value", "container", "created")
-    journal = X.extract_journal(fin.where(~F.col("skip_journal")), run.run_ts_col()) \
-        .join(fin.select("export_path", "process_id"), "export_path") \
-        .select("process_id", "pos", "user", "type", "content", "created")
+    journal = X.extract_journal(fin.where(~F.col("skip_journal")), run.run_ts_col(), ("process_id",)).drop("export_path")
 
     new_batches = batch_rows(fin).groupBy("batch_id").agg(
         F.min_by(F.struct("label", "name"), F.struct("source_id", "export_path")).alias("_f")) \
@@ -87,33 +111,17 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
             "entity_id", "kind", "name", "file", "institution",
             F.when(F.col("kind") == "user", F.lit(False)).alias("active")))
 
-    # Metadata of imported processes, edited by each process's own profile.
-    parsed_docs = run.parsed_documents
-    # A document belongs to the folder it lies in, which an export's own id may differ from.
-    owners = procs.select(F.col("folder").try_cast("bigint").alias("_src"), "process_id", "rule_name")
-    mains = parsed_docs.where((F.col("doc") == "main") & F.col("ok")).select(F.col("process_id").alias("_src"))
-    owners = owners.join(mains, "_src", "left_semi")
-    src_fields = S.read_metadata(parsed_docs).withColumnRenamed("process_id", "_src").join(owners, "_src").drop("_src")
-    src_sections = S.metadata_sections(parsed_docs).withColumnRenamed("process_id", "_src").join(
-        owners, "_src").drop("_src")
-    final_fields = M.apply_metadata_rules(src_fields, src_sections, M.normalized_rules(t.metadata_rules))
-    docs = t.meta_documents.withColumnRenamed("process_id", "_src").join(owners.drop("rule_name"), "_src") \
-        .select("process_id", "doc", "xml")
-    documents = rewrite_documents(docs, final_fields.select("process_id", "doc", "section_pos", "pos", "name", "value"))
-    index = M.build_metadata_index(final_fields)
-
     ids = fin.select("folder", "process_id")
     relocation = relocation_plan(folder_files(t.export_listing, run.root), ids, metadata_root)
 
     return {
         "processes": procs.drop("skip_journal", "skip_users", "rule_name"),
-        "steps": steps,
+        "steps": final_steps(run, fin),
         "properties": props,
         "journal": journal,
         "batches": new_batches,
         "catalog": catalog,
-        "metadata_documents": documents,
-        "metadata_index": index,
+        **edited_metadata(run, fin),
         "relocation": relocation,
     }
 
@@ -150,9 +158,9 @@ def write_processes(spark: SparkSession, tables_dir: str, target_dir: str | None
                        F.coalesce(parse_ts(d["creationDate"]), run.run_ts_col()).alias("created"))
     steps = X.explode_steps(X.with_steps(fin), "steps", ("source_id",)).select(
         F.col("source_id").alias("process_id"), "pos", "title", "step_order", "status", "priority")
-    keyed = fin.select("export_path", F.col("source_id").alias("process_id"))
-    props = X.extract_properties(fin).join(keyed, "export_path").drop("export_path")
-    journal = X.extract_journal(fin, run.run_ts_col()).join(keyed, "export_path").drop("export_path")
+    keyed = with_target_ids(run)
+    props = X.extract_properties(keyed, ("process_id",)).drop("export_path")
+    journal = X.extract_journal(keyed, run.run_ts_col(), ("process_id",)).drop("export_path")
     batches = batch_rows(fin).groupBy("batch_id").agg(
         F.min_by(F.struct("label", "name"), F.struct("source_id", "export_path")).alias("_f")).select(
         "batch_id", "_f.label", "_f.name")
@@ -162,22 +170,46 @@ def write_processes(spark: SparkSession, tables_dir: str, target_dir: str | None
     return read_table(spark, folder, "steps")
 
 
+def migrate_workflows(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the complete step records of all imported processes, and return them."""
+    run = ProcessRun(spark, tables_dir)
+    folder = target_dir or new_run_folder(spark, "migrate_workflows")
+    write_new_run(spark, {"steps": final_steps(run, with_target_ids(run))}, folder)
+    return read_table(spark, folder, "steps").drop("reopened")
+
+
+def migrate_metadata(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the edited METS documents of all imported processes, and return their search index."""
+    run = ProcessRun(spark, tables_dir)
+    run.stage_judged()
+    folder = target_dir or new_run_folder(spark, "migrate_metadata")
+    write_new_run(spark, edited_metadata(run, with_target_ids(run)), folder)
+    return read_table(spark, folder, "metadata_index")
+
+
 def replace_processes(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
-                      run_ts: str | None = None) -> DataFrame:
-    """Re-import processes that already exist: a target process whose id equals a folder name is
-    replaced when that folder's export is valid apart from the id check. Returns the target
-    process table after the run."""
+                      run_ts: str | None = None, current_dir: str | None = None) -> DataFrame:
+    """Import processes again that the target already has, and return its process table afterwards.
+
+    A target process is replaced when its id is the name of a folder whose export is valid apart from the id check.
+    ``current_dir`` holds the target's tables as an earlier import wrote them. The run writes all of them
+    anew to ``target_dir``: rows of replaced processes are left out, imported ones are added.
+    """
     run = ProcessRun(spark, tables_dir, run_ts=run_ts, replace=True)
-    t = run.t
-    checked_ok = run.judged.where(F.col("reason").isNull() | (F.col("reason") == "id_in_use"))
-    freed = checked_ok.select(F.col("folder").try_cast("bigint").alias("process_id")).where(
-        F.col("process_id").isNotNull()).distinct()
-    kept = t.target_processes.join(freed, "process_id", "left_anti").select(
-        "process_id", "title", "project_title", F.lit(False).alias("imported"))
+    run.stage_judged()
+    existing = run.t.target_processes
+    valid = run.judged.where(F.col("reason").isNull() | (F.col("reason") == "id_in_use"))
+    freed = valid.select(F.col("folder").try_cast("bigint").alias("process_id")).where("process_id is not null").distinct()
     imported = run.finished.select(F.col("source_id").alias("process_id"), F.col("doc.title").alias("title"),
                                    F.col("new_project").alias("project_title"), F.lit(True).alias("imported"))
-    result = kept.unionByName(imported)
+    tables = process_tables(run)
+    if current_dir:
+        for name in ("processes", "steps", "properties", "journal", "metadata_documents", "metadata_index"):
+            tables[name] = read_table(spark, current_dir, name).join(freed, "process_id", "left_anti").unionByName(tables[name])
+        tables["batches"] = read_table(spark, current_dir, "batches").unionByName(tables["batches"]).dropDuplicates(["batch_id"])
+    tables["target_processes"] = existing.join(freed, "process_id", "left_anti").select(
+        "process_id", "title", "project_title", F.lit(False).alias("imported")).unionByName(imported)
+    tables["removed"] = existing.join(freed, "process_id", "left_semi").select("process_id")
     folder = target_dir or new_run_folder(spark, "replace_processes")
-    removed = t.target_processes.join(freed, "process_id", "left_semi").select("process_id")
-    write_new_run(spark, {"target_processes": result, "removed": removed}, folder)
+    write_new_run(spark, tables, folder)
     return read_table(spark, folder, "target_processes")

@@ -137,17 +137,20 @@ def parse_documents(documents: DataFrame, mets: str = METS_NS, mods: str = MODS_
     )
 
 
-def metadata_sections(parsed: DataFrame) -> DataFrame:
-    """One row per ``dmdSec`` of each well-formed document, with its container flag and field count."""
-    return parsed.where("ok").select("process_id", "doc", F.explode("sections").alias("s")).select(
-        "process_id", "doc", "s.section_pos", "s.section_id", "s.has_container", "s.first_physical",
+def metadata_sections(parsed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``dmdSec`` of each well-formed document, with its container flag and field count.
+
+    ``carried`` names columns of the document that each of its sections keeps.
+    """
+    return parsed.where("ok").select("process_id", "doc", *carried, F.explode("sections").alias("s")).select(
+        "process_id", "doc", *carried, "s.section_pos", "s.section_id", "s.has_container", "s.first_physical",
         F.size("s.fields").alias("fields"),
     )
 
 
-def read_metadata(parsed: DataFrame) -> DataFrame:
-    """One row per metadata field of each well-formed document."""
-    secs = parsed.where("ok").select("process_id", "doc", F.explode("sections").alias("s"))
+def read_metadata(parsed: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per metadata field of each well-formed document, with the ``carried`` columns of the document."""
+    secs = parsed.where("ok").select("process_id", "doc", *carried, F.explode("sections").alias("s"))
     return secs.select(
-        "process_id", "doc", "s.section_pos", "s.section_id", F.explode("s.fields").alias("f")
-    ).select("process_id", "doc", "section_pos", "section_id", "f.pos", "f.name", "f.value")
+        "process_id", "doc", *carried, "s.section_pos", "s.section_id", F.explode("s.fields").alias("f")
+    ).select("process_id", "doc", *carried, "section_pos", "section_id", "f.pos", "f.name", "f.value")
