@@ -1,37 +1,35 @@
-"""Asset copies of an infrastructure merge: the docket and ruleset files that new dockets and
-rulesets need at the target and that only the uploaded bundle holds.
+"""Files that new dockets and rulesets need at the target and that only their upload holds.
 
-The result is a copy plan (source entry, destination path); nothing is copied here.
+The result is a copy plan; nothing is copied here.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ASSET_KINDS = ("docket", "ruleset")
+#: Where the target keeps the files of each kind.
+TARGET_FOLDERS = {"ruleset": "/data/config/rulesets/", "docket": "/data/config/xslt/"}
 
 
-def plan_asset_copies(new_entities: DataFrame, entries: DataFrame, target_files: DataFrame,
-                      docket_root: str, ruleset_root: str) -> DataFrame:
-    """Copies of bundle files for new dockets and rulesets, skipping files already at the target.
+def plan_asset_copies(entities: DataFrame, entries: DataFrame, catalog: DataFrame, target_files: DataFrame,
+                      folders: Mapping[str, str] = TARGET_FOLDERS) -> DataFrame:
+    """One row per file to copy: ``destination``, ``kind``, ``file``, ``bundle_path`` and ``entry``.
 
-    ``new_entities`` holds ``kind``, ``name`` and the **renamed** ``file`` of each new docket or
-    ruleset; ``entries`` the bundle entries of ``read_archives``; ``target_files`` a listing
-    (``path``) of the target. A bundle file is looked up by its base name; when several uploads
-    hold it, the latest-listed upload path and entry win.
+    ``entities`` holds the uploaded dockets and rulesets as the import names them (``bundle_path``, ``uploaded``,
+    ``kind``, ``name``, ``file``), ``entries`` the result of ``read_archives``. A file is copied when the ``catalog``
+    lacks its entity, the entity's own bundle holds it and ``target_files`` does not. The bundle that was uploaded
+    first wins.
     """
-    assets = entries.where(F.col("kind").isin(*ASSET_KINDS)).select(
-        "kind", F.regexp_extract("entry", r"([^/]+)\z", 1).alias("file"), "archive_path", "entry")
-    assets = assets.groupBy("kind", "file").agg(
-        F.max_by(F.struct("archive_path", "entry"), F.struct("archive_path", "entry")).alias("_src"))
-    wanted = new_entities.where(F.col("kind").isin(*ASSET_KINDS) & F.col("file").isNotNull()).select(
-        "kind", "name", "file")
-    root = F.when(F.col("kind") == "docket", F.lit(docket_root.rstrip("/"))).otherwise(
-        F.lit(ruleset_root.rstrip("/")))
-    plan = wanted.join(assets, ["kind", "file"]).select(
-        "kind", "name", "file", F.col("_src.archive_path").alias("archive_path"),
-        F.col("_src.entry").alias("entry"), F.concat(root, F.lit("/"), F.col("file")).alias("destination"))
-    present = target_files.select(F.col("path").alias("destination")).distinct()
-    return plan.join(present, "destination", "left_anti").select(
-        "kind", "name", "file", "archive_path", "entry", "destination")
+    known = catalog.select("kind", F.col("name").alias("_name"), F.col("file").alias("_file")).alias("known")
+    new = entities.alias("new").join(known, (F.col("new.kind") == F.col("known.kind")) & (F.col("name") == F.col("_name"))
+                                     & F.col("new.file").eqNullSafe(F.col("_file")), "left_anti")
+    held = entries.where(F.col("kind").isin(*folders)).select(
+        F.col("archive_path").alias("bundle_path"), "kind", F.regexp_replace("entry", "^[^/]*/", "").alias("file"), "entry")
+    folder = F.create_map(*(F.lit(text) for pair in folders.items() for text in pair))[F.col("kind")]
+    source = F.min_by(F.struct("kind", "file", "bundle_path", "entry"), F.struct("uploaded", "bundle_path", "entry"))
+    copies = new.join(held, ["bundle_path", "kind", "file"]).groupBy(F.concat(folder, "file").alias("destination")).agg(source.alias("source"))
+    present = target_files.select(F.col("path").alias("destination"))
+    return copies.join(present, "destination", "left_anti").select("destination", "source.*")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkmigrate.functions.columns import is_blank, parse_bool, parse_int32
+from sparkmigrate.functions.columns import is_blank, not_blank, parse_bool, parse_int32
 from sparkmigrate.functions.rules import first_match, pick_override
 from sparkmigrate.operators.rules import name_rule_arrays
 from sparkmigrate.sources.infrastructure import entity_key, section
@@ -43,13 +43,12 @@ def with_infra_rule(df: DataFrame, infra_rules: DataFrame, kind: str, match: Col
 
 def _name_rule(df: DataFrame, name_rules: DataFrame, kind: str, name: Column, file: Column | None):
     """Rename an uploaded project, ruleset or docket by the infrastructure profile's first
-    matching name rule. Only the name changes: an uploaded ruleset or docket keeps the file it
-    names, and that (name, file) pair is its key against the target."""
+    matching name rule; the rule may replace the file of a ruleset or docket as well."""
     arrays = name_rule_arrays(name_rules, kind).where(F.col("_rn") == INFRASTRUCTURE_PROFILE)
     out = df.withColumn("_name_rules", _rule_list(arrays, "_name_rules"))
     out = out.withColumn("_m", first_match(F.col("_name_rules"), name)).drop("_name_rules")
     out = out.withColumn("name", pick_override(F.col("_m.new_name"), name))
-    out = out.withColumn("file", file if file is not None else F.lit(None).cast("string"))
+    out = out.withColumn("file", pick_override(F.col("_m.new_file"), file) if file is not None else F.lit(None).cast("string"))
     return out.drop("_m")
 
 
@@ -139,26 +138,18 @@ def override_user(e: Column, rule: Column) -> list[Column]:
     ]
 
 
-FILE_GROUP_FIELDS = ("folder", "mimetype", "path", "suffix")
+def override_file_groups(projects: DataFrame, file_group_rules: DataFrame) -> DataFrame:
+    """The file groups of new projects with the overrides of each project's rule.
 
-
-def override_file_groups(file_groups: DataFrame, file_group_rules: DataFrame) -> DataFrame:
-    """Overlay the file groups of new projects by the file-group rules of their project rule.
-
-    ``file_groups`` has ``project``, ``pos``, ``name``, ``folder``, ``mimetype``, ``path``,
-    ``suffix`` and ``rule_seq``, the seq of the project rule that matched the project (null when
-    none). ``file_group_rules`` has ``rule_seq`` (its project rule), ``seq``, ``name`` and the
-    overrides ``new_name``, ``folder``, ``mimetype``, ``path``, ``suffix``. Within the project
-    rule, the lowest-seq rule whose name equals the group's name exactly applies (there is no
-    wildcard); non-blank overrides replace the group's values.
+    ``projects`` holds ``name``, the uploaded title ``orig`` and the uploaded element ``e``. A project's rule is the
+    one with the lowest ``seq`` whose ``project`` is blank or equals the uploaded title ignoring case. Its first item
+    named exactly like a file group replaces the values for which it has text.
     """
-    arrays = (
-        file_group_rules.dropDuplicates(["rule_seq", "seq"]).groupBy(F.col("rule_seq").alias("_rs")).agg(
-            F.array_sort(F.collect_list(F.struct("seq", "name", "new_name", *FILE_GROUP_FIELDS))).alias("_fg"))
-    )
-    out = file_groups.join(arrays, F.col("rule_seq") == F.col("_rs"), "left").drop("_rs")
-    out = out.withColumn("_m", F.get(F.filter("_fg", lambda r: r["name"] == F.col("name")), 0))
-    out = out.withColumn("name", pick_override(F.col("_m.new_name"), F.col("name")))
-    for c in FILE_GROUP_FIELDS:
-        out = out.withColumn(c, pick_override(F.col(f"_m.{c}"), F.col(c)))
-    return out.withColumn("overridden", F.col("_m").isNotNull()).drop("_fg", "_m")
+    rule = F.struct("seq", F.col("project").alias("old_name"), "file_groups")
+    rules = file_group_rules.agg(F.array_sort(F.collect_list(rule)).alias("rules"))
+    ruled = projects.withColumn("_rules", rules.scalar()).withColumn("_rule", first_match(F.col("_rules"), F.col("orig")))
+    groups = ruled.select(F.col("name").alias("project"), "_rule", F.posexplode("e.fileGroups.fileGroup").alias("i", "g"))
+    item = F.get(F.filter("_rule.file_groups", lambda r: not_blank(r["old_name"]) & (r["old_name"] == F.col("g._name"))), 0)
+    values = [pick_override(F.col(f"_item.{new}"), F.col(f"g._{old}")).alias(old)
+              for old, new in (("name", "new_name"), ("path", "path"), ("suffix", "suffix"), ("mimetype", "mimetype"), ("folder", "folder"))]
+    return groups.withColumn("_item", item).select("project", (F.col("i") + 1).alias("pos"), *values)

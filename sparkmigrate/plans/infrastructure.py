@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +12,30 @@ from sparkmigrate.functions.columns import not_blank
 from sparkmigrate.functions.ids import dense_rank_ids
 from sparkmigrate.operators import infrastructure as I
 from sparkmigrate.sources import infrastructure as S
+from sparkmigrate.session import new_run_folder, stage_table
+from sparkmigrate.sinks.tables import read_table, write_new_run
 from sparkmigrate.sources.tables import Tables
 
+#: Kinds in the order in which a merge creates them, so that links find their ends.
+WRITE_ORDER = ("docket", "ruleset", "ldap", "project", "user", "usergroup")
+#: Kinds that belong to an institution, with the institution element of an uploaded entity.
+PLACED_KINDS = ("project", "user", "usergroup")
+
 
 class InfraRun:
-    """Frames of one infrastructure merge over the tables in ``tables_dir``."""
+    """Frames of one infrastructure merge over the tables in ``tables_dir``.
+
+    ``kinds`` names the kinds of entities that the merge may create.
+    """
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, kinds: Sequence[str] = WRITE_ORDER):
         self.t = Tables(spark, tables_dir)
+        self.kinds = kinds
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return S.parse_uploads(self.t.infra_exports)
+        """The uploads, parsed once and written, since every kind of entity reads them."""
+        return stage_table(S.parse_uploads(self.t.infra_exports), "infrastructure_uploads")
 
     def incoming(self, kind: str) -> DataFrame:
         return I.incoming(self.parsed, kind, self.t.name_rules, self.t.infra_rules)
@@ -78,9 +91,15 @@ def find_new_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return InfraRun(spark, tables_dir).entities
 
 
-def migrate_infrastructure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The entities a merge creates: one row per new key (kind, name, file)."""
-    return InfraRun(spark, tables_dir).entities.where("new").select("kind", "name", "file")
+def migrate_infrastructure(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+                           kinds: Sequence[str] = WRITE_ORDER) -> DataFrame:
+    """Merge the uploads into the target catalog and return the entities that were created.
+
+    Only entities of ``kinds`` that the target lacks are created. See ``infrastructure_tables`` for what is written.
+    """
+    folder = target_dir or new_run_folder(spark, "migrate_infrastructure")
+    write_new_run(spark, infrastructure_tables(InfraRun(spark, tables_dir, kinds)), folder)
+    return read_table(spark, folder, "created").select("kind", "name", "file")
 
 
 def preview_infrastructure(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,6 +119,12 @@ def override_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.firsts("project").where("new").select("name", *I.override_project(F.col("e"), F.col("rule")))
 
 
+def override_file_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File groups of new projects with the settings of each project's file-group rule overlaid."""
+    run = InfraRun(spark, tables_dir)
+    return I.override_file_groups(run.firsts("project").where("new"), run.t.file_group_rules)
+
+
 def override_ldaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """LDAP profiles after renaming and overrides, flagged new by final (title, dn)."""
     return InfraRun(spark, tables_dir).firsts("ldap").select(
@@ -127,10 +152,13 @@ def link_user_ldaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("login", F.when(source.isNotNull(), F.col("wanted")).alias("ldap_title"), source.alias("source"))
 
 
+def kept_user_projects(run: InfraRun) -> DataFrame:
+    return run.user_links().join(run.project_names(), F.col("project") == F.col("_p"), "left_semi")
+
+
 def edit_user_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Project links of new users kept because the title names an existing or new project."""
-    run = InfraRun(spark, tables_dir)
-    return run.user_links().join(run.project_names(), F.col("project") == F.col("_p"), "left_semi")
+    return kept_user_projects(InfraRun(spark, tables_dir))
 
 
 def dropped_user_project_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,9 +178,7 @@ def edit_usergroups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("name", F.col("orig").alias("old_name"), roles.alias("roles"))
 
 
-def edit_group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Members of new groups: (uploaded ∪ added) − removed, kept for existing or new logins."""
-    run = InfraRun(spark, tables_dir)
+def kept_group_members(run: InfraRun) -> DataFrame:
     groups = run.new_groups()
     logins = F.transform(F.coalesce(F.col("e.assignedUsers.user"), F.array()), lambda u: u["_login"])
     members = groups.select(F.col("name").alias("group_name"), F.explode(
@@ -162,11 +188,73 @@ def edit_group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.join(known, F.col("login") == F.col("_u"), "left_semi")
 
 
-def write_infrastructure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The target catalog after the merge: existing rows unchanged plus new entities with new ids."""
-    run = InfraRun(spark, tables_dir)
-    cat = run.t.target_catalog
-    top = cat.agg(F.max("entity_id")).first()[0] or 0
-    new = dense_rank_ids(run.entities.where("new").select("kind", "name", "file"), ["kind", "name", "file"], int(top),
-                         "entity_id")
-    return cat.select("entity_id", "kind", "name", "file").unionByName(new.select("entity_id", "kind", "name", "file"))
+def edit_group_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members of new groups: (uploaded ∪ added) − removed, kept for existing or new logins."""
+    return kept_group_members(InfraRun(spark, tables_dir))
+
+
+def placed_entities(run: InfraRun) -> DataFrame:
+    """The institution of every new project, user and user group.
+
+    It is the one that the entity names, with the largest id of that name in the target, null if the target lacks
+    it. An entity that names none gets the target's first institution.
+    """
+    named = None
+    for kind in PLACED_KINDS:
+        place = F.col("e.institution")
+        rows = run.firsts(kind).where("new").select("kind", "name", place.isNotNull().alias("placed"), place["_longName"].alias("institution"))
+        named = rows if named is None else named.unionByName(rows)
+    known = run.t.target_catalog.where("kind = 'institution'")
+    latest = known.groupBy(F.col("name").alias("_name")).agg(F.max("entity_id").alias("_id"))
+    first = known.agg(F.min_by(F.struct("name", "entity_id"), "entity_id").alias("first")).scalar()
+    found = named.join(latest, F.col("institution") == F.col("_name"), "left").withColumn("_first", first)
+    placed = F.col("placed")
+    return found.select(
+        "kind", "name", F.when(placed, F.col("institution")).otherwise(F.col("_first.name")).alias("institution"),
+        F.when(placed, F.col("_id").isNotNull()).otherwise(F.col("_first").isNotNull()).alias("existing"),
+        F.when(placed, F.col("_id")).otherwise(F.col("_first.entity_id")).alias("entity_id"))
+
+
+def assign_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The institution of every project, user and user group that a merge creates; see ``placed_entities``."""
+    return placed_entities(InfraRun(spark, tables_dir))
+
+
+def infrastructure_tables(run: InfraRun) -> dict[str, DataFrame]:
+    """Every table of a merge.
+
+    ``created`` holds the new entities with their ids, in ``WRITE_ORDER``; ``catalog`` the target catalog with them;
+    ``institutions`` new institutions; ``placements`` the institution of each new entity; ``user_projects`` and
+    ``group_members`` links by id, where both ends exist; ``uploads`` whether each upload could be read.
+    Files of dockets and rulesets are copied by the plan of ``plan_asset_copies``.
+    """
+    catalog = run.t.target_catalog
+    top = int(catalog.agg(F.max("entity_id")).first()[0] or 0)
+    place = F.array_position(F.array(*map(F.lit, WRITE_ORDER)), F.col("kind"))
+    new = run.entities.where(F.col("new") & F.col("kind").isin(*run.kinds)).select("kind", "name", "file")
+    created = stage_table(dense_rank_ids(new, [place, "name", "file"], top, "entity_id"), "infrastructure_created")
+    merged = catalog.select("entity_id", "kind", "name", "file").unionByName(created)
+
+    placements = stage_table(placed_entities(run).join(created.select("kind", "name"), ["kind", "name"], "left_semi"), "infrastructure_places")
+    missing = placements.where("not existing and institution is not null").select(F.col("institution").alias("name")).distinct()
+    institutions = stage_table(dense_rank_ids(missing, ["name"], top + created.count(), "entity_id"), "infrastructure_institutions")
+    added = institutions.select(F.col("name").alias("institution"), F.col("entity_id").alias("_id"))
+    placements = placements.join(added, "institution", "left").select(
+        "kind", "name", "institution", F.coalesce("entity_id", "_id").alias("institution_id"))
+
+    def ids(kind: str, name: str) -> DataFrame:
+        return merged.where(F.col("kind") == kind).groupBy(F.col("name").alias(name)).agg(F.min("entity_id").alias(f"{kind}_id"))
+
+    projects = kept_user_projects(run).join(ids("user", "login"), "login").join(ids("project", "project"), "project")
+    members = kept_group_members(run).join(ids("user", "login"), "login").join(ids("usergroup", "group_name"), "group_name")
+    return {"created": created, "catalog": merged, "institutions": institutions, "placements": placements,
+            "user_projects": projects.select("user_id", "project_id"), "group_members": members.select("usergroup_id", "user_id"),
+            "uploads": run.parsed.select("upload_path", "parsed")}
+
+
+def write_infrastructure(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+                         kinds: Sequence[str] = WRITE_ORDER) -> DataFrame:
+    """Store a merge like ``migrate_infrastructure`` and return the target catalog after it."""
+    folder = target_dir or new_run_folder(spark, "write_infrastructure")
+    write_new_run(spark, infrastructure_tables(InfraRun(spark, tables_dir, kinds)), folder)
+    return read_table(spark, folder, "catalog")

@@ -43,36 +43,34 @@ def test_read_archives_classifies_entries(spark):
     assert xml["plain.xml"].endswith("<infrastructure>plain</infrastructure>")
 
 
-def test_plan_asset_copies_uses_renamed_file_and_skips_present(spark):
+def test_assets_are_copied_from_the_first_bundle_that_holds_them(spark):
     entries = spark.createDataFrame(
-        [("/u/b.zip", 2, "dockets/barcode.xsl", "docket", b"x", False),
-         ("/u/b.zip", 3, "rulesets/maps.xml", "ruleset", b"y", False),
-         ("/u/b.zip", 4, "rulesets/old.xml", "ruleset", b"z", False)],
-        "archive_path string, entry_pos int, entry string, kind string, content binary, current boolean")
-    new = spark.createDataFrame(
-        [("docket", "Barcode", "barcode.xsl"), ("ruleset", "Maps", "maps.xml"),
-         ("ruleset", "Renamed", "renamed.xml"), ("project", "P", None)],
-        "kind string, name string, file string")
-    present = spark.createDataFrame([("/target/rulesets/maps.xml",)], "path string")
-    got = [tuple(r) for r in plan_asset_copies(new, entries, present, "/target/dockets", "/target/rulesets").collect()]
-    assert got == [("docket", "Barcode", "barcode.xsl", "/u/b.zip", "dockets/barcode.xsl", "/target/dockets/barcode.xsl")]
+        [("/a", "dockets/barcode.xsl", "docket"), ("/b", "dockets/barcode.xsl", "docket"), ("/a", "rulesets/sub/maps.xml", "ruleset"),
+         ("/a", "rulesets/known.xml", "ruleset"), ("/b", "rulesets/elsewhere.xml", "ruleset"), ("/a", "rulesets/there.xml", "ruleset")],
+        "archive_path string, entry string, kind string")
+    named = spark.createDataFrame(
+        [("/a", 2, "docket", "Barcode", "barcode.xsl"), ("/b", 1, "docket", "Other", "barcode.xsl"), ("/a", 2, "ruleset", "Maps", "sub/maps.xml"),
+         ("/a", 2, "ruleset", "Known", "known.xml"), ("/a", 2, "ruleset", "Elsewhere", "elsewhere.xml"), ("/a", 2, "ruleset", "There", "there.xml"),
+         ("/a", 2, "ruleset", "None", None)],
+        "bundle_path string, uploaded int, kind string, name string, file string")
+    catalog = spark.createDataFrame([("ruleset", "Known", "known.xml"), ("ruleset", "Maps", "maps.xml")], "kind string, name string, file string")
+    present = spark.createDataFrame([("/r/there.xml",)], "path string")
+    got = {tuple(r) for r in plan_asset_copies(named, entries, catalog, present, {"docket": "/d/", "ruleset": "/r/"}).collect()}
+    assert got == {("/d/barcode.xsl", "docket", "barcode.xsl", "/b", "dockets/barcode.xsl"),
+                   ("/r/sub/maps.xml", "ruleset", "sub/maps.xml", "/a", "rulesets/sub/maps.xml")}
 
 
-def test_override_file_groups_first_exact_name(spark):
-    groups = spark.createDataFrame(
-        [("P", 1, "DEFAULT", "", "image/tiff", "file:///a/", "tif", 1),
-         ("P", 2, "default", "thumbs", "image/png", "", "png", 1),
-         ("Q", 1, "DEFAULT", "media", "image/jpeg", "", "jpg", None)],
-        "project string, pos int, name string, folder string, mimetype string, path string, suffix string, rule_seq int")
+def test_file_groups_take_the_first_exact_item_of_their_projects_rule(spark):
+    group = "struct<_name:string,_path:string,_suffix:string,_mimetype:string,_folder:string>"
+    projects = spark.createDataFrame(
+        [("New", "old", (([("MASTER", "/a", "tif", "image/tiff", None), ("master", "/b", "png", "image/png", "x")],),)),
+         ("Q", "Q", (([("MASTER", "/c", "jpg", "image/jpeg", "media")],),))],
+        f"name string, orig string, e struct<fileGroups:struct<fileGroup:array<{group}>>>")
+    item = "old_name:string,new_name:string,path:string,suffix:string,mimetype:string,folder:string"
     rules = spark.createDataFrame(
-        [(1, 2, "DEFAULT", "MASTER", "master", None, " ", None),
-         (1, 1, "DEFAULT", None, "", "image/jp2", None, "jp2"),
-         (2, 1, "DEFAULT", "X", "x", "x", "x", "x")],
-        "rule_seq int, seq int, name string, new_name string, folder string, mimetype string, path string, suffix string")
-    got = {(r.project, r.pos): (r.name, r.folder, r.mimetype, r.path, r.suffix, r.overridden)
-           for r in override_file_groups(groups, rules).collect()}
-    assert got == {
-        ("P", 1): ("DEFAULT", "", "image/jp2", "file:///a/", "jp2", True),
-        ("P", 2): ("default", "thumbs", "image/png", "", "png", False),
-        ("Q", 1): ("DEFAULT", "media", "image/jpeg", "", "jpg", False),
-    }
+        [(3, None, [("MASTER", "ALL", None, None, None, None)]),
+         (1, "OLD", [(" ", "x", "x", "x", "x", "x"), ("MASTER", None, "/new", " ", "", "f"), ("MASTER", "late", "x", "x", "x", "x")])],
+        f"seq int, project string, file_groups array<struct<{item}>>")
+    got = {tuple(r) for r in override_file_groups(projects, rules).collect()}
+    assert got == {("New", 1, "MASTER", "/new", "tif", "image/tiff", "f"), ("New", 2, "master", "/b", "png", "image/png", "x"),
+                   ("Q", 1, "ALL", "/c", "jpg", "image/jpeg", "media")}

@@ -6,6 +6,7 @@ import pandas as pd
 
 from sequential_model import blank
 from sparkmigrate.plans import infrastructure
+from sparkmigrate.sinks.tables import read_table
 
 SECTIONS = {"ldaps": "ldap", "projects": "project", "rulesets": "ruleset", "dockets": "docket",
             "userGroups": "usergroup", "users": "user"}
@@ -63,6 +64,8 @@ def test_find_new_entities(spark, tables_dir):
             r = _first(nr[nr["kind"] == kind].to_dict("records"), name)
             if r is not None and not blank(r["new_name"]):
                 name = r["new_name"]
+            if r is not None and not blank(r["new_file"]):
+                file = r["new_file"]
         elif kind in ("usergroup", "ldap"):
             r = _first(ir[ir["kind"] == kind].to_dict("records"), name)
             if r is not None:
@@ -201,3 +204,59 @@ def test_user_project_links(spark, tables_dir):
                    for r in infrastructure.dropped_user_project_links(spark, tables_dir).collect()}
     assert got_kept == kept
     assert got_dropped == dropped
+
+
+def test_merging_again_adds_nothing(spark, tables_dir, tmp_path):
+    target = str(tmp_path / "merge")
+    before = pd.read_parquet(f"{tables_dir}/target_catalog.parquet")
+    merged = infrastructure.write_infrastructure(spark, tables_dir, target_dir=target).collect()
+    ids = {r.entity_id: (r.kind, r.name) for r in merged}
+    assert len(ids) == len(merged) and set(before["entity_id"]) <= ids.keys()
+    new = {i: ids[i] for i in ids.keys() - set(before["entity_id"])}
+    assert min(new) > before["entity_id"].max()
+    kinds = [new[i][0] for i in sorted(new)]
+    assert kinds == sorted(kinds, key=infrastructure.WRITE_ORDER.index)
+
+    links = {(ids[r.user_id][1], ids[r.project_id][1]) for r in read_table(spark, target, "user_projects").collect()}
+    assert links == {(r.login, r.project) for r in infrastructure.edit_user_projects(spark, tables_dir).collect()} and links
+    members = {(ids[r.usergroup_id][1], ids[r.user_id][1]) for r in read_table(spark, target, "group_members").collect()}
+    assert members == {(r.group_name, r.login) for r in infrastructure.edit_group_members(spark, tables_dir).collect()}
+    uploads = read_table(spark, target, "uploads")
+    assert 0 < uploads.where("not parsed").count() < uploads.count() == len(pd.read_parquet(f"{tables_dir}/infra_exports.parquet"))
+
+    again = tmp_path / "again"
+    again.mkdir()
+    for table in ("infra_exports", "infra_rules", "name_rules"):
+        (again / f"{table}.parquet").symlink_to(f"{tables_dir}/{table}.parquet")
+    (again / "target_catalog.parquet").symlink_to(f"{target}/catalog")
+    assert infrastructure.migrate_infrastructure(spark, str(again)).count() == 0
+
+
+def test_a_merge_creates_only_the_chosen_kinds(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    everything = {tuple(r) for r in infrastructure.migrate_infrastructure(spark, tables).collect()}
+    groups = {tuple(r) for r in infrastructure.migrate_infrastructure(spark, tables, kinds=["usergroup"]).collect()}
+    assert groups == {r for r in everything if r[0] == "usergroup"} and groups
+
+
+def test_institutions_of_new_entities(spark, tables_dir):
+    catalog = pd.read_parquet(f"{tables_dir}/target_catalog.parquet")
+    known = catalog[catalog["kind"] == "institution"].sort_values("entity_id")
+    named = {}
+    for xml in pd.read_parquet(f"{tables_dir}/infra_exports.parquet").sort_values("upload_path")["xml"]:
+        try:
+            root = ET.fromstring(xml.removeprefix("\ufeff"))
+        except ET.ParseError:
+            continue
+        for user in root.iterfind("{*}users/{*}user"):
+            place = user.find("{*}institution")
+            named.setdefault(user.get("login"), None if place is None else place.get("longName"))
+    got = {r.name: (r.institution, r.existing, r.entity_id)
+           for r in infrastructure.assign_institutions(spark, tables_dir).where("kind = 'user'").collect()}
+    assert got
+    for login, row in got.items():
+        same = known[known["name"] == named[login]]
+        if named[login] is None:
+            assert row == (known.iloc[0]["name"], True, known.iloc[0]["entity_id"])
+        else:
+            assert row == (named[login], not same.empty, None if same.empty else same["entity_id"].max())

@@ -112,3 +112,26 @@ def test_orphan_metadata_documents(spark, tables_dir):
             want[pid] = "anchor_unparsable"
     got = {r.process_id: r.reason for r in metadata.orphan_metadata_documents(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_transfer_states_add_up(spark, tables_dir):
+    """Every planned file against a plain lookup of the files at the target."""
+    lengths = {r.path: r.length for r in spark.read.parquet(f"{tables_dir}/export_listing.parquet").collect()}
+    found = {r.path: r.length for r in spark.read.parquet(f"{tables_dir}/target_files.parquet").collect()}
+    expected = {}
+    planned = transfer.plan_relocation(spark, tables_dir).collect()
+    for r in planned:
+        row = expected.setdefault(r.process_id, dict(files=0, arrived=0, broken=0, missing=0, open_bytes=0, extra=0))
+        there = found.get(r.destination)
+        state = "missing" if there is None else "arrived" if there == lengths[r.source] else "broken"
+        row["files"] += 1
+        row[state] += 1
+        row["open_bytes"] += 0 if state == "arrived" else lengths[r.source]
+    destinations = {r.destination for r in planned}
+    for path in found.keys() - destinations:
+        parts = path.split("/")
+        if path.startswith("/data/metadata/") and parts[3].isdigit() and int(parts[3]) in expected:
+            expected[int(parts[3])]["extra"] += 1
+    got = {r.process_id: r.asDict() for r in transfer.verify_transfer(spark, tables_dir).collect()}
+    assert got == {i: {"process_id": i, **row, "complete": row["broken"] + row["missing"] == 0} for i, row in expected.items()}
+    assert any(row["broken"] for row in expected.values())
