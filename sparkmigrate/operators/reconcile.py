@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmigrate.functions.columns import int32_ok, is_blank, not_blank, parse_int32
 from sparkmigrate.functions.ids import dense_rank_ids
-from sparkmigrate.sources.exports import current_exports, parse_exports
+from sparkmigrate.sources.exports import parse_exports
 from sparkmigrate.sources.listing import DEFAULT_ROOT, export_path_of, manifest_folders
 
 REASONS = ("no_export", "unparsable", "missing_field", "bad_number", "id_in_use")
@@ -80,7 +80,7 @@ def judge_exports(
     """One row per manifest folder with its current export, parsed document and outcome.
 
     ``current`` holds the current exports, either raw (``export_path``, ``modified``, ``xml``,
-    as reduced by ``current_exports``) or already parsed (with ``doc`` and ``parsed``, as
+    as reduced by ``latest_exports``) or already parsed (with ``doc`` and ``parsed``, as
     staged once for several jobs).
 
     Columns: ``folder``, ``export_path`` (null without export), ``doc``, ``parsed``, ``id``,

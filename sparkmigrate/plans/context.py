@@ -12,7 +12,7 @@ from sparkmigrate.operators.extract import with_steps
 from sparkmigrate.operators.reconcile import finished, judge_exports
 from sparkmigrate.operators.rules import attach_profile, remap_name, with_default_docket
 from sparkmigrate.session import new_run_folder, snapshot_table
-from sparkmigrate.sources.exports import STAGE_VERSION, current_exports, parse_exports
+from sparkmigrate.sources.exports import STAGE_VERSION, latest_exports, parse_exports
 from sparkmigrate.sources.listing import DEFAULT_ROOT
 from sparkmigrate.sources.tables import Tables
 
@@ -58,7 +58,7 @@ class ProcessRun:
         """
         pe = self.t.process_exports
         return snapshot_table(pe, "current_exports", STAGE_VERSION,
-                              lambda: parse_exports(current_exports(pe)).drop("xml"))
+                              lambda: parse_exports(latest_exports(pe)).drop("xml"))
 
     @cached_property
     def parsed(self) -> DataFrame:

@@ -116,23 +116,25 @@ XML_OPTIONS = {
 }
 
 
+def latest_exports(process_exports: DataFrame) -> DataFrame:
+    """Reduce the landing log to one current row per ``export_path``, shuffling each document at most once.
+
+    The current version has the latest ``modified``; ties go to the greatest ``xml`` by code point (UTF-8 byte order
+    equals code point order). The maximum combines before the shuffle, so a path with very many landings does not
+    concentrate rows in one task.
+    """
+    latest = F.max(F.struct("modified", "xml", "folder")).alias("cur")
+    return process_exports.groupBy("export_path").agg(latest).select("export_path", "cur.folder", "cur.modified", "cur.xml")
+
+
 def current_exports(process_exports: DataFrame) -> DataFrame:
-    """Reduce the landing log to one current row per ``export_path``.
+    """``latest_exports`` with ``versions``, the number of distinct ``(modified, xml)`` pairs of each path.
 
-    The current version has the latest ``modified``; ties go to the greatest ``xml`` by code
-    point (UTF-8 byte order equals code point order). ``versions`` counts distinct
-    ``(modified, xml)`` pairs, compared through a SHA-256 digest so that only digests, not whole
-    documents, are shuffled for the distinct count. Both aggregates combine map-side, so a path
-    with very many landings does not concentrate rows in one task.
+    Versions are counted in a scan of their own that shuffles digests instead of documents.
     """
-    return (
-        process_exports.groupBy("export_path")
-        .agg(
-            F.max(F.struct("modified", "xml", "folder")).alias("cur"),
-            F.count_distinct("modified", F.sha2("xml", 256)).alias("versions"),
-        )
-        .select("export_path", "cur.folder", "cur.modified", "cur.xml", "versions")
-    )
+    digests = process_exports.select("export_path", "modified", F.sha2("xml", 256).alias("digest")).distinct()
+    versions = digests.groupBy("export_path").agg(F.count("*").alias("versions"))
+    return latest_exports(process_exports).join(versions, "export_path").select("export_path", "folder", "modified", "xml", "versions")
 
 
 def parse_export_xml(xml: Column) -> Column:
@@ -148,7 +150,7 @@ def parse_exports(current: DataFrame) -> DataFrame:
 
 
 # Names the derivation of staged exports; change it whenever the parse or its schema changes.
-STAGE_VERSION = "current-exports-1:" + EXPORT_SCHEMA.simpleString()
+STAGE_VERSION = "current-exports-2:" + EXPORT_SCHEMA.simpleString()
 
 
 def header_fields() -> list[tuple[str, Column]]:
@@ -170,6 +172,6 @@ def header_fields() -> list[tuple[str, Column]]:
 
 def read_process_exports(process_exports: DataFrame) -> DataFrame:
     """One typed header row per current export; ``parsed`` false (other fields null) for bad XML."""
-    parsed = parse_exports(current_exports(process_exports))
+    parsed = parse_exports(latest_exports(process_exports))
     cols = [F.when(F.col("parsed"), c).alias(n) for n, c in header_fields()]
     return parsed.select("export_path", "parsed", *cols)

@@ -6,6 +6,7 @@ import inspect
 import pytest
 
 from sparkmigrate.plans import catalog, infrastructure, metadata, processes, rule_checks, transfer
+from sparkmigrate.sources import exports
 
 JOBS = [
     (module, name)
@@ -42,3 +43,10 @@ def test_plan_shape(spark, data_root, module, name):
     assert not [w for w in unpartitioned_windows(plan) if "[sum(_n#" not in w]
     if module is not metadata:
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_documents_are_shuffled_once(spark, data_root):
+    """Only the latest documents cross an exchange on their way to the parser."""
+    log = spark.read.parquet(f"{data_root}/sf0.001/process_exports.parquet")
+    plan = exports.latest_exports(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
