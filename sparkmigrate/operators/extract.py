@@ -92,8 +92,11 @@ def typed_settings(task: Column, script_on: Column, http_on: Column) -> Column:
         *(http_on & parse_bool(task["httpStep"][f"_{a}"]) for a in HTTP_SWITCHES)).cast(SETTINGS_TYPE)
 
 
-def typed_steps(doc: Column) -> Column:
-    """The export's tasks as an array of typed steps in list order (``pos`` from 1)."""
+def typed_steps(doc: Column, complete: bool = False) -> Column:
+    """The export's tasks as an array of typed steps in list order (``pos`` from 1).
+
+    ``complete`` reads the ``settings`` as well, which only stored steps need.
+    """
 
     def one(t: Column, i: Column) -> Column:
         script_on = parse_exact_true(t["scriptStep"]["_scriptStep"])
@@ -121,7 +124,7 @@ def typed_steps(doc: Column) -> Column:
                 F.transform(t["assignedUserGroups"]["usergroup"], lambda g: g["_name"]),
                 F.array().cast(T.ArrayType(T.StringType())),
             ),
-            settings=typed_settings(t, script_on, http_on),
+            settings=typed_settings(t, script_on, http_on) if complete else None,
             deleted=F.lit(False),
             inserted=F.lit(False),
             reopened=F.lit(False),
@@ -130,9 +133,9 @@ def typed_steps(doc: Column) -> Column:
     return F.coalesce(F.transform(doc["tasks"]["task"], one), empty_steps())
 
 
-def with_steps(parsed: DataFrame) -> DataFrame:
+def with_steps(parsed: DataFrame, complete: bool = False) -> DataFrame:
     """Add ``steps``, the typed step array, to parsed exports."""
-    return parsed.withColumn("steps", typed_steps(F.col("doc")))
+    return parsed.withColumn("steps", typed_steps(F.col("doc"), complete))
 
 
 STEP_OUTPUT = [

@@ -3,7 +3,7 @@ target catalog and write the related tables of one run, reporting one outcome pe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmigrate.functions.columns import parse_bool, parse_int32, parse_ts
@@ -20,6 +20,7 @@ from sparkmigrate.session import new_run_folder, stage_table
 from sparkmigrate.sinks.tables import read_table, write_new_run
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, folder_files
+from sparkmigrate.sources.tables import Tables
 
 STEP_COLUMNS = ["process_id", "pos", "title", "priority", "step_order", "status", "edition_type", "processing_start_time",
                 "processing_end_time", "user_login", "groups", "is_automatic", "step_plugin", "script_step", "script_name1",
@@ -52,27 +53,38 @@ def with_target_ids(run: ProcessRun) -> DataFrame:
     return run.finished.join(ids, "export_path")
 
 
-def final_steps(run: ProcessRun, fin: DataFrame) -> DataFrame:
+def final_steps(t: Tables, fin: DataFrame) -> DataFrame:
     """Complete step records after the step rules and the repair of stalled workflows."""
-    ruled = W.apply_step_rules(X.with_steps(fin), run.t.step_rules, run.t.target_catalog)
+    ruled = W.apply_step_rules(X.with_steps(fin, complete=True), t.step_rules, t.target_catalog)
     ruled = ruled.withColumn("final_steps", W.reopen_stalled(F.col("final_steps")))
     return X.explode_steps(ruled, "final_steps", ("process_id", "skip_users")).withColumn(
         "user_login", F.when(~F.col("skip_users"), F.col("user_login"))).withColumnsRenamed(
         {"started": "processing_start_time", "finished": "processing_end_time"}).select(*STEP_COLUMNS)
 
 
-def edited_metadata(run: ProcessRun, fin: DataFrame) -> dict[str, DataFrame]:
+def final_properties(t: Tables, fin: DataFrame) -> DataFrame:
+    """Process properties after the property rules of each process's profile."""
+    properties = X.extract_properties(fin, ("process_id", "rule_name"))
+    return RU.rewrite_properties(properties, t.property_rules).select("process_id", "pos", "name", "value", "container", "created")
+
+
+def final_journal(fin: DataFrame, run_ts: Column) -> DataFrame:
+    """Journal entries of processes whose profile keeps them."""
+    return X.extract_journal(fin.where(~F.col("skip_journal")), run_ts, ("process_id",)).drop("export_path")
+
+
+def edited_metadata(t: Tables, parsed_documents: DataFrame, fin: DataFrame) -> dict[str, DataFrame]:
     """METS documents and search index of imported processes, edited by each process's own profile.
 
     A document belongs to the folder it lies in, which an export's own id may differ from.
     """
-    parsed = run.parsed_documents.withColumnRenamed("process_id", "_source")
+    parsed = parsed_documents.withColumnRenamed("process_id", "_source")
     mains = parsed.where((F.col("doc") == "main") & F.col("ok")).select("_source")
     owners = fin.select(F.col("folder").try_cast("bigint").alias("_source"), "process_id", "rule_name").join(mains, "_source", "left_semi")
     owned = parsed.join(owners, "_source")
     final = M.apply_metadata_rules(S.read_metadata(owned, ("rule_name",)), S.metadata_sections(owned, ("rule_name",)),
-                                   M.normalized_rules(run.t.metadata_rules))
-    documents = run.t.meta_documents.withColumnRenamed("process_id", "_source").join(owners, "_source").select("process_id", "doc", "xml")
+                                   M.normalized_rules(t.metadata_rules))
+    documents = t.meta_documents.withColumnRenamed("process_id", "_source").join(owners, "_source").select("process_id", "doc", "xml")
     return {"metadata_documents": rewrite_documents(documents, final.select("process_id", "doc", "section_pos", "pos", "name", "value")),
             "metadata_index": M.build_metadata_index(final)}
 
@@ -97,10 +109,6 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
     procs = _entity_id(procs, merged, "ruleset", "ruleset", "ruleset_id")
     procs = _entity_id(procs, merged, "docket", "docket", "docket_id")
 
-    props = X.extract_properties(fin, ("process_id", "rule_name"))
-    props = RU.rewrite_properties(props, t.property_rules).select("process_id", "pos", "name", "value", "container", "created")
-    journal = X.extract_journal(fin.where(~F.col("skip_journal")), run.run_ts_col(), ("process_id",)).drop("export_path")
-
     new_batches = batch_rows(fin).groupBy("batch_id").agg(
         F.min_by(F.struct("label", "name"), F.struct("source_id", "export_path")).alias("_f")) \
         .join(merged.where((F.col("kind") == "batch") & ~F.col("existing")).select(
@@ -116,12 +124,12 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
 
     return {
         "processes": procs.drop("skip_journal", "skip_users", "rule_name"),
-        "steps": final_steps(run, fin),
-        "properties": props,
-        "journal": journal,
+        "steps": final_steps(t, fin),
+        "properties": final_properties(t, fin),
+        "journal": final_journal(fin, run.run_ts_col()),
         "batches": new_batches,
         "catalog": catalog,
-        **edited_metadata(run, fin),
+        **edited_metadata(t, run.parsed_documents, fin),
         "relocation": relocation,
     }
 
@@ -174,7 +182,7 @@ def migrate_workflows(spark: SparkSession, tables_dir: str, target_dir: str | No
     """Write the complete step records of all imported processes, and return them."""
     run = ProcessRun(spark, tables_dir)
     folder = target_dir or new_run_folder(spark, "migrate_workflows")
-    write_new_run(spark, {"steps": final_steps(run, with_target_ids(run))}, folder)
+    write_new_run(spark, {"steps": final_steps(run.t, with_target_ids(run))}, folder)
     return read_table(spark, folder, "steps").drop("reopened")
 
 
@@ -183,7 +191,7 @@ def migrate_metadata(spark: SparkSession, tables_dir: str, target_dir: str | Non
     run = ProcessRun(spark, tables_dir)
     run.stage_judged()
     folder = target_dir or new_run_folder(spark, "migrate_metadata")
-    write_new_run(spark, edited_metadata(run, with_target_ids(run)), folder)
+    write_new_run(spark, edited_metadata(run.t, run.parsed_documents, with_target_ids(run)), folder)
     return read_table(spark, folder, "metadata_index")
 
 
