@@ -26,20 +26,21 @@ TRAINING_FINDINGS, KNOWN_WORDS = 8_000, 300
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` (from 0), ``candidate``, ``before`` and ``after`` of each different candidate of a text.
-
-    A candidate that a text repeats is reported where it first stands.
-    """
-    runs = F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
-    found = F.array_distinct(F.filter(runs, lambda run: run.rlike("[0-9]")))
-
-    def around(candidate: Column) -> Column:
-        at = F.instr("text", candidate)
-        return F.struct((at - 1).alias("start"), candidate.alias("candidate"),
-                        F.substring("text", F.greatest(at - AROUND, F.lit(1)), F.least(at - 1, F.lit(AROUND))).alias("before"),
-                        F.substring("text", at + F.length(candidate), F.lit(AROUND)).alias("after"))
-
-    return docs.select("doc_id", F.explode(F.transform(found, around)).alias("c")).select("doc_id", "c.*")
+    """``doc_id``, ``start`` (from 0), ``candidate``, ``before`` and ``after`` of every candidate at each of its places."""
+    found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("runs"))
+    lengths = F.zip_with(F.split("text", CANDIDATE), "runs", lambda gap, run: F.length(gap) + F.length(run))
+    ends = F.aggregate(lengths, F.array(F.lit(0)), lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n))
+
+    def around(run: Column, end: Column) -> Column:
+        start = end - F.length(run)
+        return F.struct(start.alias("start"), run.alias("candidate"),
+                        F.substring("text", F.greatest(start - AROUND, F.lit(0)) + 1, F.least(start, F.lit(AROUND))).alias("before"),
+                        F.substring("text", end + 1, F.lit(AROUND)).alias("after"))
+
+    placed = F.zip_with("runs", F.slice(ends, F.lit(2), F.size("runs")), around)
+    placed = F.when(F.size("runs") > 0, F.filter(placed, lambda c: c["candidate"].rlike("[0-9]")))
+    # An inner explode would be given a filter that finds all candidates a second time.
+    return found.select("doc_id", F.explode_outer(placed).alias("c")).where("c is not null").select("doc_id", "c.*")
 
 
 def _share(of: str, pattern: str) -> Column:

@@ -69,5 +69,19 @@ def test_secrets_are_told_from_paths_and_words(spark):
     rows = [(1, f"my password={secret} and {secret}"), (2, "see the file usr/share/module-9/readme-77 there"), (3, None), (4, ""), (None, f"the password={secret} and")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = secret_scan.scan_secrets(docs, model).collect()
-    assert {(r.doc_id, r.start, r.length) for r in found} == {(1, 12, 32), (None, 13, 32)}
+    assert {(r.doc_id, r.start, r.length) for r in found} == {(1, 12, 32), (1, 49, 32), (None, 13, 32)}
     assert secret_scan.scan_secrets(docs.limit(0), model).count() == 0
+
+
+def test_candidates_are_found_at_every_place(spark):
+    """The repeated string is made up; it first stands in a longer run and in a path."""
+    run = "0a1b2c3d4e5f6a7b8c9d"
+    text = f"ü𝄞 {run}-x see /{run}/ then {run} password={run}"
+    docs = spark.createDataFrame([(1, text), (2, run), (3, f"{run} {run}\n"), (4, "none"), (5, None)], "doc_id long, text string")
+    found = secret_scan.candidates(docs).collect()
+    assert len(found) == 7
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    for r in found:
+        whole, end = texts[r.doc_id], r.start + len(r.candidate)
+        assert (whole[r.start : end], whole[max(r.start - 32, 0) : r.start], whole[end : end + 32]) == (r.candidate, r.before, r.after)
+    assert sorted(r.start for r in found if r.doc_id == 1 and r.candidate == run) == [text.index(f" {run} ") + 1, text.rindex(run)]
