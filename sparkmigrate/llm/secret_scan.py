@@ -1,7 +1,7 @@
-"""Credentials in texts: long mixed strings, judged by a random forest.
+"""Credentials in texts: long mixed strings and announced values, judged by a random forest.
 
-Any long run of letters and digits is a candidate, which finds every format and many false positives. A
-random forest trained on labelled findings removes those by the candidate's length, its changes between
+Any long run of letters and digits is a candidate, and so is a run of any length that is assigned to a
+credential's name. This finds every format and many false positives. A random forest trained on labelled findings removes those by the candidate's length, its changes between
 kinds of characters, how much of it is made of ordinary words, and the path and words around it. Candidates,
 features, training and scoring all run in the JVM.
 """
@@ -15,8 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A candidate: 16 to 200 characters, not part of a longer run. It must hold a digit.
-CANDIDATE = "(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{16,200}+(?![A-Za-z0-9_+/-])"
+#: What stands between a name and the value assigned to it.
+ASSIGNMENT = "[=:][=:>\\s\"'`\\\\]*"
+#: Whole runs of 16 characters or more, and those of any length after an assignment, with it.
+RUN = f"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{{16,}}+|{ASSIGNMENT}+[A-Za-z0-9_+/-]++"
 #: Characters of text kept on either side of a candidate.
 AROUND = 32
 #: Words that announce a credential.
@@ -26,19 +28,31 @@ TRAINING_FINDINGS, KNOWN_WORDS = 8_000, 300
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` (from 0), ``candidate``, ``before`` and ``after`` of every candidate at each of its places."""
-    found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("runs"))
-    lengths = F.zip_with(F.split("text", CANDIDATE), "runs", lambda gap, run: F.length(gap) + F.length(run))
+    """``doc_id``, ``start`` (from 0), ``candidate``, ``before`` and ``after`` of every candidate at each of its places.
+
+    A candidate has 16 characters or more and a digit among them, or is assigned to a name that announces a
+    credential. It ends at the first character that is no letter, digit or one of ``_+/-``.
+    """
+    found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(RUN), F.lit(0)).alias("runs"))
+    lengths = F.zip_with(F.split("text", RUN), "runs", lambda gap, run: F.length(gap) + F.length(run))
     ends = F.aggregate(lengths, F.array(F.lit(0)), lambda ends, n: F.array_append(ends, F.element_at(ends, -1) + n))
 
-    def around(run: Column, end: Column) -> Column:
-        start = end - F.length(run)
-        return F.struct(start.alias("start"), run.alias("candidate"),
+    def place(run: Column, end: Column) -> Column:
+        value = F.regexp_replace(run, f"^{ASSIGNMENT}", "")
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+
+    def around(c: Column) -> Column:
+        start, end = c["start"], c["end"]
+        return F.struct(start.alias("start"), c["value"].alias("candidate"),
                         F.substring("text", F.greatest(start - AROUND, F.lit(0)) + 1, F.least(start, F.lit(AROUND))).alias("before"),
                         F.substring("text", end + 1, F.lit(AROUND)).alias("after"))
 
-    placed = F.zip_with("runs", F.slice(ends, F.lit(2), F.size("runs")), around)
-    placed = F.when(F.size("runs") > 0, F.filter(placed, lambda c: c["candidate"].rlike("[0-9]")))
+    def wanted(c: Column) -> Column:
+        long = (F.length(c["candidate"]) >= 16) & c["candidate"].rlike("[0-9]")
+        return long | c["candidate"].rlike("[A-Za-z0-9]") & c["before"].rlike(f"{ASSIGNMENT}$") & c["before"].rlike(NAMES)
+
+    placed = F.transform(F.zip_with("runs", F.slice(ends, F.lit(2), F.size("runs")), place), around)
+    placed = F.when(F.size("runs") > 0, F.filter(placed, wanted))
     # An inner explode would be given a filter that finds all candidates a second time.
     return found.select("doc_id", F.explode_outer(placed).alias("c")).where("c is not null").select("doc_id", "c.*")
 
@@ -59,7 +73,7 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
         "f_hexadecimal": _share("candidate", "[0-9a-f]"),
         "f_words": _share("candidate", known),
         "f_path": F.length(F.regexp_replace("candidate", "[^/_-]", "")) + F.col("before").rlike("[/.]$").cast("int"),
-        "f_assigned": F.col("before").rlike("[=:][ \"']*$").cast("int"),
+        "f_assigned": F.col("before").rlike(f"{ASSIGNMENT}$").cast("int"),
         "f_named": F.col("before").rlike(NAMES).cast("int"),
         "f_quoted": (F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]")).cast("int"),
     }

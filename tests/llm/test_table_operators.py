@@ -85,3 +85,13 @@ def test_candidates_are_found_at_every_place(spark):
         whole, end = texts[r.doc_id], r.start + len(r.candidate)
         assert (whole[r.start : end], whole[max(r.start - 32, 0) : r.start], whole[end : end + 32]) == (r.candidate, r.before, r.after)
     assert sorted(r.start for r in found if r.doc_id == 1 and r.candidate == run) == [text.index(f" {run} ") + 1, text.rindex(run)]
+
+
+def test_candidates_of_any_length(spark):
+    """All credentials are made up."""
+    long = "a1B2" * 5000
+    rows = [(1, f"x {long} y"), (2, "password=hunter2, pwd: 'a' and \"api_key\": \"s3cr3t\""), (3, "size=12 or short1 or note: abc"),
+            (4, "my_long_password_name=correcthorse"), (5, f"token={long}"), (6, "secret: --- none")]
+    found = secret_scan.candidates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.candidate) for r in found) == [
+        (1, 2, long), (2, 9, "hunter2"), (2, 24, "a"), (2, 43, "s3cr3t"), (4, 22, "correcthorse"), (5, 6, long)]
