@@ -1,10 +1,10 @@
 """Documents that repeat passages of a benchmark, exactly or with a few edits.
 
-Benchmark items are cut into overlapping segments. By the q-gram lemma a text region within e edits of
-a segment of m characters still shares m - q + 1 - q * e of its q-grams, and all of them lie within e
-diagonals of each other. So shared q-grams are counted in overlapping bands of diagonals, bands below
-the bound are dropped, and the rest is verified by a banded alignment. Characters are UTF-8 bytes, A-Z
-lower-cased, with every run of white space as one blank.
+Benchmark items are cut into overlapping segments, one from every word on. By the q-gram lemma a text region
+within e edits of a segment of m characters still shares m - q + 1 - q * e of its q-grams, and all of them lie
+within e diagonals of each other. So shared q-grams are counted in overlapping bands of diagonals, segments below
+the bound are dropped, and the rest is verified by an alignment. Characters are those of the decoded text, without
+regard to case, with every run of white space as one blank.
 """
 
 from __future__ import annotations
@@ -19,59 +19,85 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmigrate.llm.text import gram_hashes, row_blocks, text_bytes
+from sparkmigrate.llm.text import RangeHashes, mix, row_blocks, text_bytes
 
 GRAM = 10
-#: Length of a segment, distance between segments, and edits allowed in one.
-SEGMENT, STRIDE, EDITS = 80, 40, 4
+#: Length of a segment, and edits allowed in one.
+SEGMENT, EDITS = 80, 4
+#: So many words are a segment too where they are shorter.
+WORDS = 13
+#: In a longer stretch without blanks, as in Chinese or in addresses, a segment starts at every character.
+LONG_WORD = 20
 #: Characters of benchmark text compared with the documents in one pass.
 PASS_BYTES = 4 << 20
-_BLANKS = re.compile(rb"[\x20\x09-\x0d]+")
+_CODES = mix(np.arange(1, 0x110001, dtype=np.uint64)) | np.uint64(1)
 
 
-def normalized(text: bytes) -> bytes:
-    return _BLANKS.sub(b" ", text).strip().lower()
+def normalized(text: str) -> str:
+    return " ".join(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass").split())
+
+
+def _grams(text: str) -> np.ndarray:
+    """One hash for every run of ``GRAM`` characters, by its first."""
+    return RangeHashes(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), _CODES).all_of_width(GRAM)
 
 
 @dataclass
 class SegmentIndex:
-    """Segments of benchmark items and the sorted hashes of their q-grams with segment and place."""
+    """The joined text of benchmark items, its sorted q-gram hashes with their places, and its segments by their start."""
 
-    items: np.ndarray
-    segments: list[bytes]
+    text: str
     grams: np.ndarray
-    owners: np.ndarray
     places: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+def _segments(text: str) -> list[tuple[int, int]]:
+    """Start and length of an item's segments; an item shorter than one is a segment by itself."""
+    last = max(len(text) - SEGMENT, 0)
+    found = {(last, len(text) - last)}
+    words = [m.span() for m in re.finditer("[^ ]+", text)]
+    for n, (start, stop) in enumerate(words):
+        found.update((s, SEGMENT) for s in range(start, stop if stop - start > LONG_WORD else start + 1) if s < last)
+        if n + WORDS <= len(words) and words[n + WORDS - 1][1] - start < SEGMENT:
+            found.add((start, words[n + WORDS - 1][1] - start))
+    return sorted(found)
 
 
 def index_items(items: list[tuple[int, str]]) -> SegmentIndex:
-    """Cut items into segments; an item shorter than one is a segment by itself if it has a q-gram."""
-    ids, segments = [], []
+    """Join items and cut them into segments; an item without a q-gram has none."""
+    texts, rows, at = [], [], 0
     for item_id, text in items:
-        text = normalized(text.encode())
-        last = max(len(text) - SEGMENT, 0)
-        for start in sorted({*range(0, last, STRIDE), last}):
-            if len(text) >= GRAM:
-                ids.append(item_id)
-                segments.append(text[start : start + SEGMENT])
-    hashes = [gram_hashes(np.frombuffer(s, np.uint8), GRAM) for s in segments]
-    sizes = [len(h) for h in hashes]
-    grams = np.concatenate(hashes or [np.zeros(0, np.uint64)])
-    order = np.argsort(grams, kind="stable")
-    places = np.concatenate([np.arange(n) for n in sizes] or [np.zeros(0, int)])
-    return SegmentIndex(np.array(ids, np.int64), segments, grams[order],
-                        np.repeat(np.arange(len(sizes)), sizes)[order], places[order])
-
-
-def edits_between(segment: bytes, region: bytes) -> int:
-    """Least edits that turn ``segment`` into some part of ``region``, which may exceed it only by the band."""
-    text, free = np.frombuffer(region, np.uint8), np.arange(len(region) + 1)
-    costs = np.zeros(len(region) + 1, np.int64)
-    for char in segment:
-        step = costs + 1
-        step[1:] = np.minimum(step[1:], costs[:-1] + (text != char))
-        costs = np.minimum.accumulate(step - free) + free
-    return int(costs.min())
+        text = normalized(text)
+        if len(text) >= GRAM:
+            rows += [(item_id, at + start, length) for start, length in _segments(text)]
+            texts.append(text)
+            at += len(text) + 1
+    joined = "\n".join(texts)
+    grams = _grams(joined)
+    places = np.argsort(grams, kind="stable")
+    return SegmentIndex(joined, grams[places], places, *np.array(rows, np.int64).reshape(-1, 3).T)
+
+
+def edits_between(segment: str | bytes, region: str | bytes) -> int:
+    """Least edits that turn ``segment`` into some part of ``region``; a column of the alignment is held in two integers."""
+    places: dict = {}
+    for i, char in enumerate(segment):
+        places[char] = places.get(char, 0) | 1 << i
+    every, last = (1 << len(segment)) - 1, 1 << len(segment) - 1
+    up, down, edits = every, 0, len(segment)
+    least = edits
+    for char in region:
+        same = places.get(char, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | ~(across | up) & every, up & across
+        edits += bool(more & last) - bool(less & last)
+        least = min(least, edits)
+        more, less, same = more << 1, less << 1, same | down
+        up, down = (less | ~(same | more)) & every, more & same & every
+    return least
 
 
 class Searcher:
@@ -81,39 +107,61 @@ class Searcher:
         self.index, self.mask = index, np.uint64((1 << 22) - 1)
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[(index.grams & self.mask).view(np.int64)] = True
-        self.lengths = np.array([len(s) for s in index.segments], np.int64)
-        self.allowed = self.lengths * EDITS // SEGMENT
-        self.needed = np.maximum(self.lengths - GRAM + 1 - GRAM * self.allowed, 1)
+        self.allowed = index.lengths * EDITS // SEGMENT
+        self.needed = np.maximum(index.lengths - GRAM + 1 - GRAM * self.allowed, 1)
+        #: The fewest q-grams that a segment around each place needs.
+        self.fewest = np.full(len(index.text) + 1, SEGMENT)
+        for place in range(SEGMENT - GRAM + 1):
+            inside = index.lengths - GRAM >= place
+            np.minimum.at(self.fewest, index.starts[inside] + place, self.needed[inside])
 
     def __call__(self, column: pa.Array) -> dict[tuple[int, int], int]:
         """The edits of every (row, segment) found."""
         data, offsets = text_bytes(column)
         best: dict[tuple[int, int], int] = {}
         for a, b in row_blocks(offsets):
-            texts = [normalized(data[offsets[i] : offsets[i + 1]].tobytes()) for i in range(a, b)]
-            joined, starts = b"\x00".join(texts), np.cumsum([0] + [len(t) + 1 for t in texts])
-            for row, segment, edits in self._block(joined, starts):
+            texts = [normalized(data[offsets[i] : offsets[i + 1]].tobytes().decode("utf-8", "replace")) for i in range(a, b)]
+            joined, starts = "\n".join(texts), np.cumsum([0] + [len(t) + 1 for t in texts])
+            for row, segment, region in self._regions(joined, starts):
                 key = a + row, segment
-                best[key] = min(edits, best.get(key, edits))
+                if best.get(key) == 0:
+                    continue
+                start, length = self.index.starts[segment], self.index.lengths[segment]
+                text = self.index.text[start : start + length]
+                edits = 0 if text in region else edits_between(text, region)
+                if edits <= self.allowed[segment]:
+                    best[key] = min(edits, best.get(key, edits))
         return best
 
-    def _block(self, joined: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        index, lengths = self.index, self.lengths
-        grams = gram_hashes(np.frombuffer(joined, np.uint8), GRAM)
+    def _regions(self, joined: str, starts: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """Row, segment and text of each region that shares enough q-grams with a segment."""
+        index, reach = self.index, SEGMENT - GRAM
+        grams = _grams(joined)
         near = np.flatnonzero(self.maybe[(grams & self.mask).view(np.int64)])
         first = np.searchsorted(index.grams, grams[near], "left")
         count = np.searchsorted(index.grams, grams[near], "right") - first
-        hit = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-        segment, diagonal = index.owners[hit], np.repeat(near, count) - index.places[hit]
+        place = index.places[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        diagonal, width = np.repeat(near, count) - place, len(index.text) + SEGMENT
         for shift in (0, EDITS):  # bands of 2 * EDITS diagonals overlap by half
-            band = (diagonal + shift) // (2 * EDITS) + SEGMENT
-            _, one, shared = np.unique(segment * (len(joined) + 2 * SEGMENT) + band, return_index=True, return_counts=True)
-            for i in one[shared >= self.needed[segment[one]]].tolist():
-                s, d = int(segment[i]), int(diagonal[i])
-                row = int(np.searchsorted(starts, max(d + int(lengths[s]) // 2, 0), "right")) - 1
-                region = joined[max(d - 2 * EDITS, starts[row]) : min(d + lengths[s] + 2 * EDITS, starts[row + 1] - 1)]
-                if (edits := edits_between(index.segments[s], region)) <= self.allowed[s]:
-                    yield row, s, edits
+            keys = ((diagonal + width + shift) // (2 * EDITS)) * width + place
+            order = np.argsort(keys)
+            keys = keys[order]
+            ends = np.arange(len(keys)) + self.fewest[place[order]] - 1
+            hits = np.flatnonzero(ends < len(keys))
+            hits = hits[keys[ends[hits]] - keys[hits] <= reach]
+            # Segments whose first shared q-gram is this one start after the one before it.
+            at, before = place[order[hits]], np.where(hits > 0, keys[hits] - keys[hits - 1], width)
+            low = np.searchsorted(index.starts, at - np.minimum(reach, before - 1))
+            count = np.searchsorted(index.starts, at, "right") - low
+            segment = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+            hit = np.repeat(hits, count)
+            stop = keys[hit] - place[order[hit]] + index.starts[segment] + index.lengths[segment] - GRAM
+            enough = np.searchsorted(keys, stop, "right") - hit >= self.needed[segment]
+            for s, d in zip(segment[enough].tolist(), diagonal[order[hit[enough]]].tolist()):
+                start, length = d + int(index.starts[s]), int(index.lengths[s])
+                row = int(np.searchsorted(starts, max(start + length // 2, 0), "right")) - 1
+                if row < len(starts) - 1:
+                    yield row, s, joined[max(start - 2 * EDITS, starts[row]) : min(start + length + 2 * EDITS, starts[row + 1] - 1)]
 
 
 def _matches(index: SegmentIndex):

@@ -85,11 +85,6 @@ class RangeHashes:
         return mix(differences * _power_table(_INVERSE, len(self._sums))[: len(differences)])
 
 
-def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """One hash for every run of ``width`` bytes, A-Z lower-cased, by its first byte."""
-    return RangeHashes(data, _CODES).all_of_width(width)
-
-
 def word_hashes(data: np.ndarray, offsets: np.ndarray,
                 separators: np.ndarray = _SPACE, beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word (A-Z lower-cased, split at ``separators``) and the words' row ends.

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -160,6 +161,13 @@ def test_benchmark_passages_survive_edits(spark, empty):
     assert decontamination.find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_short_excerpt_is_found():
+    own, other = words(60, 90), words(30, 91)
+    search = decontamination.Searcher(decontamination.index_items([(1, " ".join(own)), (2, "天地玄黃宇宙洪荒" + "".join(map(chr, range(0x4E00, 0x4EA0))))]))
+    excerpts = [" ".join(other + own[i : i + 13] + other) for i in range(48)] + ["x" + "".join(map(chr, range(0x4E05, 0x4E55)))]
+    assert {row for row, _ in search(pa.array([*excerpts, " ".join(other)]))} == set(range(49))
+
+
 def test_edits_between_is_the_best_alignment():
     assert decontamination.edits_between(b"abcdef", b"xxabcdefyy") == 0
     assert decontamination.edits_between(b"abcdef", b"xxabdefyy") == 1
