@@ -34,7 +34,7 @@ _CODES = mix(np.arange(1, 0x110001, dtype=np.uint64)) | np.uint64(1)
 
 
 def normalized(text: str) -> str:
-    return " ".join(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass").split())
+    return " ".join(text.casefold().split())
 
 
 def _grams(text: str) -> np.ndarray:

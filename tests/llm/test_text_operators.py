@@ -168,6 +168,14 @@ def test_every_short_excerpt_is_found():
     assert {row for row, _ in search(pa.array([*excerpts, " ".join(other)]))} == set(range(49))
 
 
+def test_case_and_edits_count_by_character():
+    item = "Größe über Ärger, ñandú está aquí; Ελλάδα και θάλασσα, Москва и река, être où ça commence déjà"
+    search = decontamination.Searcher(decontamination.index_items([(1, item)]))
+    assert set(search(pa.array([item.upper()])).values()) == {0}
+    changed = item.replace("Москва", "Минсва").replace("река", "рука")
+    assert {row for row, _ in search(pa.array([changed, item[:20]]))} == {0}
+
+
 def test_edits_between_is_the_best_alignment():
     assert decontamination.edits_between(b"abcdef", b"xxabcdefyy") == 0
     assert decontamination.edits_between(b"abcdef", b"xxabdefyy") == 1
