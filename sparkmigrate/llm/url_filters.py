@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Entries may name a path of at most so many segments below their host.
-PATH_DEPTH = 3
-
 
 def validity_intervals(changes: DataFrame) -> DataFrame:
     """One row per entry with the sorted intervals in which it was active.
@@ -35,13 +32,16 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         F.struct(F.col("changed_at").alias("since"), "until"))).alias("intervals"))
 
 
-def covering_entries(url: Column) -> Column:
-    """Every entry that would cover an address: each parent domain, alone and with each start of the path."""
+def covering_entries(url: Column, depth: int) -> Column:
+    """Every entry that would cover an address: each parent domain, alone and with each start of the path.
+
+    Starts of more than ``depth`` path segments are left out.
+    """
     host = F.regexp_replace(F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#\s]+)", 1)), r"\.+$", "")
     path = F.regexp_extract(F.lower(url), r"://[^/?#]*([^?#\s]*)", 1)
     labels, segments = F.split(host, r"\."), F.filter(F.split(path, "/"), lambda s: s != "")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, 256), "."))
-    starts = F.transform(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(PATH_DEPTH))), lambda n: F.when(
+    starts = F.transform(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(depth))), lambda n: F.when(
         n == 0, "").otherwise(F.concat(F.lit("/"), F.array_join(F.slice(segments, F.lit(1), F.greatest(n, F.lit(1))), "/"))))
     return F.when(host != "", F.array_distinct(F.flatten(
         F.transform(domains, lambda d: F.transform(starts, lambda s: F.concat(d, s))))))
@@ -60,7 +60,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     captures = captures.select("page_id", "url", "fetched_at")
     asked = captures.dropna(subset=["url", "fetched_at"]).select("url", "fetched_at").distinct()
-    covered = asked.select("url", "fetched_at", F.explode(covering_entries(F.col("url"))).alias("entry"))
+    depth = changes.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0  # of the deepest path in the lists
+    covered = asked.select("url", "fetched_at", F.explode(covering_entries(F.col("url"), depth)).alias("entry"))
     active = covered.join(validity_intervals(changes), "entry").where(F.exists("intervals", lambda i: (
         i["since"] <= F.col("fetched_at")) & (i["until"].isNull() | (F.col("fetched_at") < i["until"]))))
     decided = active.groupBy("url", "fetched_at").agg(

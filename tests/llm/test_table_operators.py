@@ -58,6 +58,14 @@ def test_captures_follow_the_list_of_their_day(spark, changes):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_entries_may_name_deep_paths(spark):
+    day = dt.datetime(2025, 1, 1)
+    changes = spark.createDataFrame([("bad.example/a/b/c/d/e/", "block", "add", day)], "entry string, effect string, action string, changed_at timestamp")
+    rows = [(1, "http://www.bad.example/a/b/c/d/e/f?g", day), (2, "http://bad.example/a/b/c/d/e", day), (3, "http://bad.example/a/b/c/d", day)]
+    got = url_filters.judge_captures(spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp"), changes).collect()
+    assert {r.page_id: r.blocked for r in got} == {1: True, 2: True, 3: False}
+
+
 def test_secrets_are_told_from_paths_and_words(spark):
     """All credentials are random strings made for this test."""
     rng = random.Random(8)
