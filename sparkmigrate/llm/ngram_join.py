@@ -236,8 +236,9 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.75,
         .mapInArrow(_lists(threshold), "token long, set_id long, size long, leader long"), "shingle_lists")
 
     chosen = found.join(lists.select("set_id").distinct(), "set_id", "left_semi") \
-        .groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    texts = stage_table(docs.join(chosen, "doc_id").select("set_id", "text"), "shingle_texts")
+        .groupBy("set_id").agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+    same = (F.xxhash64("text") == F.col("row.text_key")) & F.col("doc_id").eqNullSafe(F.col("row.doc_id"))
+    texts = stage_table(docs.join(chosen, same).select("set_id", "text"), "shingle_texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         left, right = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")

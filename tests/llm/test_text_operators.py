@@ -74,6 +74,15 @@ def test_linked_documents_equal_all_pairs(docs, empty):
     assert ngram_join.link_documents(empty).count() == 0
 
 
+def test_links_depend_on_rows_without_or_with_repeated_ids(spark):
+    a, b, c = (words(60, seed) for seed in (201, 202, 203))
+    near = lambda text: " ".join(text[:-1] + ["other"])
+    rows = [(5, " ".join(a)), (None, near(a)), (7, " ".join(b)), (7, " ".join(c)), (8, near(b)), (9, near(c)), (None, "alone")]
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert ordered((r.doc_id, r.component_id) for r in got) == ordered(
+        [(5, 5), (None, 5), (7, 7), (7, 7), (8, 7), (9, 7), (None, None)])
+
+
 @pytest.mark.parametrize("sorted_stretches", [20_000, 1])
 def test_repeats_equal_all_windows(docs, empty, sorted_stretches):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
