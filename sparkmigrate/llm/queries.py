@@ -11,10 +11,13 @@ from sparkmigrate.llm import (
     ngram_join,
     packing,
     personal_data,
+    ranked_search,
     substring_dedup,
+    token_alignment,
     token_files,
     toxicity,
     vector_search,
+    web_archives,
 )
 from sparkmigrate.llm.sequence_tagger import Tagger
 from sparkmigrate.llm.tokens import read_definition
@@ -77,3 +80,23 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the 200-byte strings that occur more than once."""
     return substring_dedup.remove_repeats(table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the byte-level and the piece tokenizer cut every document, and how common their links are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    return token_alignment.align_documents(table(spark, tables_dir, "documents"), tokenizer_definition(), pieces, digest=True) \
+        .withColumnRenamed("groups", "groups_sha256")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs = table(spark, tables_dir, "documents")
+    return ranked_search.search(ranked_search.build_index(docs), docs, table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and read every record back."""
+    return web_archives.read_archives(web_archives.write_archives(table(spark, tables_dir, "pages"))) \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
