@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmigrate.llm.graph import connected_components
@@ -31,8 +31,8 @@ REPORTED = 8_192
 FREQUENT_SHINGLES = 1 << 18
 #: Limits of the boundary between small and large sets.
 SMALL_SETS = (12, 48)
-#: Turns in which sets of different groups meet a few others each, and the neighbours they meet in one.
-MEETINGS, ORDERS = 2, 8
+#: Sets in an inverted list beyond which its sets are compared in blocks, and the shingles of a block.
+LONG_LIST, BLOCK_SHINGLES = 24, 1 << 20
 #: Distinct sets a task remembers so that copies are not indexed again; the rest are merged later.
 REMEMBERED_SETS = 200_000
 
@@ -176,24 +176,34 @@ def _least_shared(x: Column, y: Column, threshold: float, small: int) -> Column:
     return F.when(shorter >= threshold * longer - 1e-9, F.when(longer > small, F.greatest(needed - outside, F.lit(1))).otherwise(1))
 
 
-def _neighbours(lists: DataFrame, turn: int, threshold: float, small: int) -> DataFrame:
-    """Pairs from different groups that stand next to each other in many lists.
-
-    The lists, a quarter of them each turn, are put into several random orders of the sets. Sets that share most
-    of their lists are then often neighbours; chance acquaintances are not.
-    """
-    own = Window.partitionBy("token", "order").orderBy(F.xxhash64("set_id", "order"), "set_id")
+def _joining(width: int, threshold: float):
+    """Links between sets of different groups in two blocks of texts, no more than join the groups."""
+    over, under = (round(threshold * 10_000), 10_000)
 
-    def later(column: str) -> Column:
-        return F.lead(column).over(own)
+    def run(block: pa.Table) -> pa.Table:
+        ids, links = block["set_id"].to_numpy(), []
+        groups, part = np.unique(block["part"].to_numpy(), return_inverse=True)
+        if len(groups) > 1:
+            sets = list(shingle_sets(block["text"].combine_chunks(), width))
+            sizes = np.array([len(own) for own in sets])
+            stops = np.cumsum(sizes)
+            _, token, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(token, kind="stable")]
+            first = np.cumsum(times) - times
+            for x in np.flatnonzero(part != np.bincount(part).argmax()).tolist():
+                own = token[stops[x] - sizes[x] : stops[x]]
+                lengths = times[own]
+                places = np.arange(lengths.sum()) + np.repeat(first[own] - np.cumsum(lengths) + lengths, lengths)
+                shared = np.bincount(holders[places], minlength=len(sets))
+                near = under * shared >= over * (sizes[x] + sizes - shared)
+                for y in np.flatnonzero(near & (part != part[x])).tolist():
+                    if part[y] != part[x]:
+                        links.append((ids[x], ids[y]))
+                        part[part == part[y]] = part[x]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    orders = F.explode(F.sequence(F.lit(turn * ORDERS), F.lit(turn * ORDERS + ORDERS - 1))).alias("order")
-    pairs = lists.where(F.pmod(F.xxhash64("token", F.lit(turn)), F.lit(4)) == 0).select("*", orders).select(
-        F.col("set_id").alias("a"), later("set_id").alias("b"), "part", later("part").alias("other"),
-        _least_shared(F.col("size"), later("size"), threshold, small).alias("least"))
-    return pairs.where("part <> other and least is not null").groupBy(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "least").count() \
-        .where("count * 8 >= least").select("a", "b")
+    return run
 
 
 def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.75,
@@ -208,9 +218,10 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.75,
     only where no member has one. Other columns are not read.
 
     Copies share one set and are indexed once. Each set is first compared with the leader it meets most
-    often in the inverted lists, then with a few that it shares many lists with. Sets that are still in different
-    groups are compared with each other if they share as much of their prefixes as the
-    threshold asks for, so no link is lost, while a list of near copies costs one comparison per set.
+    often in the inverted lists, which joins most near copies. Lists that still hold several groups are scanned: in short
+    ones, sets that share as much of their prefixes as the threshold asks for are compared. Long ones are gathered by a
+    member that many of them have in common, and tasks compare the sets of two blocks at a time and return only the links
+    that join groups. No link between groups is lost, and no list becomes a table of its pairs.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
@@ -250,25 +261,30 @@ def link_documents(docs: DataFrame, width: int = 5, threshold: float = 0.75,
         return pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("n")) \
             .groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
-    def unlinked(links: DataFrame) -> DataFrame:
-        """Entries of the lists that hold several groups, with their group."""
-        placed = lists.join(connected_components(links), F.col("set_id") == F.col("id"), "left") \
-            .select("token", "set_id", "size", F.coalesce("component", "set_id").alias("part"))
-        mixed = placed.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
-        return stage_table(placed.join(mixed.select("token"), "token"), "shingle_lists_open")
-
     led = lists.select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
     links = stage_table(verify(most_often(led)), "shingle_links")
-    for turn in range(MEETINGS):
-        links = links.union(stage_table(verify(_neighbours(unlinked(links), turn, threshold, small)), "shingle_links"))
 
-    open_lists = unlinked(links)
-    a, b = open_lists.alias("a"), open_lists.alias("b")
+    placed = lists.join(connected_components(links), F.col("set_id") == F.col("id"), "left") \
+        .select("token", "set_id", "size", F.coalesce("component", "set_id").alias("part"))
+    mixed = placed.groupBy("token").agg(
+        F.count("*").alias("length"), F.min(F.struct(F.xxhash64("set_id"), "set_id"))["set_id"].alias("member"),
+        F.min("part").alias("x"), F.max("part").alias("y")).where("x <> y")
+    several = stage_table(placed.join(mixed.select("token", "length", "member"), "token"), "shingle_lists_open")
+
+    short = several.where(F.col("length") <= LONG_LIST)
+    a, b = short.alias("a"), short.alias("b")
     rest = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.part") < F.col("b.part"))) \
         .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"),
                 _least_shared(F.col("a.size"), F.col("b.size"), threshold, small).alias("least")) \
         .where("least is not null").groupBy("a", "b", "least").count().where("count >= least").select("a", "b")
-    links = links.union(stage_table(verify(rest), "shingle_links"))
+
+    long = several.where(F.col("length") > LONG_LIST).select("member", "set_id", "size", "part").distinct()
+    blocks = long.groupBy("member").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("set_id"), "blocks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    cells = long.join(blocks, "member").select("member", "set_id", "part", own.alias("own"), other.alias("other")) \
+        .select("member", "set_id", "part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    joining = cells.join(texts, "set_id").groupBy("member", "i", "j").applyInArrow(_joining(width, threshold), "a long, b long")
+    links = links.union(stage_table(verify(rest), "shingle_links")).union(stage_table(joining, "shingle_links"))
     groups = connected_components(links)
 
     named = found.join(groups, F.col("set_id") == F.col("id"), "left") \
