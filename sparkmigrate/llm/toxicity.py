@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmigrate.llm.text import letters_only, row_blocks, text_bytes, word_hashes
+from sparkmigrate.session import stage_table
 
 #: Labelled texts the model is fitted on, chosen by a hash of their id.
 TRAINING_TEXTS = 6_000
@@ -65,30 +66,18 @@ def _lookup(terms: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (terms[places] == words if len(terms) else np.zeros(len(words), bool)), places
 
 
-def fit(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.02, decay: float = 2e-3,
-        seed: int = 7) -> FactorizationMachine:
-    """Fit the model by Adam on mini-batches with decaying weights; the same input gives the same model."""
-    rows, words, done = [], [], 0
-    for count, row, word in text_terms(texts):
-        keep = np.unique(np.stack([row.astype(np.uint64) + np.uint64(done), word], 1), axis=0)
-        rows.append(keep[:, 0].astype(np.int64))
-        words.append(keep[:, 1])
-        done += count
-    rows, words = np.concatenate(rows or [np.zeros(0, int)]), np.concatenate(words or [np.zeros(0, np.uint64)])
+def fit(terms: np.ndarray, rows: np.ndarray, places: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.02,
+        decay: float = 2e-3, seed: int = 7) -> FactorizationMachine:
+    """Fit the model by Adam on mini-batches with decaying weights; the same input gives the same model.
+
+    ``terms`` are sorted hashes; ``rows`` (ascending) and ``places`` say which text of ``labels`` holds which of them.
+    """
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
-    terms, own, texts_with = np.unique(words, return_inverse=True, return_counts=True)
-    hits = np.bincount(own, labels[rows], len(terms))
-    chi_square = (hits - texts_with * share) ** 2 / (texts_with * share * (1 - share) + 1e-9)
-    chi_square[texts_with < LEAST_TEXTS] = 0
-    order = np.argsort(-chi_square, kind="stable")[:TERMS]
-    terms = np.sort(terms[order[chi_square[order] >= LEAST_CHI_SQUARE]])
     rng = np.random.default_rng(seed)
     model = FactorizationMachine(terms, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)),
                                  float(np.log(share / (1 - share))))
     if not len(terms):
         return model
-    known, places = _lookup(terms, words)
-    rows, places = rows[known], places[known]
     starts = np.searchsorted(rows, np.arange(len(labels) + 1))
     parameters = [model.weights, model.factors]
     means, squares = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
@@ -152,17 +141,61 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts hold each term, and how many of those are labelled 1."""
+    for batch in batches:
+        labels, done = batch.column(1).to_numpy(), 0
+        for count, rows, words in text_terms(batch.column(0)):
+            order = np.lexsort((rows, words))
+            rows, words = rows[order], words[order]
+            new = np.ones(len(rows), bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (words[1:] != words[:-1])
+            terms, own, texts = np.unique(words[new], return_inverse=True, return_counts=True)
+            hits = np.bincount(own, labels[done + rows[new]], len(terms))
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(texts), pa.array(hits)], ["term", "texts", "hits"])
+            done += count
+
+
+def _known_terms(terms: np.ndarray):
+    """The places of each text's distinct terms among those of the model."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            held = []
+            for count, rows, words in text_terms(batch.column(0)):
+                known, places = _lookup(terms, words)
+                rows, places = _distinct(rows[known], places[known], max(len(terms), 1))
+                held += np.split(places.astype(np.int32), np.searchsorted(rows, np.arange(1, count)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(held, pa.list_(pa.int32())), batch.column(1), batch.column(2)], ["places", "toxic", "key"])
+
+    return run
+
+
 def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
-    """Fit on at most ``TRAINING_TEXTS`` labelled texts, none of them held out, copies only once.
+    """Fit on at most ``TRAINING_TEXTS`` labelled documents, none of them held out.
 
-    ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either, or without a text, are left out.
+    ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either, or without a text, are left out. Copies count
+    once, as toxic if one of them is. Terms are counted and chosen by Spark; only the chosen terms of each training text are collected.
     """
     chosen = labels.where("toxic is not null and doc_id is not null").where(~held_out(F.col("doc_id"))) \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id")).limit(TRAINING_TEXTS)
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id") \
-        .dropDuplicates(["text"]).orderBy("doc_id", "text").select("text", F.col("toxic").cast("double")).toArrow()
-    return fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    texts = stage_table(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+                        .groupBy("text").agg(F.max("toxic").cast("double").alias("toxic")), "toxicity_training")
+    total, share = texts.agg(F.count("*"), F.avg("toxic")).first()
+    share = min(max(share if total else 0.5, 1e-3), 1 - 1e-3)
+    n = F.col("texts")
+    telling = texts.mapInArrow(_term_counts, "term long, texts long, hits double") \
+        .groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("hits").alias("hits")).where(n >= LEAST_TEXTS) \
+        .withColumn("chi_square", F.pow(F.col("hits") - n * share, 2) / (n * share * (1 - share))) \
+        .where(F.col("chi_square") >= LEAST_CHI_SQUARE).orderBy(F.desc("chi_square"), "term").limit(TERMS)
+    terms = np.sort(telling.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    rows = texts.select("text", "toxic", F.xxhash64("text").alias("key")) \
+        .mapInArrow(_known_terms(terms), "places array<int>, toxic double, key long").orderBy("key").toArrow()
+    places = rows["places"].combine_chunks()
+    return fit(terms, np.repeat(np.arange(len(rows)), places.value_lengths().to_numpy()),
+               places.flatten().to_numpy().astype(np.int64), rows["toxic"].to_numpy())
 
 
 def score_documents(docs: DataFrame, model: FactorizationMachine) -> DataFrame:

@@ -83,6 +83,33 @@ def test_links_depend_on_rows_without_or_with_repeated_ids(spark):
         [(5, 5), (None, 5), (7, 7), (7, 7), (8, 7), (9, 7), (None, None)])
 
 
+@pytest.mark.parametrize("block", [1 << 20, 3_000])
+def test_links_in_a_large_group_at_the_threshold(spark, monkeypatch, block):
+    """Variants of one text of which only some pairs link, and texts that share a passage but do not link."""
+    rng, base, passage = random.Random(77), words(100, 400), words(30, 401)
+    rows = []
+    for i in range(150):
+        text = list(base)
+        for place in rng.sample(range(100), rng.choice([1, 2, 3, 3])):
+            text[place] = f"v{i}x{place}"
+        rows.append((i, " ".join(text)))
+    rows += [(1000 + i, " ".join(words(22, 500 + i) + passage)) for i in range(40)]
+    sets = {i: {tuple(t.split()[k : k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    group, linked, pairs = {i: i for i in sets}, 0, 0
+    for i in sets:
+        for j in sets:
+            if j < i:
+                pairs += i < 1000
+                if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                    linked += 1
+                    old, new = max(group[i], group[j]), min(group[i], group[j])
+                    group = {k: new if g == old else g for k, g in group.items()}
+    assert 0.05 * pairs < linked < 0.9 * pairs and len(set(group.values())) > 41
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
+    got = ngram_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.component_id for r in got} == group
+
+
 @pytest.mark.parametrize("sorted_stretches", [20_000, 1])
 def test_repeats_equal_all_windows(docs, empty, sorted_stretches):
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
@@ -212,6 +239,13 @@ def test_toxic_words_are_learned(spark, empty):
     assert toxicity.score_documents(empty, toxicity.train(empty, labels)).count() == 0
 
 
+def test_copies_with_different_labels_count_as_toxic(spark):
+    docs = spark.createDataFrame([(i, f"{'zorgface' if i % 2 else 'kind'} words here") for i in range(100)], "doc_id long, text string")
+    rows = [(i, i % 2 if i > 10 else 0) for i in range(100)]
+    models = [toxicity.train(docs.repartition(n), spark.createDataFrame(rows[::step], "doc_id long, toxic int")) for n, step in ((1, 1), (5, -1))]
+    assert models[0].bias == models[1].bias and (models[0].weights == models[1].weights).all()
+
+
 #: Made-up addresses and numbers in the formats that are looked for.
 PERSONAL = "a.b@c-d.example.org x@y, 10.0.0.255 10.0.0.256; 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-0199 +12 3"
 
