@@ -146,24 +146,26 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 SYMBOL_COUNT = len(_SYMBOLS) + 5
 
 
-def train(labelled: DataFrame) -> Tagger:
+def train(labelled: DataFrame) -> Tagger | None:
     """Train on ``text`` and ``spans`` (``kind:start:end`` joined by commas) of labelled rows.
 
-    At most ``TRAINING_WINDOWS`` distinct windows are used; rows with a null are left out.
+    At most ``TRAINING_WINDOWS`` distinct windows are used; rows with a null are left out. Without any window there
+    is nothing to learn from and no tagger: the fixed patterns then work alone.
     """
     windows = labelled.select("text", "spans").dropna().mapInArrow(_labelled, "symbols binary, tags binary") \
         .distinct().orderBy(F.xxhash64("symbols"), "tags").limit(TRAINING_WINDOWS).toArrow()
+    if not len(windows):
+        return None
     tagger = Tagger(SYMBOL_COUNT, 2 * len(KINDS) + 1)
-    if len(windows):
-        tagger.fit(*(np.stack([np.frombuffer(x, np.uint8).astype(np.int64) for x in windows[c].to_pylist()])
-                     for c in ("symbols", "tags")))
+    tagger.fit(*(np.stack([np.frombuffer(x, np.uint8).astype(np.int64) for x in windows[c].to_pylist()])
+                 for c in ("symbols", "tags")))
     return tagger
 
 
-def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[tuple[int, int, int]]]:
+def tagged_spans(tagger: Tagger | None, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """The tagger's spans of each text."""
     places, codes = [], []
-    for row, text in enumerate(texts):
+    for row, text in enumerate(texts if tagger else []):
         own = symbol_codes(text)
         for a, b in surroundings(text):
             starts = _windows(a, b)
@@ -202,7 +204,7 @@ def _find(tagger: Tagger | None):
             rows = np.unique(np.searchsorted(offsets, np.flatnonzero(trigger[data]), "right") - 1)
             texts = batch.column(1).take(pa.array(rows)).to_pylist()
             counts, digests, spans = np.zeros((n, len(KINDS)), np.int64), [nothing] * n, [""] * n
-            for row, text, more in zip(rows.tolist(), texts, tagged_spans(tagger, texts) if tagger else [[]] * len(texts)):
+            for row, text, more in zip(rows.tolist(), texts, tagged_spans(tagger, texts)):
                 base = pattern_spans(text)
                 for _, kind, _ in base:
                     counts[row, kind] += 1
@@ -224,7 +226,7 @@ def match_patterns(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_find(None), FOUND)
 
 
-def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """Personal data in every whole text, one row per input row.
 
     ``n_email``, ``n_ip``, ``n_card`` and ``n_phone`` count the well-formed items and ``base_sha256`` is
@@ -235,7 +237,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_find(tagger), FOUND)
 
 
-def _redact(tagger: Tagger):
+def _redact(tagger: Tagger | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.schema.get_field_index("text")
@@ -253,7 +255,7 @@ def _redact(tagger: Tagger):
     return run
 
 
-def redact_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def redact_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """Replace every item found in ``text`` by its kind in brackets; overlapping items give one mark.
 
     All rows and all other columns stay as they are.

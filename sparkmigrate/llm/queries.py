@@ -32,7 +32,7 @@ def tokenizer_definition(path: str | None = None) -> str:
     return read_definition(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def train_tagger(docs: DataFrame) -> Tagger:
+def train_tagger(docs: DataFrame) -> Tagger | None:
     """A personal-data tagger that learns from what the fixed patterns find in ``docs``."""
     spans = personal_data.match_patterns(docs).where("spans <> ''").select("doc_id", "spans")
     return personal_data.train(docs.select("doc_id", "text").join(spans, "doc_id"))

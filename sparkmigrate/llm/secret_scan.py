@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmigrate.session import stage_table
+
 #: What stands between a name and the value assigned to it.
 ASSIGNMENT = "[=:][=:>\\s\"'`\\\\]*"
 #: Whole runs of 16 characters or more, and those of any length after an assignment, with it.
@@ -82,19 +84,22 @@ def features(found: DataFrame, words: list[str]) -> DataFrame:
 
 
 class SecretModel:
-    """A trained forest with the words it knows."""
+    """A trained forest with the words it knows; without a forest it finds nothing."""
 
-    def __init__(self, words: list[str], forest: PipelineModel):
+    def __init__(self, words: list[str], forest: PipelineModel | None):
         self.words, self.forest = words, forest
 
 
 def train(findings: DataFrame) -> SecretModel:
     """Train on labelled findings: ``candidate``, ``before``, ``after`` and ``label`` (1 for a credential).
 
-    At most ``TRAINING_FINDINGS`` are used; rows without a candidate or label are left out.
+    At most ``TRAINING_FINDINGS`` are used; rows without a candidate or label are left out. If all that are left have
+    one label, or none is left, there is nothing to tell apart and the model finds nothing.
     """
-    chosen = findings.select("candidate", "before", "after", F.col("label").cast("double")).dropna(subset=["candidate", "label"]) \
-        .distinct().orderBy(F.xxhash64("candidate", "before"), "label").limit(TRAINING_FINDINGS)
+    chosen = stage_table(findings.select("candidate", "before", "after", F.col("label").cast("double")).dropna(subset=["candidate", "label"]) \
+        .distinct().orderBy(F.xxhash64("candidate", "before"), "label").limit(TRAINING_FINDINGS), "secret_findings")
+    if chosen.select("label").distinct().count() < 2:
+        return SecretModel([], None)
     near = F.split(F.concat_ws(" ", "before", "after"), "[^A-Za-z]+")
     words = chosen.select(F.explode(near).alias("word")).select(F.lower("word").alias("word")).where("length(word) between 3 and 12") \
         .groupBy("word").count().orderBy(F.desc("count"), "word").limit(KNOWN_WORDS).collect()
@@ -106,14 +111,21 @@ def train(findings: DataFrame) -> SecretModel:
     return SecretModel(words, PipelineModel([assembler, forest.fit(assembler.transform(rows))]))
 
 
+def judge_candidates(found: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
+    """The candidates that the forest holds for credentials; see ``scan_secrets``."""
+    found = features(found, model.words)
+    judged = found.withColumn("probability", F.lit(0.0)).where("false") if model.forest is None else \
+        model.forest.transform(found).withColumn("probability", vector_to_array("probability")[1])
+    return judged.where(F.col("probability") >= least) \
+        .select("doc_id", "start", F.length("candidate").alias("length"), F.substring("candidate", 1, 4).alias("shown"), "probability")
+
+
 def scan_secrets(docs: DataFrame, model: SecretModel, least: float = 0.5) -> DataFrame:
     """Credentials in every whole text.
 
     Returns ``doc_id``, ``start``, ``length`` (characters), ``shown`` (its first four characters) and
     ``probability`` of each candidate that the forest holds for a credential. Null and empty texts have none; rows
-    that repeat an id are scanned one by one. Other columns are not read.
+    that repeat an id are scanned one by one. Other columns are not read. To train on the same documents, write
+    their ``candidates`` once and pass them to ``judge_candidates``.
     """
-    found = features(candidates(docs.select("doc_id", "text")), model.words)
-    return model.forest.transform(found).withColumn("probability", vector_to_array("probability")[1]) \
-        .where(F.col("probability") >= least) \
-        .select("doc_id", "start", F.length("candidate").alias("length"), F.substring("candidate", 1, 4).alias("shown"), "probability")
+    return judge_candidates(candidates(docs), model, least)

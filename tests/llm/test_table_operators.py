@@ -81,6 +81,14 @@ def test_secrets_are_told_from_paths_and_words(spark):
     assert secret_scan.scan_secrets(docs.limit(0), model).count() == 0
 
 
+def test_nothing_is_found_without_both_kinds_of_findings(spark):
+    """The credential is made up."""
+    schema = "candidate string, before string, after string, label int"
+    docs = spark.createDataFrame([(1, "password=0a1b2c3d4e5f6a7b8c9d")], "doc_id long, text string")
+    for rows in ([], [("0a1b2c3d4e5f6a7b", "password=", "", 1)] * 3, [("usr/share/doc-1/a", "see ", "", 0)], [(None, "", "", 1)]):
+        assert secret_scan.scan_secrets(docs, secret_scan.train(spark.createDataFrame(rows, schema))).collect() == []
+
+
 def test_candidates_are_found_at_every_place(spark):
     """The repeated string is made up; it first stands in a longer run and in a path."""
     run = "0a1b2c3d4e5f6a7b8c9d"
