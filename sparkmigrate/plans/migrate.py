@@ -13,8 +13,9 @@ from sparkmigrate.operators import reconcile as R
 from sparkmigrate.operators import rules as RU
 from sparkmigrate.operators import workflow as W
 from sparkmigrate.operators.metadata_documents import rewrite_documents
-from sparkmigrate.plans.catalog import batch_rows, merge_catalog, needed_entities
+from sparkmigrate.plans.catalog import batch_rows
 from sparkmigrate.plans.context import ProcessRun
+from sparkmigrate.plans.entities import catalog_ids, extended_catalog, new_entities
 from sparkmigrate.plans.transfer import DEFAULT_TARGET_ROOT, relocation_plan
 from sparkmigrate.session import new_run_folder, stage_table
 from sparkmigrate.sinks.tables import read_table, write_new_run
@@ -34,17 +35,6 @@ def _entity_id(df: DataFrame, merged: DataFrame, kind: str, name_col: str, out:
     return df.join(ids, F.col(name_col) == F.col(f"_{out}_n"), "left").drop(f"_{out}_n")
 
 
-def _first_settings(fin: DataFrame) -> DataFrame:
-    """File and institution of each ruleset, docket and project, from the first export that names it."""
-    institution = F.col("doc.project.institution._longName")
-    named = [("ruleset", "new_ruleset", F.col("new_ruleset_file"), F.lit(None)), ("docket", "new_docket", F.col("new_docket_file"), F.lit(None)),
-             ("project", "new_project", F.lit(None), institution)]
-    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"), file.cast("string").alias("file"),
-                               place.cast("string").alias("institution")) for kind, name, file, place in named))
-    return fin.select("source_id", "export_path", F.explode(kinds).alias("e")).groupBy("e.kind", "e.name").agg(
-        F.min_by("e", F.struct("source_id", "export_path")).alias("_e")).select("kind", "name", "_e.file", "_e.institution")
-
-
 def with_target_ids(run: ProcessRun) -> DataFrame:
     """The importable exports with ``process_id``, their id in the target."""
     if run.keep_ids:
@@ -73,15 +63,21 @@ def final_journal(fin: DataFrame, run_ts: Column) -> DataFrame:
     return X.extract_journal(fin.where(~F.col("skip_journal")), run_ts, ("process_id",)).drop("export_path")
 
 
-def edited_metadata(t: Tables, parsed_documents: DataFrame, fin: DataFrame) -> dict[str, DataFrame]:
-    """METS documents and search index of imported processes, edited by each process's own profile.
+def owned_documents(parsed_documents: DataFrame, fin: DataFrame) -> DataFrame:
+    """Parsed METS documents of imported processes that have a good main document, with ``process_id`` and ``rule_name``.
 
     A document belongs to the folder it lies in, which an export's own id may differ from.
     """
     parsed = parsed_documents.withColumnRenamed("process_id", "_source")
     mains = parsed.where((F.col("doc") == "main") & F.col("ok")).select("_source")
     owners = fin.select(F.col("folder").try_cast("bigint").alias("_source"), "process_id", "rule_name").join(mains, "_source", "left_semi")
-    owned = parsed.join(owners, "_source")
+    return parsed.join(owners, "_source")
+
+
+def edited_metadata(t: Tables, parsed_documents: DataFrame, fin: DataFrame) -> dict[str, DataFrame]:
+    """METS documents and search index of imported processes, edited by each process's own profile."""
+    owned = owned_documents(parsed_documents, fin)
+    owners = owned.where("doc = 'main'").select("_source", "process_id").distinct()
     final = M.apply_metadata_rules(S.read_metadata(owned, ("rule_name",)), S.metadata_sections(owned, ("rule_name",)),
                                    M.normalized_rules(t.metadata_rules))
     documents = t.meta_documents.withColumnRenamed("process_id", "_source").join(owners, "_source").select("process_id", "doc", "xml")
@@ -93,7 +89,8 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
     """Every table a process import writes, for the FINISH exports of ``run``."""
     t = run.t
     fin = with_target_ids(run)
-    merged = stage_table(merge_catalog(needed_entities(run), t.target_catalog), "catalog_merge")
+    created = new_entities(run)
+    merged = stage_table(catalog_ids(t.target_catalog, created), "catalog_merge")
 
     d = F.col("doc")
     procs = fin.select(
@@ -114,11 +111,6 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
         .join(merged.where((F.col("kind") == "batch") & ~F.col("existing")).select(
             F.col("name").alias("_b"), "entity_id"), F.col("batch_id").cast("string") == F.col("_b")) \
         .select("batch_id", "entity_id", "_f.label", "_f.name")
-    catalog = t.target_catalog.select("entity_id", "kind", "name", "file", "institution", "active").unionByName(
-        merged.where(~F.col("existing")).join(_first_settings(fin), ["kind", "name"], "left").select(
-            "entity_id", "kind", "name", "file", "institution",
-            F.when(F.col("kind") == "user", F.lit(False)).alias("active")))
-
     ids = fin.select("folder", "process_id")
     relocation = relocation_plan(folder_files(t.export_listing, run.root), ids, metadata_root)
 
@@ -128,7 +120,7 @@ def process_tables(run: ProcessRun, metadata_root: str = DEFAULT_TARGET_ROOT) ->
         "properties": final_properties(t, fin),
         "journal": final_journal(fin, run.run_ts_col()),
         "batches": new_batches,
-        "catalog": catalog,
+        "catalog": extended_catalog(t.target_catalog, created),
         **edited_metadata(t, run.parsed_documents, fin),
         "relocation": relocation,
     }

@@ -17,6 +17,12 @@ def test_import_writes_settings_and_the_metadata_of_each_folder(spark, data_root
     for kind, resolved in (("ruleset", catalog.resolve_rulesets), ("docket", catalog.resolve_dockets)):
         expected = {(kind, r[kind]): r.file for r in resolved(spark, tables).where("not existing").collect()}
         assert {k: v for k, v in written.items() if k[0] == kind} == expected
+    stored = {r.name: (r.access_level, r.roles) for r in new.where("kind = 'usergroup'").collect()}
+    assert stored == {r.name: (r.access_level, r.roles) for r in catalog.resolve_step_groups(spark, tables).where("not existing").collect()}
+    stored = {r.name: (r.last_name, r.first_name, r.active) for r in new.where("kind = 'user'").collect()}
+    assert stored == {r.login: (r.last_name, r.first_name, False) for r in catalog.resolve_step_users(spark, tables).where("not existing").collect()}
+    places = {r.project: r.institution for r in catalog.resolve_institutions(spark, tables).collect()}
+    assert {r.name: r.institution for r in new.where("kind = 'project'").collect()} == places
     projects = {r.project for r in catalog.resolve_projects(spark, tables).where("not existing").collect()}
     assert {name for kind, name in written if kind == "project"} == projects
 
