@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sparkmigrate.functions.columns import is_blank, not_blank, parse_bool, parse_int32
 from sparkmigrate.functions.rules import first_match, pick_override
@@ -138,6 +139,47 @@ def override_user(e: Column, rule: Column) -> list[Column]:
     ]
 
 
+FILE_GROUP_RULES = ("seq int, project string, file_groups array<struct<old_name: string, new_name: string, path: string, "
+                    "suffix: string, mimetype: string, folder: string>>")
+#: Content of an entity's element that other tables hold.
+NOT_SETTINGS = ("fileGroups", "institution", "assignedProjects", "assignedUsers", "role")
+#: Settings that a rule may replace or add, by kind, with the rule's name for each.
+RULE_SETTINGS = {
+    "user": {"place": "place", "email": "email", "tablesize": "table_size", "ldapgroup": "ldap_title",
+             "displayFinishedProcesses": "display_finished_processes"},
+    "project": {"fileFormatInternal": "file_format_internal", "metsRightsOwner": "mets_rights_owner"},
+}
+
+
+def _texts(e: Column, of: T.StructType) -> dict[str, Column]:
+    """Every text of a parsed element at any depth by its attribute or element name; the first of equal names."""
+    out: dict[str, Column] = {}
+    for field in of.fields:
+        name = field.name.removeprefix("_")
+        if name in NOT_SETTINGS:
+            continue
+        found = _texts(e[field.name], field.dataType) if isinstance(field.dataType, T.StructType) else {name: e[field.name]}
+        for key, value in found.items():
+            out[key] = F.coalesce(out[key], value) if key in out else value
+    return out
+
+
+def entity_settings(entities: DataFrame, kind: str) -> Column:
+    """All settings of uploaded entities of one kind as a map of names to texts.
+
+    ``entities`` holds the element ``e``, its final ``name`` and ``file`` and its ``rule``. The entity's own name, and the dn
+    of an LDAP profile, are the final ones; the rule's settings replace or add those of ``RULE_SETTINGS``. What the
+    element does not hold is not in the map.
+    """
+    texts = _texts(F.col("e"), entities.schema["e"].dataType)
+    own = {"ldap": {"title": "name", "dn": "file"}, "project": {"title": "name"}, "usergroup": {"name": "name"}, "user": {"login": "name"}}
+    texts |= {key: F.col(column) for key, column in own[kind].items()}
+    for key, setting in RULE_SETTINGS.get(kind, {}).items():
+        texts[key] = pick_override(F.col("rule.settings")[setting].cast("string"), texts.get(key, F.lit(None).cast("string")))
+    entries = F.array(*(F.struct(F.lit(key).alias("key"), value.alias("value")) for key, value in texts.items()))
+    return F.map_from_entries(F.filter(entries, lambda entry: entry["value"].isNotNull()))
+
+
 def override_file_groups(projects: DataFrame, file_group_rules: DataFrame) -> DataFrame:
     """The file groups of new projects with the overrides of each project's rule.
 

@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmigrate.functions.columns import not_blank
+from sparkmigrate.functions.columns import is_blank, not_blank
 from sparkmigrate.functions.ids import dense_rank_ids
 from sparkmigrate.operators import infrastructure as I
 from sparkmigrate.sources import infrastructure as S
@@ -20,16 +20,20 @@ from sparkmigrate.sources.tables import Tables
 WRITE_ORDER = ("docket", "ruleset", "ldap", "project", "user", "usergroup")
 #: Kinds that belong to an institution, with the institution element of an uploaded entity.
 PLACED_KINDS = ("project", "user", "usergroup")
+#: Kinds that have settings of their own.
+RECORD_KINDS = ("ldap", "project", "user", "usergroup")
 
 
 class InfraRun:
     """Frames of one infrastructure merge over the tables in ``tables_dir``.
 
-    ``kinds`` names the kinds of entities that the merge may create.
+    ``kinds`` names the kinds of entities that the merge may create. ``file_group_rules`` may override the file groups of
+    new projects; without them file groups are stored as uploaded.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, kinds: Sequence[str] = WRITE_ORDER):
+    def __init__(self, spark: SparkSession, tables_dir: str, kinds: Sequence[str] = WRITE_ORDER, file_group_rules: DataFrame | None = None):
         self.t = Tables(spark, tables_dir)
+        self.file_group_rules = file_group_rules if file_group_rules is not None else spark.createDataFrame([], I.FILE_GROUP_RULES)
         self.kinds = kinds
 
     @cached_property
@@ -92,13 +96,13 @@ def find_new_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def migrate_infrastructure(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
-                           kinds: Sequence[str] = WRITE_ORDER) -> DataFrame:
+                           kinds: Sequence[str] = WRITE_ORDER, file_group_rules: DataFrame | None = None) -> DataFrame:
     """Merge the uploads into the target catalog and return the entities that were created.
 
     Only entities of ``kinds`` that the target lacks are created. See ``infrastructure_tables`` for what is written.
     """
     folder = target_dir or new_run_folder(spark, "migrate_infrastructure")
-    write_new_run(spark, infrastructure_tables(InfraRun(spark, tables_dir, kinds)), folder)
+    write_new_run(spark, infrastructure_tables(InfraRun(spark, tables_dir, kinds, file_group_rules)), folder)
     return read_table(spark, folder, "created").select("kind", "name", "file")
 
 
@@ -220,11 +224,33 @@ def assign_institutions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed_entities(InfraRun(spark, tables_dir))
 
 
+def entity_records(run: InfraRun) -> DataFrame:
+    """``settings`` of every new project, user, user group and LDAP profile after the overrides, with the roles of
+    groups and whether a user needs a new password."""
+    out = None
+    for kind in RECORD_KINDS:
+        new = run.firsts(kind).where("new")
+        roles = I.set_edit(F.col("e.role"), F.col("rule.add_items"), F.col("rule.remove_items")) if kind == "usergroup" else F.lit(None)
+        reset = is_blank(F.col("e._password")) if kind == "user" else F.lit(None)
+        rows = new.select("kind", "name", "file", I.entity_settings(new, kind).alias("settings"), roles.cast("array<string>").alias("roles"),
+                          reset.cast("boolean").alias("needs_password_reset"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def create_infrastructure_records(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store a merge like ``migrate_infrastructure`` and return the complete records of the entities that have settings."""
+    folder = target_dir or new_run_folder(spark, "create_infrastructure_records")
+    write_new_run(spark, infrastructure_tables(InfraRun(spark, tables_dir)), folder)
+    return read_table(spark, folder, "records").select("kind", "name", "file", "settings")
+
+
 def infrastructure_tables(run: InfraRun) -> dict[str, DataFrame]:
     """Every table of a merge.
 
     ``created`` holds the new entities with their ids, in ``WRITE_ORDER``; ``catalog`` the target catalog with them;
-    ``institutions`` new institutions; ``placements`` the institution of each new entity; ``user_projects`` and
+    ``institutions`` new institutions, which are in the catalog too; ``placements`` the institution of each new entity;
+    ``records`` the settings of each after the overrides; ``file_groups`` those of new projects; ``user_projects`` and
     ``group_members`` links by id, where both ends exist; ``uploads`` whether each upload could be read.
     Files of dockets and rulesets are copied by the plan of ``plan_asset_copies``.
     """
@@ -247,14 +273,18 @@ def infrastructure_tables(run: InfraRun) -> dict[str, DataFrame]:
 
     projects = kept_user_projects(run).join(ids("user", "login"), "login").join(ids("project", "project"), "project")
     members = kept_group_members(run).join(ids("user", "login"), "login").join(ids("usergroup", "group_name"), "group_name")
-    return {"created": created, "catalog": merged, "institutions": institutions, "placements": placements,
+    records = entity_records(run).withColumn("_file", F.coalesce("file", F.lit(""))).join(
+        created.select("kind", "name", F.coalesce("file", F.lit("")).alias("_file"), "entity_id"), ["kind", "name", "_file"]).drop("_file")
+    file_groups = I.override_file_groups(run.firsts("project").where("new"), run.file_group_rules)
+    catalog = merged.unionByName(institutions.select("entity_id", F.lit("institution").alias("kind"), "name"), allowMissingColumns=True)
+    return {"created": created, "catalog": catalog, "records": records, "file_groups": file_groups, "institutions": institutions, "placements": placements,
             "user_projects": projects.select("user_id", "project_id"), "group_members": members.select("usergroup_id", "user_id"),
             "uploads": run.parsed.select("upload_path", "parsed")}
 
 
 def write_infrastructure(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
                          kinds: Sequence[str] = WRITE_ORDER) -> DataFrame:
-    """Store a merge like ``migrate_infrastructure`` and return the target catalog after it."""
+    """Store a merge like ``migrate_infrastructure`` and return the target catalog after it, without new institutions."""
     folder = target_dir or new_run_folder(spark, "write_infrastructure")
     write_new_run(spark, infrastructure_tables(InfraRun(spark, tables_dir, kinds)), folder)
-    return read_table(spark, folder, "catalog")
+    return read_table(spark, folder, "catalog").join(read_table(spark, folder, "institutions"), "entity_id", "left_anti")

@@ -20,7 +20,8 @@ from sparkmigrate.sources.metadata import parse_documents, read_metadata
 from sparkmigrate.sources.tables import Tables
 
 FIELD_SCHEMA = ("process_id bigint, doc string, section_pos int, section_id string, pos int, name string, "
-                "value string")
+                "value string, batch_id bigint")
+DOCUMENT_SCHEMA = "process_id bigint, doc string, batch_id bigint"
 INDEX_SCHEMA = "process_id bigint, index map<string,array<string>>, batch_id bigint"
 
 
@@ -34,12 +35,16 @@ def index_batch(spark: SparkSession, batch: DataFrame, store: str, batch_id: int
     docs = batch.dropDuplicates(["process_id", "doc"])
     fields = read_metadata(parse_documents(docs))
     touched = docs.select("process_id").distinct()
-    landed = docs.select("process_id", "doc")
+    number = F.lit(batch_id).cast("bigint").alias("batch_id")
+    landed = docs.select("process_id", "doc", number)
+    # Only the fields of a document's latest batch count, whether that batch is this one or an earlier one.
+    documents = union_runs(spark, runs, "documents", spark.createDataFrame([], DOCUMENT_SCHEMA)).join(touched, "process_id", "left_semi")
+    latest = documents.unionByName(landed).groupBy("process_id", "doc").agg(F.max("batch_id").alias("batch_id"))
+    fields = fields.withColumn("batch_id", number)
     earlier = union_runs(spark, runs, "fields", spark.createDataFrame([], FIELD_SCHEMA))
-    relevant = earlier.join(touched, "process_id", "left_semi").join(landed, ["process_id", "doc"], "left_anti") \
-        .unionByName(fields)
-    index = build_metadata_index(relevant).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    write_run(spark, {"fields": fields, "index": index}, folder)
+    relevant = earlier.unionByName(fields).join(latest, ["process_id", "doc", "batch_id"], "left_semi").drop("batch_id")
+    index = build_metadata_index(relevant).withColumn("batch_id", number)
+    write_run(spark, {"fields": fields, "documents": landed, "index": index}, folder)
 
 
 def current_index(spark: SparkSession, store: str) -> DataFrame:

@@ -260,3 +260,81 @@ def test_institutions_of_new_entities(spark, tables_dir):
             assert row == (known.iloc[0]["name"], True, known.iloc[0]["entity_id"])
         else:
             assert row == (named[login], not same.empty, None if same.empty else same["entity_id"].max())
+
+
+def _texts(element, out):
+    """Attributes and childless elements without attributes, the first of each name, in document order."""
+    left_out = ("fileGroups", "institution", "assignedProjects", "assignedUsers", "role")
+    for name, value in element.attrib.items():
+        out.setdefault(name, value)
+    for part in element:
+        if _local(part.tag) in left_out:
+            continue
+        if not part.attrib and not len(part):
+            out.setdefault(_local(part.tag), part.text or "")
+        _texts(part, out)
+    return out
+
+
+def test_records_hold_every_setting_after_the_overrides(spark, tables_dir, tmp_path):
+    rules = pd.read_parquet(f"{tables_dir}/infra_rules.parquet").sort_values("seq").to_dict("records")
+    names = pd.read_parquet(f"{tables_dir}/name_rules.parquet").drop_duplicates(["rule_name", "kind", "seq"]).sort_values("seq")
+    names = names[(names["rule_name"] == "infrastructure") & (names["kind"] == "project")].to_dict("records")
+    replaced = {"user": {"place": "place", "email": "email", "tablesize": "table_size", "ldapgroup": "ldap_title",
+                         "displayFinishedProcesses": "display_finished_processes"},
+                "project": {"fileFormatInternal": "file_format_internal", "metsRightsOwner": "mets_rights_owner"}}
+    expected = {}
+    for xml in pd.read_parquet(f"{tables_dir}/infra_exports.parquet").sort_values("upload_path")["xml"]:
+        try:
+            root = ET.fromstring(xml.removeprefix("\ufeff"))
+        except ET.ParseError:
+            continue
+        for element in (e for section in root for e in section):
+            kind = _local(element.tag)
+            key = {"user": "login", "usergroup": "name", "ldap": "title", "project": "title"}.get(kind)
+            if key is None:
+                continue
+            texts = _texts(element, {})
+            rule = _first([r for r in rules if r["kind"] == kind], texts[key])
+            new = _first(names, texts[key]) if kind == "project" else rule if kind != "user" else None
+            if new is not None and not blank(new["new_name"]):
+                texts[key] = new["new_name"]
+            settings = (rule or {}).get("settings") or {}
+            if kind == "ldap" and not blank(settings.get("dn")):
+                texts["dn"] = settings["dn"]
+            for name, setting in replaced.get(kind, {}).items():
+                value = settings.get(setting)
+                if value is not None and not pd.isna(value) and str(value).strip():
+                    texts[name] = str(value).lower() if isinstance(value, bool) else str(int(value)) if isinstance(value, float) else str(value)
+            expected.setdefault((kind, texts[key], texts.get("dn") if kind == "ldap" else None), texts)
+    new = {(r.kind, r.name, r.file) for r in infrastructure.find_new_entities(spark, tables_dir).where("new").collect()}
+    target = str(tmp_path / "run")
+    got = {(r.kind, r.name, r.file): r.settings for r in infrastructure.create_infrastructure_records(spark, tables_dir, target).collect()}
+    assert got == {key: texts for key, texts in expected.items() if key in new} and got
+    ids = [r.entity_id for r in read_table(spark, target, "catalog").collect()]
+    assert len(ids) == len(set(ids))
+
+
+def test_new_institutions_stay_in_the_catalog(spark, data_root, tmp_path):
+    """The upload names an institution that is made up for this test; a second merge must not create it or use its id again."""
+    tables, source = tmp_path / "tables", f"{data_root}/sf0.001"
+    tables.mkdir()
+    for table in ("infra_rules", "name_rules"):
+        (tables / f"{table}.parquet").symlink_to(f"{source}/{table}.parquet")
+    xml = '''<infrastructure xmlns="urn:x-wfx:export:1"><users><user login="%s"><institution longName="Made-up Library"/></user></users></infrastructure>'''
+
+    def upload(login):
+        rows = [("/a.xml", xml % login)]
+        spark.createDataFrame(rows, "upload_path string, xml string").write.mode("overwrite").parquet(str(tables / "infra_exports.parquet"))
+
+    upload("first.user")
+    spark.read.parquet(f"{source}/target_catalog.parquet").write.parquet(str(tables / "target_catalog.parquet"))
+    returned = infrastructure.write_infrastructure(spark, str(tables), str(tmp_path / "one"))
+    assert returned.where("kind = 'institution' and name = 'Made-up Library'").count() == 0
+    read_table(spark, str(tmp_path / "one"), "catalog").write.mode("overwrite").parquet(str(tables / "target_catalog.parquet"))
+    upload("second.user")
+    infrastructure.write_infrastructure(spark, str(tables), str(tmp_path / "two"))
+    rows = read_table(spark, str(tmp_path / "two"), "catalog").collect()
+    assert len({r.entity_id for r in rows}) == len(rows)
+    assert sum(r.name == "Made-up Library" for r in rows) == 1
+    assert read_table(spark, str(tmp_path / "two"), "institutions").count() == 0
