@@ -157,6 +157,11 @@ def fold_properties(rules: Column, name: Column, value: Column) -> Column:
     return F.when(rules.isNull(), start).otherwise(F.aggregate(rules, start, step))
 
 
+def with_property_rules(df: DataFrame, property_rules: DataFrame, rule_col: str = "rule_name") -> DataFrame:
+    """Add ``_prop_rules``, the sorted property rules of each row's profile, for ``fold_properties``."""
+    return _join_rules(df, property_rule_arrays(property_rules), rule_col)
+
+
 def rewrite_properties(properties: DataFrame, property_rules: DataFrame, rule_col: str = "rule_name") -> DataFrame:
     """Rewrite property names and values by every rule of each row's profile, in ``seq`` order."""
     out = _join_rules(properties, property_rule_arrays(property_rules), rule_col)

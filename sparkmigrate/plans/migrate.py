@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmigrate.functions.columns import parse_bool, parse_int32, parse_ts
+from sparkmigrate.functions.columns import not_blank, parse_bool, parse_int32, parse_ts
 from sparkmigrate.operators import extract as X
 from sparkmigrate.operators import metadata as M
 from sparkmigrate.operators import reconcile as R
@@ -170,6 +170,53 @@ def write_processes(spark: SparkSession, tables_dir: str, target_dir: str | None
     return read_table(spark, folder, "steps")
 
 
+def process_records(run: ProcessRun, ids: DataFrame) -> DataFrame:
+    """Each imported process as one record: header, counters, references by id, properties and journal after all rules.
+
+    Properties and journal are edited as arrays of their process, so they are never shuffled. ``ids`` holds the catalog id
+    of every entity (``catalog_ids``).
+    """
+    d = F.col("doc")
+    fin = RU.with_property_rules(with_target_ids(run), run.t.property_rules)
+    properties = F.transform(F.coalesce(d["properties"]["property"], F.array()), lambda p: F.struct(
+        RU.fold_properties(F.col("_prop_rules"), p["name"], p["value"]).alias("r"), p["_container"].alias("container"), parse_ts(p["creationDate"]).alias("created")))
+    properties = F.transform(properties, lambda p: F.struct(
+        p["r"]["name"].alias("name"), p["r"]["value"].alias("value"), p["container"].alias("container"), p["created"].alias("created")))
+    journal = F.transform(F.coalesce(d["log"]["entry"], F.array()), lambda e: F.struct(
+        e["user"].alias("user"), e["type"].alias("type"), e["content"].alias("content"),
+        F.coalesce(parse_ts(e["creationDate"]), run.run_ts_col()).alias("created")))
+    batch = d["batch"]["_id"]
+    records = fin.select(
+        "process_id", d["title"].alias("title"), parse_bool(d["_template"]).alias("template"),
+        F.coalesce(parse_ts(d["creationDate"]), run.run_ts_col()).alias("created"),
+        *(parse_int32(d["sorting"][f"_{c}"]).alias(c) for c in ("articles", "docstructs", "images", "metadata")),
+        parse_bool(d["sorting"]["_mediaFolderExists"]).alias("media_folder_exists"), d["sorting"]["_status"].alias("sort_status"),
+        F.col("new_project").alias("project"), F.col("new_ruleset").alias("ruleset"), F.col("new_docket").alias("docket"),
+        F.when(not_blank(batch) & (batch != "0"), parse_int32(batch)).alias("batch"), properties.alias("properties"),
+        F.when(F.col("skip_journal"), F.slice(journal, 1, 0)).otherwise(journal).alias("journal"))
+    for kind in ("project", "ruleset", "docket"):
+        records = _entity_id(records, ids, kind, kind, f"{kind}_id")
+    return records.select(
+        "process_id", "title", "template", "created", "articles", "docstructs", "images", "metadata", "media_folder_exists", "sort_status",
+        "project", "project_id", "ruleset", "ruleset_id", "docket", "docket_id", "batch", "properties", "journal")
+
+
+def migrate_process_records(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
+                            run_ts: str = "2026-07-01 00:00:00Z") -> DataFrame:
+    """Write all imported processes with their properties, journal and new catalog entities, and return complete records."""
+    run = ProcessRun(spark, tables_dir, run_ts=run_ts)
+    run.stage_judged()
+    created = new_entities(run)
+    records = stage_table(process_records(run, catalog_ids(run.t.target_catalog, created)), "process_records")
+
+    def rows(column: str) -> DataFrame:
+        return records.select("process_id", F.posexplode(column).alias("i", "row")).select("process_id", (F.col("i") + 1).alias("pos"), "row.*")
+
+    write_new_run(spark, {"processes": records.drop("properties", "journal"), "properties": rows("properties"), "journal": rows("journal"),
+                          "catalog": extended_catalog(run.t.target_catalog, created)}, target_dir or new_run_folder(spark, "migrate_process_records"))
+    return records
+
+
 def migrate_workflows(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the complete step records of all imported processes, and return them."""
     run = ProcessRun(spark, tables_dir)
