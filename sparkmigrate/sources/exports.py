@@ -137,9 +137,18 @@ def current_exports(process_exports: DataFrame) -> DataFrame:
     return latest_exports(process_exports).join(versions, "export_path").select("export_path", "folder", "modified", "xml", "versions")
 
 
+#: The prefix of a document's root element, after a declaration and comments.
+ROOT_PREFIX = r"\A[^<]*(?:<[?!][^>]*>[^<]*)*+<([\w.-]+):"
+
+
 def parse_export_xml(xml: Column) -> Column:
-    """The typed parse of one export document (``_corrupt_record`` set when it is not well-formed)."""
-    return F.from_xml(xml, EXPORT_SCHEMA, XML_OPTIONS)
+    """The typed parse of one export document (``_corrupt_record`` set when it is not well-formed).
+
+    Elements are matched by name, so the prefix of a root that has one is taken off all tags first.
+    """
+    prefix = F.regexp_extract(xml, ROOT_PREFIX, 1)
+    plain = F.when(prefix != "", F.regexp_replace(xml, F.concat(F.lit("(</?)\\Q"), prefix, F.lit(":\\E")), F.lit("$1"))).otherwise(xml)
+    return F.from_xml(plain, EXPORT_SCHEMA, XML_OPTIONS)
 
 
 def parse_exports(current: DataFrame) -> DataFrame:
@@ -150,7 +159,7 @@ def parse_exports(current: DataFrame) -> DataFrame:
 
 
 # Names the derivation of staged exports; change it whenever the parse or its schema changes.
-STAGE_VERSION = "current-exports-2:" + EXPORT_SCHEMA.simpleString()
+STAGE_VERSION = "current-exports-3:" + EXPORT_SCHEMA.simpleString()
 
 
 def header_fields() -> list[tuple[str, Column]]:

@@ -114,11 +114,14 @@ def _apply_rules(fields, sections, rules, read_counts):
     return fields
 
 
-def _model(tables_dir, rule_name):
+def _model(tables_dir, rule_name, only=None):
+    """Final fields by key; with ``only``, after the rules of that action alone, on every process."""
     docs = pd.read_parquet(f"{tables_dir}/meta_documents.parquet").drop_duplicates(["process_id", "doc"])
     rules = pd.read_parquet(f"{tables_dir}/metadata_rules.parquet").drop_duplicates(["rule_name", "seq"])
     rules = [{k: (v if isinstance(v, str) else None) if k != "seq" else v for k, v in r.items()}
              for r in rules[rules["rule_name"] == rule_name].sort_values("seq").to_dict("records")]
+    if only:
+        rules = [r for r in rules if ((r["action"] or "change").lower() if (r["action"] or "").lower() in ("delete", "add") else "change") == only]
     by_process = {}
     for pid, doc, xml in docs[["process_id", "doc", "xml"]].itertuples(index=False):
         by_process.setdefault(pid, {})[doc] = xml
@@ -134,7 +137,7 @@ def _model(tables_dir, rule_name):
         counts = {k: 0 for k in sections}
         for f in fields:
             counts[(f[0], f[1])] = counts.get((f[0], f[1]), 0) + 1
-        final = _apply_rules(fields, sections, rules, counts) if main_ok else fields
+        final = _apply_rules(fields, sections, rules, counts) if main_ok or only else fields
         for f in final:
             out[(pid, f[0], f[1], f[3])] = (f[4], f[5])
     return out
@@ -173,3 +176,27 @@ def test_metadata_field_profile(spark, tables_dir):
     got = {r.name: (r.fields, r.processes, r.distinct_values, r.blank_values)
            for r in metadata.metadata_field_profile(spark, tables_dir).collect()}
     assert got == want
+
+
+def test_single_actions_every_profile(spark, tables_dir):
+    names = sorted(set(pd.read_parquet(f"{tables_dir}/metadata_rules.parquet")["rule_name"]))
+    read = _expected(tables_dir)
+    changed = 0
+    for rule_name in names:
+        for action, job in (("change", metadata.change_metadata), ("delete", metadata.delete_metadata), ("add", metadata.add_metadata)):
+            want = _model(tables_dir, rule_name, action)
+            if action == "add":
+                want = {k: v for k, v in want.items() if k not in read}
+            got = {(r.process_id, r.doc, r.section_pos, r.pos): (r.name, r.value) for r in job(spark, tables_dir, rule_name).collect()}
+            assert got == want, (rule_name, action)
+            changed += got != {k: v[1:] for k, v in read.items()}
+    assert changed
+
+
+def test_select_metadata(spark, tables_dir):
+    fields = _expected(tables_dir)
+    name = next(iter(fields.values()))[1]
+    for position in (None, "TOP", "anchor", "Physical", "all", "elsewhere"):
+        want = {k: v for k, (sid, own, v) in fields.items() if own == name and _in_scope((position or "all").lower(), k[1], k[2], sid)}
+        got = {(r.process_id, r.doc, r.section_pos, r.pos): r.value for r in metadata.select_metadata(spark, tables_dir, name, position).collect()}
+        assert got == want
