@@ -96,24 +96,29 @@ def judge_exports(
     checked = check_exports(joined.withColumn(
         "parsed", F.col("export_path").isNotNull() & F.coalesce(F.col("parsed"), F.lit(False))))
     if keep_ids:
-        target_ids = target_processes.select("process_id")
+        used = target_processes.select("process_id")
         if replace:
-            target_ids = target_ids.join(replaced_ids(checked), "process_id", "left_anti")
-        in_target = target_ids.select(F.col("process_id").alias("_tid")).distinct()
-        checked = checked.join(in_target, F.col("id") == F.col("_tid"), "left") \
-            .withColumn("_in_target", F.col("_tid").isNotNull()).drop("_tid")
-        candidates = checked.where(F.col("check").isNull() & ~F.col("_in_target")).select("id", "export_path")
-        winners = first_per_id(candidates)
-        checked = checked.join(winners, "id", "left")
-        taken = F.col("_in_target") | (F.col("_winner") != F.col("export_path"))
-        checked = checked.withColumn(
-            "reason", F.when(F.col("check").isNotNull(), F.col("check")).when(taken, F.lit("id_in_use"))
-        ).drop("_in_target", "_winner")
-    else:
-        checked = checked.withColumn("reason", F.col("check"))
-    return checked.withColumn(
-        "status", F.when(F.col("reason").isNull(), F.lit("FINISH")).otherwise(F.lit("ERROR"))
-    ).drop("check")
+            used = used.join(replaced_ids(checked), "process_id", "left_anti")
+        return check_ids(checked, used.withColumn("holder", F.lit(None).cast("string")))
+    return _with_status(checked.withColumnRenamed("check", "reason"))
+
+
+def _with_status(checked: DataFrame) -> DataFrame:
+    return checked.withColumn("status", F.when(F.col("reason").isNull(), F.lit("FINISH")).otherwise(F.lit("ERROR")))
+
+
+def check_ids(checked: DataFrame, used: DataFrame) -> DataFrame:
+    """Refuse exports whose id is in use, and of several with one id all but the first; replaces ``check`` by ``status`` and ``reason``.
+
+    ``used`` holds ids (``process_id``) and the folder that may keep each (``holder``, null for none). Only exports that pass
+    the other checks are compared, so the many that may lack an id never meet in one task.
+    """
+    taken = (F.col("id") == F.col("process_id")) & ~F.col("holder").eqNullSafe(F.col("folder"))
+    free = checked.where("check is null").select("id", "export_path", "folder").join(used, taken, "left_anti")
+    accepted = free.groupBy("id").agg(F.min(F.struct("export_path", "folder")).alias("first")) \
+        .select(F.col("first.folder").alias("folder"), F.lit(True).alias("_accepted"))
+    reason = F.coalesce("check", F.when(F.col("_accepted").isNull(), F.lit("id_in_use")))
+    return _with_status(checked.join(accepted, "folder", "left").withColumn("reason", reason).drop("check", "_accepted"))
 
 
 def replaced_ids(checked: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from sparkmigrate.operators.extract import with_steps
 from sparkmigrate.operators.reconcile import finished, judge_exports
 from sparkmigrate.operators.rules import attach_profile, remap_name, with_default_docket
-from sparkmigrate.session import new_run_folder, snapshot_table
-from sparkmigrate.sources.exports import STAGE_VERSION, latest_exports, parse_exports
+from sparkmigrate.session import new_run_folder
 from sparkmigrate.sources.listing import DEFAULT_ROOT
+from sparkmigrate.sources.parsed import current_parsed_documents, current_parsed_exports
 from sparkmigrate.sources.tables import Tables
 
 
@@ -51,14 +51,8 @@ class ProcessRun:
 
     @cached_property
     def current(self) -> DataFrame:
-        """Every current export (any folder) with ``doc`` and ``parsed``.
-
-        The parse is written once per snapshot of the landed export files and reused by every
-        job over the same files; new or changed files give a new snapshot.
-        """
-        pe = self.t.process_exports
-        return snapshot_table(pe, "current_exports", STAGE_VERSION,
-                              lambda: parse_exports(latest_exports(pe)).drop("xml"))
+        """Every current export (any folder) with ``doc`` and ``parsed``; only exports that landed since the last job are parsed."""
+        return current_parsed_exports(self.t)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -89,12 +83,8 @@ class ProcessRun:
 
     @cached_property
     def parsed_documents(self) -> DataFrame:
-        """Parsed METS documents, written once per snapshot of the document files and read by
-        every metadata output of a multi-output job."""
-        from sparkmigrate.sources.metadata import PARSE_VERSION, parse_documents
-
-        docs = self.t.meta_documents
-        return snapshot_table(docs, "parsed_documents", PARSE_VERSION, lambda: parse_documents(docs))
+        """Every METS document, parsed; only those that landed since the last job are parsed."""
+        return current_parsed_documents(self.t)
 
     def stage_judged(self) -> DataFrame:
         """Write the judged exports once and use the written table from here on.

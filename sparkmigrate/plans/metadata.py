@@ -10,16 +10,14 @@ from sparkmigrate.operators import metadata as M
 from sparkmigrate.operators.metadata_documents import rewrite_documents
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, numeric_folders
-from sparkmigrate.session import snapshot_table
+from sparkmigrate.sources.parsed import current_parsed_documents
 from sparkmigrate.sources.tables import Tables
 
 _FIELD_COLS = ["process_id", "doc", "section_pos", "pos", "name", "value"]
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed METS documents, written once per snapshot of the document files."""
-    docs = Tables(spark, tables_dir).meta_documents
-    return snapshot_table(docs, "parsed_documents", S.PARSE_VERSION, lambda: S.parse_documents(docs))
+    return current_parsed_documents(Tables(spark, tables_dir))
 
 
 def read_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,23 +64,29 @@ def final_journal(fin: DataFrame, run_ts: Column) -> DataFrame:
 
 
 def owned_documents(parsed_documents: DataFrame, fin: DataFrame) -> DataFrame:
-    """Parsed METS documents of imported processes that have a good main document, with ``process_id`` and ``rule_name``.
+    """Parsed METS documents of imported processes with ``process_id`` and ``rule_name``.
 
-    A document belongs to the folder it lies in, which an export's own id may differ from.
+    A document belongs to the folder it lies in, which an export's own id may differ from. Without a good main document a
+    process's metadata cannot be edited, so ``rule_name`` is null and its fields stay as read.
     """
     parsed = parsed_documents.withColumnRenamed("process_id", "_source")
-    mains = parsed.where((F.col("doc") == "main") & F.col("ok")).select("_source")
-    owners = fin.select(F.col("folder").try_cast("bigint").alias("_source"), "process_id", "rule_name").join(mains, "_source", "left_semi")
-    return parsed.join(owners, "_source")
+    mains = parsed.where((F.col("doc") == "main") & F.col("ok")).select("_source", F.lit(True).alias("_editable")).distinct()
+    owners = fin.select(F.col("folder").try_cast("bigint").alias("_source"), "process_id", "rule_name").join(mains, "_source", "left")
+    return parsed.join(owners.withColumn("rule_name", F.when(F.col("_editable"), F.col("rule_name"))).drop("_editable"), "_source")
+
+
+def edited_fields(t: Tables, owned: DataFrame) -> DataFrame:
+    """Metadata fields of imported processes after the rules of each one's profile."""
+    return M.apply_metadata_rules(S.read_metadata(owned, ("rule_name",)), S.metadata_sections(owned, ("rule_name",)),
+                                  M.normalized_rules(t.metadata_rules))
 
 
 def edited_metadata(t: Tables, parsed_documents: DataFrame, fin: DataFrame) -> dict[str, DataFrame]:
     """METS documents and search index of imported processes, edited by each process's own profile."""
     owned = owned_documents(parsed_documents, fin)
-    owners = owned.where("doc = 'main'").select("_source", "process_id").distinct()
-    final = M.apply_metadata_rules(S.read_metadata(owned, ("rule_name",)), S.metadata_sections(owned, ("rule_name",)),
-                                   M.normalized_rules(t.metadata_rules))
-    documents = t.meta_documents.withColumnRenamed("process_id", "_source").join(owners, "_source").select("process_id", "doc", "xml")
+    final = edited_fields(t, owned)
+    documents = t.meta_documents.withColumnRenamed("process_id", "_source").join(
+        owned.select("_source", "process_id").distinct(), "_source").select("process_id", "doc", "xml")
     return {"metadata_documents": rewrite_documents(documents, final.select("process_id", "doc", "section_pos", "pos", "name", "value")),
             "metadata_index": M.build_metadata_index(final)}
 

@@ -58,51 +58,3 @@ def stage_table(df: DataFrame, job: str) -> DataFrame:
     folder = new_run_folder(df.sparkSession, job)
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.parquet(folder)
-
-
-def input_fingerprint(df: DataFrame, version: str) -> str:
-    """A digest of the files behind a file-based DataFrame: path, length and modification time.
-
-    Each distinct parent folder is listed once (as Spark's own file index does), so the cost
-    grows with the number of folders rather than issuing one request per file. ``version``
-    names the derivation, so a changed parser or schema never reuses an old result.
-    """
-    import hashlib
-
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    stats = {}
-    for parent in sorted({f.rsplit("/", 1)[0] for f in df.inputFiles()}):
-        path = jvm.org.apache.hadoop.fs.Path(parent)
-        fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path):
-            stats[fs.makeQualified(st.getPath()).toString()] = (st.getLen(), st.getModificationTime())
-    entries = []
-    for f in df.inputFiles():
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        q = path.getFileSystem(conf).makeQualified(path).toString()
-        length, mtime = stats.get(q, (-1, -1))
-        entries.append(f"{q}\t{length}\t{mtime}")
-    digest = hashlib.sha256(version.encode())
-    for e in sorted(entries):
-        digest.update(e.encode())
-        digest.update(b"\n")
-    return digest.hexdigest()[:32]
-
-
-def snapshot_table(source: DataFrame, job: str, version: str, build) -> DataFrame:
-    """The result of ``build()`` for the current files of ``source``, written once and reused.
-
-    The table lives under the work root in a folder named by ``input_fingerprint``; a
-    ``_committed`` marker written after the data makes it visible, so a run that dies halfway is
-    rebuilt, and a new or changed input file gives a new fingerprint and a new table.
-    """
-    from sparkmigrate.sinks.tables import MARKER, is_committed
-
-    spark = source.sparkSession
-    folder = f"{work_root(spark)}/{job}/snapshot-{input_fingerprint(source, version)}"
-    if not is_committed(spark, folder):
-        build().write.mode("overwrite").parquet(f"{folder}/data")
-        spark.createDataFrame([(1,)], "tables int").coalesce(1).write.mode("overwrite").json(f"{folder}/{MARKER}")
-    return spark.read.parquet(f"{folder}/data")

@@ -22,3 +22,7 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return self._cache[name]
+
+    def put(self, name: str, table: DataFrame) -> None:
+        """Use ``table`` in place of the stored one."""
+        self._cache[name] = table

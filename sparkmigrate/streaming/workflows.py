@@ -1,10 +1,8 @@
 """Workflows kept current while exports keep landing: a later version of an export replaces its steps.
 
 The state holds the latest version of every export, parsed, in buckets of export paths. A batch reads and writes only the
-buckets of the exports in it, parses only versions that are newer than what the state holds, and writes the new buckets
-beside the old ones. A small table per batch says where each bucket now lies; it is written last, so a batch that dies halfway
-changes nothing, and one that is repeated after it finished is skipped. Keeping the latest of two versions gives the same
-state in whatever order they arrive.
+buckets of the exports in it, and parses only versions that are newer than what the state holds. Keeping the latest of two
+versions gives the same state in whatever order they arrive.
 """
 
 from __future__ import annotations
@@ -12,74 +10,34 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmigrate.plans.context import ProcessRun
 from sparkmigrate.plans.migrate import final_steps, with_target_ids
-from sparkmigrate.session import landing_glob, stage_table, work_root
-from sparkmigrate.sinks.tables import is_committed, read_table, write_run
-from sparkmigrate.sources.exports import latest_exports, parse_exports
+from sparkmigrate.session import landing_glob, work_root
+from sparkmigrate.sinks.buckets import BucketStore
+from sparkmigrate.sources.exports import parse_exports
+from sparkmigrate.sources.parsed import VERSION, newer_exports
 from sparkmigrate.sources.tables import Tables
 
-#: Buckets of the state. With more of them a batch rewrites fewer exports that it does not touch.
-BUCKETS = 256
-VERSION = ["export_path", "modified", "xml"]
 
-
-def _batch_folder(store: str, batch_id: int) -> str:
-    return f"{store}/batch={batch_id:012d}"
-
-
-def _places(spark: SparkSession, store: str, batch_id: int) -> dict[int, str]:
-    """Where each bucket lies after a batch; at most ``BUCKETS`` entries."""
-    if batch_id < 0:
-        return {}
-    return {r.bucket: r.path for r in read_table(spark, _batch_folder(store, batch_id), "buckets").collect()}
-
-
-def last_batch(spark: SparkSession, store: str) -> int:
-    """The number of the last finished batch, -1 without any. Batches finish in order, so few folders are looked at."""
-    end = 1
-    while is_committed(spark, _batch_folder(store, end - 1)):
-        end *= 2
-    done, open_ = end // 2 - 1, end - 1
-    while open_ - done > 1:
-        middle = (done + open_) // 2
-        done, open_ = (middle, open_) if is_committed(spark, _batch_folder(store, middle)) else (done, middle)
-    return done
-
-
-def _state(spark: SparkSession, paths: list[str], like: DataFrame) -> DataFrame:
-    return spark.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
+def merge_versions(batch: DataFrame, store: BucketStore, batch_id: int) -> None:
+    """Put the export versions of one micro-batch into the state; older and repeated ones change nothing."""
+    if not store.is_done(batch_id):
+        store.replace(batch_id, {"exports": newer_exports(store, batch_id, batch)})
 
 
-def merge_versions(spark: SparkSession, batch: DataFrame, store: str, batch_id: int) -> None:
-    """Put the export versions of one micro-batch into the state; older and repeated ones change nothing."""
-    folder = _batch_folder(store, batch_id)
-    if is_committed(spark, folder):
-        return
-    landed = stage_table(latest_exports(batch).select(*VERSION).withColumn(
-        "bucket", F.pmod(F.xxhash64("export_path"), F.lit(BUCKETS)).cast("int")), "landed_exports")
-    places = _places(spark, store, batch_id - 1)
-    touched = [r.bucket for r in landed.select("bucket").distinct().collect()]
-    parsed = parse_exports(landed.drop("bucket"))
-    held = _state(spark, [places[b] for b in touched if b in places], parsed)
-    earlier = held.select("export_path", F.struct("modified", "xml").alias("earlier"))
-    newer = landed.join(earlier, "export_path", "left").where("earlier is null or struct(modified, xml) > earlier").select(*VERSION)
-    newer = stage_table(parse_exports(newer), "newer_exports")
-    state = held.join(newer.select("export_path"), "export_path", "left_anti").select(*newer.columns).union(newer)
-    state.withColumn("bucket", F.pmod(F.xxhash64("export_path"), F.lit(BUCKETS)).cast("int")).repartition("bucket") \
-        .write.partitionBy("bucket").mode("overwrite").parquet(f"{folder}/exports")
-    places |= {b: f"{folder}/exports/bucket={b}" for b in touched}
-    write_run(spark, {"buckets": spark.createDataFrame(list(places.items()), "bucket int, path string")}, folder)
-
-
-def current_workflows(spark: SparkSession, tables_dir: str, store: str, batch_id: int) -> DataFrame:
-    """Final steps of every process whose current export is accepted, as the state stands after a batch."""
+def streamed_run(spark: SparkSession, tables_dir: str, store: BucketStore) -> ProcessRun:
+    """An import of the exports that the state holds."""
     run = ProcessRun(spark, tables_dir)
-    parsed = parse_exports(run.t.process_exports.select(*VERSION).limit(0))
-    run.current = _state(spark, list(_places(spark, store, batch_id).values()), parsed).drop("xml")
+    schema = parse_exports(run.t.process_exports.select(VERSION).limit(0)).schema
+    run.current = store.read("exports", schema, store.last()).drop("xml")
     run.stage_judged()
+    return run
+
+
+def current_workflows(spark: SparkSession, tables_dir: str, store: BucketStore) -> DataFrame:
+    """Final steps of every process whose current export is accepted, as the state stands."""
+    run = streamed_run(spark, tables_dir, store)
     return final_steps(run.t, with_target_ids(run)).select("process_id", "pos", "title", "step_order", "status", "user_login", "groups")
 
 
@@ -93,14 +51,14 @@ def stream_workflows(spark: SparkSession, tables_dir: str, work_dir: str | None
     tables = Tables(spark, tables_dir)
     source = source or landing_glob(tables.folder, "process_exports")
     base = (work_dir or f"{work_root(spark)}/stream_workflows/{hashlib.sha256(source.encode()).hexdigest()[:16]}").rstrip("/")
-    store = f"{base}/state"
+    store = BucketStore(spark, f"{base}/state")
     reader = spark.readStream.schema(tables.process_exports.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(spark, batch, store, batch_id)
+        merge_versions(batch, store, batch_id)
 
     reader.parquet(source).writeStream.foreachBatch(each).option("checkpointLocation", f"{base}/checkpoint") \
         .trigger(availableNow=True).start().awaitTermination()
-    return current_workflows(spark, tables_dir, store, last_batch(spark, store))
+    return current_workflows(spark, tables_dir, store)

@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from sparkmigrate.plans.migrate import migrate_workflows
-from sparkmigrate.sinks.tables import read_table
+from sparkmigrate.sinks.buckets import BucketStore
 from sparkmigrate.streaming import workflows
 
 COLUMNS = ["process_id", "pos", "title", "step_order", "status", "user_login", "groups"]
@@ -15,9 +15,8 @@ def _rows(df):
 
 
 @pytest.mark.parametrize("newest_first", [False, True])
-def test_any_order_and_a_restart_give_the_same_steps(spark, data_root, tmp_path, newest_first, monkeypatch):
+def test_any_order_and_a_restart_give_the_same_steps(spark, data_root, tmp_path, newest_first):
     """Earlier versions with other steps are made up from the exports, so that later ones must replace or withdraw rows."""
-    monkeypatch.setattr(workflows, "BUCKETS", 8)
     tables = f"{data_root}/sf0.001"
     exports = pd.read_parquet(f"{tables}/process_exports.parquet")
     earlier = exports.iloc[::2].assign(
@@ -33,16 +32,18 @@ def test_any_order_and_a_restart_give_the_same_steps(spark, data_root, tmp_path,
             workflows.stream_workflows(spark, tables, f"{tmp_path}/work", source)
     got = workflows.stream_workflows(spark, tables, f"{tmp_path}/work", source, max_files_per_trigger=1)
     assert _rows(got) == _rows(migrate_workflows(spark, tables))
-    assert workflows.last_batch(spark, f"{tmp_path}/work/state") == 2
+    assert BucketStore(spark, f"{tmp_path}/work/state").last() == 2
 
 
 def test_a_batch_touches_only_its_buckets(spark, data_root, tmp_path):
     exports = spark.read.parquet(f"{data_root}/sf0.001/process_exports.parquet")
-    store, one = str(tmp_path / "state"), exports.limit(1)
-    workflows.merge_versions(spark, exports, store, 0)
-    workflows.merge_versions(spark, one, store, 1)
-    workflows.merge_versions(spark, one, store, 1)
-    before, after = ({r.bucket: r.path for r in read_table(spark, f"{store}/batch={i:012d}", "buckets").collect()} for i in (0, 1))
+    store, one = BucketStore(spark, str(tmp_path / "state")), exports.limit(1)
+    workflows.merge_versions(exports, store, 0)
+    workflows.merge_versions(one, store, 1)
+    workflows.merge_versions(one, store, 1)
+    assert store.last() == 1 and store.places(0) == store.places(1)  # a repeated version changes nothing
+    workflows.merge_versions(one.selectExpr("export_path", "folder", "modified + interval 1 day as modified", "xml"), store, 2)
+    before, after = store.places(1), store.places(2)
     assert before.keys() == after.keys() and sum(before[b] != after[b] for b in before) == 1
-    held = [spark.read.parquet(*paths.values()).count() for paths in (before, after)]
+    held = [spark.read.parquet(*places.values()).count() for places in (before, after)]
     assert held == [exports.select("export_path").distinct().count()] * 2
