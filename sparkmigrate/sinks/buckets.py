@@ -53,7 +53,7 @@ class BucketStore:
         """The buckets that hold the values of the first column of ``keys``."""
         return [r.bucket for r in keys.select(self._bucket(keys.columns[0])).distinct().collect()]
 
-    def read(self, name: str, schema: T.StructType, number: int, buckets: Iterable[int] | None = None) -> DataFrame:
+    def read(self, name: str, schema: T.StructType | str, number: int, buckets: Iterable[int] | None = None) -> DataFrame:
         """A table as it stands after a change, whole or only some buckets; empty where it has none."""
         chosen = None if buckets is None else set(buckets)
         paths = [path for (table, bucket), path in self.places(number).items() if table == name and (chosen is None or bucket in chosen)]
