@@ -28,6 +28,12 @@ SEGMENT, EDITS = 80, 4
 WORDS = 13
 #: In a longer stretch without blanks, as in Chinese or in addresses, a segment starts at every character.
 LONG_WORD = 20
+#: Longest part that makes up a run by repetition, such as a line of dashes.
+PERIOD = 32
+#: Characters that a region with its edits, one more period and a q-gram fit in.
+REACH = SEGMENT + 4 * EDITS + PERIOD + GRAM
+#: Shared q-grams that are counted at once.
+SHARED = 1 << 20
 #: Characters of benchmark text compared with the documents in one pass.
 PASS_BYTES = 4 << 20
 _CODES = mix(np.arange(1, 0x110001, dtype=np.uint64)) | np.uint64(1)
@@ -42,6 +48,32 @@ def _grams(text: str) -> np.ndarray:
     return RangeHashes(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), _CODES).all_of_width(GRAM)
 
 
+def inside_runs(grams: np.ndarray) -> np.ndarray:
+    """Which q-grams lie over ``REACH`` inside a run of one short part, whose ends hold every region that its middle does."""
+    inside = np.zeros(len(grams), bool)
+    for period in range(1, PERIOD + 1):
+        probes = np.arange(0, len(grams) - period, REACH)
+        if not (grams[probes] == grams[probes + period]).any():
+            continue
+        stops = np.flatnonzero(np.append(grams[period:] != grams[:-period], True))
+        starts = np.append(0, stops[:-1] + 1)
+        long = stops + period - starts > 2 * REACH
+        for start, stop in zip(starts[long].tolist(), stops[long].tolist()):
+            inside[start + REACH : stop + period - REACH] = True
+    return inside
+
+
+def shared_parts(near: np.ndarray, count: np.ndarray) -> Iterator[slice]:
+    """Cut the places ``near`` into parts of about ``SHARED`` shared q-grams that overlap by ``REACH`` characters."""
+    sums, start = np.append(0, np.cumsum(count)), 0
+    while start < len(near):
+        stop = max(int(np.searchsorted(sums, sums[start] + SHARED, "right")) - 1, int(np.searchsorted(near, near[start] + 2 * REACH, "right")))
+        yield slice(start, stop)
+        if stop >= len(near):
+            return
+        start = int(np.searchsorted(near, near[stop] - REACH))
+
+
 @dataclass
 class SegmentIndex:
     """The joined text of benchmark items, its sorted q-gram hashes with their places, and its segments by their start."""
@@ -135,11 +167,17 @@ class Searcher:
 
     def _regions(self, joined: str, starts: np.ndarray) -> Iterator[tuple[int, int, str]]:
         """Row, segment and text of each region that shares enough q-grams with a segment."""
-        index, reach = self.index, SEGMENT - GRAM
         grams = _grams(joined)
-        near = np.flatnonzero(self.maybe[(grams & self.mask).view(np.int64)])
-        first = np.searchsorted(index.grams, grams[near], "left")
-        count = np.searchsorted(index.grams, grams[near], "right") - first
+        near = np.flatnonzero(self.maybe[(grams & self.mask).view(np.int64)] & ~inside_runs(grams))
+        first = np.searchsorted(self.index.grams, grams[near], "left")
+        count = np.searchsorted(self.index.grams, grams[near], "right") - first
+        for part in shared_parts(near, count):
+            yield from self._regions_near(joined, starts, near[part], first[part], count[part])
+
+    def _regions_near(self, joined: str, starts: np.ndarray, near: np.ndarray, first: np.ndarray,
+                      count: np.ndarray) -> Iterator[tuple[int, int, str]]:
+        """The regions around the q-grams at ``near``, each shared with ``count`` places of the index from ``first`` on."""
+        index, reach = self.index, SEGMENT - GRAM
         place = index.places[np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())]
         diagonal, width = np.repeat(near, count) - place, len(index.text) + SEGMENT
         for shift in (0, EDITS):  # bands of 2 * EDITS diagonals overlap by half

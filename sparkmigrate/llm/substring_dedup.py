@@ -31,7 +31,7 @@ SORTED_STRETCHES = 20_000
 def _anchors(length: int):
     """The stretches of each text: its windows of one anchor, with the hashes of anchor and stretch."""
 
-    core = length // 3
+    core, bits = length // 3, np.uint64(32)  # the same precision in every block, so equal windows have equal anchors
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -41,7 +41,7 @@ def _anchors(length: int):
                 own, ends = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 if len(own) < length:
                     continue
-                hashes, bits = RangeHashes(own), np.uint64(len(own).bit_length())
+                hashes = RangeHashes(own)
                 cores = hashes.all_of_width(core)
                 least = (cores >> bits << bits) | np.arange(len(cores), dtype=np.uint64)
                 done, width = 1, length - core + 1

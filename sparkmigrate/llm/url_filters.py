@@ -32,15 +32,16 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
         F.struct(F.col("changed_at").alias("since"), "until"))).alias("intervals"))
 
 
-def covering_entries(url: Column, depth: int) -> Column:
+def covering_entries(url: Column, depth: int, labels_from: int = 1) -> Column:
     """Every entry that would cover an address: each parent domain, alone and with each start of the path.
 
-    Starts of more than ``depth`` path segments are left out.
+    Starts of more than ``depth`` path segments and domains of fewer than ``labels_from`` labels are left out.
     """
     host = F.regexp_replace(F.lower(F.regexp_extract(url, r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#\s]+)", 1)), r"\.+$", "")
     path = F.regexp_extract(F.lower(url), r"://[^/?#]*([^?#\s]*)", 1)
     labels, segments = F.split(host, r"\."), F.filter(F.split(path, "/"), lambda s: s != "")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, 256), "."))
+    long_enough = F.filter(F.sequence(F.lit(1), F.size(labels)), lambda i: F.size(labels) - i + 1 >= labels_from)
+    domains = F.transform(long_enough, lambda i: F.array_join(F.slice(labels, i, 256), "."))
     starts = F.transform(F.sequence(F.lit(0), F.least(F.size(segments), F.lit(depth))), lambda n: F.when(
         n == 0, "").otherwise(F.concat(F.lit("/"), F.array_join(F.slice(segments, F.lit(1), F.greatest(n, F.lit(1))), "/"))))
     return F.when(host != "", F.array_distinct(F.flatten(
@@ -56,12 +57,14 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     are not blocked. Repeated rows give repeated results. Other columns are not read.
 
     Entries are looked up once for each distinct address and time, so a host with many captures is spread over
-    its addresses, and each entry is one row, whatever its history.
+    its addresses, and each entry is one row, whatever its history. Domains shorter than any listed one, such as a
+    bare ``com`` that most captures would share, are not looked up.
     """
     captures = captures.select("page_id", "url", "fetched_at")
     asked = captures.dropna(subset=["url", "fetched_at"]).select("url", "fetched_at").distinct()
-    depth = changes.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0  # of the deepest path in the lists
-    covered = asked.select("url", "fetched_at", F.explode(covering_entries(F.col("url"), depth)).alias("entry"))
+    # Of the deepest path and the shortest domain in the lists.
+    depth, labels = changes.agg(F.max(F.size(F.split("entry", "/")) - 1), F.min(F.size(F.split(F.split("entry", "/")[0], r"\.")))).first()
+    covered = asked.select("url", "fetched_at", F.explode(covering_entries(F.col("url"), depth or 0, labels or 1)).alias("entry"))
     active = covered.join(validity_intervals(changes), "entry").where(F.exists("intervals", lambda i: (
         i["since"] <= F.col("fetched_at")) & (i["until"].isNull() | (F.col("fetched_at") < i["until"]))))
     decided = active.groupBy("url", "fetched_at").agg(

@@ -29,7 +29,9 @@ GROUP = 4096
 #: Points of a node that is not divided further.
 LEAF = 96
 #: A place in a group, in the low bits of a score, ranks ties.
-PLACES = 1 << 20
+PLACES = 1 << 14
+#: Largest square of a quantized vector's length, and so largest score, that is exact.
+LARGEST = 2**47
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -170,19 +172,24 @@ def top_inner_products(vectors: DataFrame, k: int = 20, every: int = 20) -> Data
     ``every`` divides. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller
     id; fewer than k rows where there are fewer vectors. Rows with a null id, a null vector, or a null or
     non-finite component take no part. A repeated id counts once, with its smallest vector. Shorter vectors are
-    filled with zeros. Other columns are not read.
+    filled with zeros. Other columns are not read. Vectors longer than about 185,000 raise a ``ValueError``, since their
+    scores would not be exact.
     """
     spark = vectors.sparkSession
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id is not null and embedding is not null") \
         .where(finite).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    width = valid.agg(F.max(F.size("embedding"))).first()[0] or 1
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(F.floor(64 * x.cast("double")).cast("double"), 2.0))
+    width, largest = valid.agg(F.max(F.size("embedding")), F.max(square)).first()
+    if (largest or 0) > LARGEST:
+        raise ValueError(f"scores up to {largest:.3g} are not exact; scale the vectors down")
+    width = width or 1
     chosen = valid.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).toArrow()["embedding"].combine_chunks()
     pivots = _matrix(chosen, width) if len(chosen) else np.zeros((1, width))
     points = stage_table(valid.mapInArrow(
         _near_pivot(pivots), "vec_id long, vector binary, pivot long, distance double"), "search_points")
 
-    floor = -(2**40)
+    floor = -LARGEST
     data = stage_table(_groups(points.withColumn("least", F.lit(0))), "search_groups").drop("least")
     queries = points.where(F.col("vec_id") % every == 0)
     home = _groups(queries.withColumn("least", F.lit(floor))).join(data.toDF("pivot", "data_ids", "data"), "pivot") \

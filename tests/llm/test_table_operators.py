@@ -34,6 +34,17 @@ def test_search_equals_all_products(spark):
     assert vector_search.top_inner_products(spark.createDataFrame(rows[:3], schema)).count() == 2
 
 
+def test_large_values_are_exact_or_refused(spark):
+    rng = np.random.default_rng(5)
+    whole = rng.integers(-(2**21), 2**21, (60, 4))
+    rows = [(i, (v / 64).tolist()) for i, v in enumerate(whole)]
+    schema = "vec_id long, embedding array<double>"
+    got = vector_search.top_inner_products(spark.createDataFrame(rows, schema), k=59).collect()
+    assert {(r.query_id, r.vec_id): r.score for r in got} == {(q, i): int(whole[q] @ whole[i]) for q in (0, 20, 40) for i in range(60) if i != q}
+    with pytest.raises(ValueError, match="not exact"):
+        vector_search.top_inner_products(spark.createDataFrame([*rows, (60, [1e9] * 4)], schema))
+
+
 @pytest.fixture
 def changes(spark):
     at = lambda day: dt.datetime(2025, 1, day)
@@ -58,6 +69,15 @@ def test_captures_follow_the_list_of_their_day(spark, changes):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_domains_shorter_than_any_listed_one_are_not_looked_up(spark, changes):
+    url = spark.createDataFrame([("http://a.b.example/x",), ("http://localhost/x",)], "url string")
+    found = url.select(url_filters.covering_entries(url.url, 0, 2)).collect()
+    assert [r[0] for r in found] == [["a.b.example", "b.example"], []]
+    top = spark.createDataFrame([("example", "block", "add", dt.datetime(2025, 1, 1))], changes.schema)
+    captures = spark.createDataFrame([(1, "http://a.b.example/x", dt.datetime(2025, 1, 1))], "page_id long, url string, fetched_at timestamp")
+    assert [r.entry for r in url_filters.judge_captures(captures, changes.union(top)).collect()] == ["example"]
+
+
 def test_entries_may_name_deep_paths(spark):
     day = dt.datetime(2025, 1, 1)
     changes = spark.createDataFrame([("bad.example/a/b/c/d/e/", "block", "add", day)], "entry string, effect string, action string, changed_at timestamp")

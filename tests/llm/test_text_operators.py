@@ -212,6 +212,25 @@ def test_case_and_edits_count_by_character():
     assert {row for row, _ in search(pa.array([changed, item[:20]]))} == {0}
 
 
+@pytest.mark.parametrize("part", ["-", "=-", "| 0.0 ", "abcdefghijklmnopqrstuvwxyz 01234"])
+def test_long_runs_match_like_short_ones(monkeypatch, part):
+    """What a run of one part holds does not depend on its length, nor on how many shared q-grams are counted at once."""
+    before, after = " ".join(words(12, 91)), " ".join(words(12, 92))
+    run = part * (160 // len(part))
+    search = decontamination.Searcher(decontamination.index_items([(1, f"{before} {run} {after}"), (2, run)]))
+    texts = lambda times: [part * times, f"{before} {part * times}", f"{part * times} {after}", f"{before} {part * times} {after}"]
+    short = search(pa.array(texts(400 // len(part))))
+    assert {row for row, _ in short} == {0, 1, 2, 3}
+    long = search(pa.array(texts(40_000 // len(part))))
+    assert long == {key: edits for key, edits in short.items() if key in long} and {row for row, _ in long} == {0, 1, 2, 3}
+    monkeypatch.setattr(decontamination, "inside_runs", lambda grams: np.zeros(len(grams), bool))
+    few = pa.array(texts(500 // len(part))[:2])
+    whole = search(few)
+    monkeypatch.undo()
+    monkeypatch.setattr(decontamination, "SHARED", 1000)
+    assert search(few) == whole
+
+
 def test_edits_between_is_the_best_alignment():
     assert decontamination.edits_between(b"abcdef", b"xxabcdefyy") == 0
     assert decontamination.edits_between(b"abcdef", b"xxabdefyy") == 1
