@@ -18,7 +18,7 @@ from sparkmigrate.plans.context import ProcessRun
 from sparkmigrate.plans.entities import catalog_ids, extended_catalog, new_entities
 from sparkmigrate.plans.transfer import DEFAULT_TARGET_ROOT, relocation_plan
 from sparkmigrate.session import new_run_folder, stage_table
-from sparkmigrate.sinks.tables import read_table, write_new_run
+from sparkmigrate.sinks.tables import read_bucketed, read_table, write_new_run
 from sparkmigrate.sources import metadata as S
 from sparkmigrate.sources.listing import DEFAULT_ROOT, folder_files
 from sparkmigrate.sources.tables import Tables
@@ -153,9 +153,12 @@ def migrate_processes(spark: SparkSession, tables_dir: str, target_dir: str | No
 
 
 def write_processes(spark: SparkSession, tables_dir: str, target_dir: str | None = None,
-                    run_ts: str | None = None) -> DataFrame:
+                    run_ts: str | None = None, buckets: int | None = None) -> DataFrame:
     """Store FINISH exports without rules (processes, batches, steps, properties, journal) and
-    return the written step table."""
+    return the written step table.
+
+    The tables lie in ``buckets`` buckets of process ids, by default as many as Spark has shuffle partitions.
+    """
     run = ProcessRun(spark, tables_dir, run_ts=run_ts)
     fin = run.finished
     d = F.col("doc")
@@ -171,11 +174,33 @@ def write_processes(spark: SparkSession, tables_dir: str, target_dir: str | None
         F.min_by(F.struct("label", "name"), F.struct("source_id", "export_path")).alias("_f")).select(
         "batch_id", "_f.label", "_f.name")
     folder = target_dir or new_run_folder(spark, "write_processes")
-    write_new_run(spark, {"processes": procs, "batches": batches, "steps": steps, "properties": props,
-                      "journal": journal}, folder)
+    write_new_run(spark, {"processes": procs, "batches": batches, "steps": steps, "properties": props, "journal": journal}, folder,
+                  buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     return read_table(spark, folder, "steps")
 
 
+def stored_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """What the target holds of every process: its steps, open steps, properties and journal entries with the time of the last.
+
+    Reads the tables that ``write_processes`` left in ``folder``. They are bucketed alike, so nothing is shuffled.
+    """
+    processes, steps, properties, journal = read_bucketed(spark, folder, "processes", "steps", "properties", "journal")
+    counts = [steps.groupBy("process_id").agg(F.count("*").alias("steps"), F.count_if(F.col("status").isin(1, 2)).alias("open_steps")),
+              properties.groupBy("process_id").agg(F.count("*").alias("properties")),
+              journal.groupBy("process_id").agg(F.count("*").alias("entries"), F.max("created").alias("last_entry"))]
+    rows = processes.select("process_id", "title", "project")
+    for own in counts:
+        rows = rows.join(own, "process_id", "left")
+    return rows.fillna(0, ["steps", "open_steps", "properties", "entries"])
+
+
+def report_stored_processes(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Store the processes of all good exports, and report what the target then holds of each, to compare with the source."""
+    folder = target_dir or new_run_folder(spark, "report_stored_processes")
+    write_processes(spark, tables_dir, folder)
+    return stored_contents(spark, folder)
+
+
 def process_records(run: ProcessRun, ids: DataFrame) -> DataFrame:
     """Each imported process as one record: header, counters, references by id, properties and journal after all rules.
 
