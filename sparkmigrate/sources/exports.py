@@ -8,10 +8,6 @@ with the strict rules of ``sparkmigrate.functions``.
 
 from __future__ import annotations
 
-import xml.etree.ElementTree as ET
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,51 +150,33 @@ def has_unusual_entries(xml: Column) -> Column:
 
     The first such entry follows the start of its list or a usual entry. Comments between entries count as well.
     """
-    signs = [rf"<(?:[\w.-]+:)?{name}(?:\s[^>]*)?(?<!/)>\s*+<(?!/|(?:[\w.-]+:)?{tag}[\s/>])"
-             rf"|(?:</(?:[\w.-]+:)?{tag}\s*>|<(?:[\w.-]+:)?{tag}(?:\s[^>]*)?/>)\s*+<(?!/|(?:[\w.-]+:)?{tag}[\s/>])"
-             for name, tag in ENTRY_TAGS.items()]
-    return F.coalesce(xml.rlike("|".join(signs)), F.lit(False))
-
-
-def with_usual_tags(xml: str) -> str:
-    """The document with every entry of a list under its usual tag; a broken document stays as it is."""
-    try:
-        root = ET.fromstring(xml.removeprefix("\ufeff").encode("utf-8", "replace"), ET.XMLParser(encoding="utf-8"))
-    except ET.ParseError:
-        return xml
-    for element in root.iter():
-        element.tag = element.tag.rpartition("}")[2]
-        if element.tag in ENTRY_TAGS:
-            for entry in element:
-                entry.tag = ENTRY_TAGS[element.tag]
-    return ET.tostring(root, encoding="unicode")
+    signs = [rf"(?:{name}(?:\s[^>]*)?(?<!/)>|/{tag}\s*>|{tag}(?:\s[^>]*)?/>)\s*+<(?!/|{tag}[\s/>])" for name, tag in ENTRY_TAGS.items()]
+    return F.coalesce(xml.rlike("<(?:" + "|".join(signs) + ")"), F.lit(False))
 
 
-def _renamed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield batch.assign(_plain=batch["xml"].map(with_usual_tags))
+def with_usual_tags(xml: Column) -> Column:
+    """The document with every entry of a list under its usual tag. Each entry begins where its list or the one before it left off."""
+    attributes = r"""(?:[^>"'/]|"[^"]*"|'[^']*'|/(?!>))*+"""
+    for name, tag in ENTRY_TAGS.items():
+        entry = rf"(<{name}(?![\w.-]){attributes}>|\G(?!\A))((?:\s|<!--(?s:.*?)-->)*+)<([\w.-]++)({attributes})(?:/>|>((?s:.*?))</\3\s*>)"
+        xml = F.regexp_replace(xml, F.lit(entry), F.lit(f"$1$2<{tag}$4>$5</{tag}>"))
+    return xml
 
 
 def parse_export_xml(xml: Column) -> Column:
     """The typed parse of one export document (``_corrupt_record`` set when it is not well-formed).
 
-    Elements are matched by name, so the prefix of a root that has one is taken off all tags first.
+    Elements are matched by name, so the prefix of a root that has one is taken off all tags first. Every child of a list is
+    an entry, whatever its tag; documents with other tags than usual get the usual ones.
     """
     prefix = F.regexp_extract(xml, ROOT_PREFIX, 1)
     plain = F.when(prefix != "", F.regexp_replace(xml, F.concat(F.lit("(</?)\\Q"), prefix, F.lit(":\\E")), F.lit("$1"))).otherwise(xml)
-    return F.from_xml(plain, EXPORT_SCHEMA, XML_OPTIONS)
+    return F.from_xml(F.when(has_unusual_entries(plain), with_usual_tags(plain)).otherwise(plain), EXPORT_SCHEMA, XML_OPTIONS)
 
 
 def parse_exports(current: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed export) and ``parsed`` (well-formed and non-empty) to current exports.
-
-    Every child of a list is an entry, whatever its tag. Spark's parser needs one tag, so the few documents with others
-    get the usual ones first.
-    """
-    unusual = has_unusual_entries(F.col("xml"))
-    renamed = current.where(unusual).mapInPandas(_renamed, T.StructType([*current.schema.fields, T.StructField("_plain", _S)]))
-    plain = current.where(~unusual).withColumn("_plain", F.col("xml")).union(renamed)
-    parsed = plain.withColumn("doc", parse_export_xml(F.col("_plain"))).drop("_plain")
+    """Add ``doc`` (the parsed export) and ``parsed`` (well-formed and non-empty) to current exports."""
+    parsed = current.withColumn("doc", parse_export_xml(F.col("xml")))
     ok = (F.length("xml") > 0) & F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     return parsed.withColumn("parsed", F.coalesce(ok, F.lit(False)))
 
