@@ -50,16 +50,20 @@ def _grams(text: str) -> np.ndarray:
 
 def inside_runs(grams: np.ndarray) -> np.ndarray:
     """Which q-grams lie over ``REACH`` inside a run of one short part, whose ends hold every region that its middle does."""
-    inside = np.zeros(len(grams), bool)
+    inside, step = np.zeros(len(grams), bool), REACH // 2
     for period in range(1, PERIOD + 1):
-        probes = np.arange(0, len(grams) - period, REACH)
-        if not (grams[probes] == grams[probes + period]).any():
-            continue
-        stops = np.flatnonzero(np.append(grams[period:] != grams[:-period], True))
-        starts = np.append(0, stops[:-1] + 1)
-        long = stops + period - starts > 2 * REACH
-        for start, stop in zip(starts[long].tolist(), stops[long].tolist()):
-            inside[start + REACH : stop + period - REACH] = True
+        # A long run shows at several probes in a row; only what lies around those is compared in full.
+        same = grams[: len(grams) - period : step] == grams[period::step]
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], same, [0]]))).tolist()
+        for first, last in zip(edges[::2], edges[1::2]):
+            if last - first < 2:
+                continue
+            low, high = max(first - 1, 0) * step, min(last * step, len(grams) - period)
+            stops = np.append(np.flatnonzero(grams[low + period : high + period] != grams[low:high]), high - low) + low
+            starts = np.append(low, stops[:-1] + 1)
+            long = stops + period - starts > 2 * REACH
+            for start, stop in zip(starts[long].tolist(), stops[long].tolist()):
+                inside[start + REACH : stop + period - REACH] = True
     return inside
 
 
