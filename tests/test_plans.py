@@ -2,10 +2,12 @@
 partition key, and Python workers only where METS documents are parsed or rewritten."""
 
 import inspect
+import re
 
 import pytest
 
 from sparkmigrate.plans import catalog, infrastructure, metadata, processes, rule_checks, transfer
+from sparkmigrate.plans.context import ProcessRun
 from sparkmigrate.sources import exports
 
 JOBS = [
@@ -50,3 +52,9 @@ def test_documents_are_shuffled_once(spark, data_root):
     log = spark.read.parquet(f"{data_root}/sf0.001/process_exports.parquet")
     plan = exports.latest_exports(log)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_documents_are_not_sorted_to_be_judged(spark, data_root):
+    """The outcomes are built into a hash table that the documents stream past."""
+    plan = ProcessRun(spark, f"{data_root}/sf0.001").judged._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ShuffledHashJoin \[export_path#\d+\], \[export_path#\d+\], LeftOuter, BuildLeft", plan)
