@@ -1,7 +1,12 @@
 """Edits of METS documents leave all other text as it was written."""
 
+import pyarrow as pa
+import pytest
+
+from sparkmigrate.operators import metadata_documents
 from sparkmigrate.operators.metadata_documents import rewrite_document
 from sparkmigrate.plans import metadata
+from sparkmigrate.sources import metadata as mets_source
 from sparkmigrate.sources.metadata import FIELDS_NS, METS_NS, MODS_NS, parse_mets
 
 HEAD = f'<?xml version="1.0" encoding="UTF-8"?>\n<!-- Grüße --><mets xmlns="{METS_NS}" xmlns:ns0="{MODS_NS}" xmlns:unused="urn:x">'
@@ -40,3 +45,13 @@ def test_fields_read_back_equal_the_edited_fields(spark, tables_dir):
     edited = [(r.process_id, r.doc, r.section_pos, r.name or "", r.value)
               for r in metadata.apply_metadata_rules(spark, tables_dir).collect()]
     assert sorted(read) == sorted(edited) and read
+
+
+@pytest.mark.parametrize("run,column", [(mets_source._parse_batches, []), (metadata_documents._rewrite_batches, [("final", pa.null())])])
+def test_workers_hold_few_documents_at_a_time(run, column):
+    """Made-up documents in one large batch, as Spark sends them once a table is large."""
+    schema = pa.schema([("process_id", pa.int64()), ("doc", pa.string()), ("xml", pa.string()), *column])
+    rows = [{"process_id": i, "doc": "main", "xml": "<mets/>"} for i in range(1000)]
+    out = list(run(METS_NS, MODS_NS, FIELDS_NS)(iter([pa.RecordBatch.from_pylist(rows, schema=schema)])))
+    assert max(b.num_rows for b in out) <= 100
+    assert [i for b in out for i in b.column(0).to_pylist()] == list(range(1000))
