@@ -14,7 +14,7 @@ from sparkmigrate.plans.entities import extended_catalog, new_entities
 from sparkmigrate.plans.migrate import final_journal, final_properties, final_steps, with_target_ids
 from sparkmigrate.session import new_run_folder, stage_table
 from sparkmigrate.sinks.tables import read_table, write_new_run
-from sparkmigrate.sources.exports import latest_exports, parse_exports
+from sparkmigrate.sources.parsed import stage_parsed_exports
 
 #: What the rules and tables of an import need to know of an accepted export.
 EXPORT_COLUMNS = ["installation", "process_id", "source_id", "export_path", "folder", "doc", "project", "rule_name", "skip_journal", "skip_users",
@@ -27,8 +27,8 @@ def accepted_exports(run: ProcessRun) -> DataFrame:
     Exports of the partner need no free id, since each gets a new one by its rank.
     """
     source = with_target_ids(run).withColumn("installation", F.lit("source"))
-    partner = R.check_exports(parse_exports(latest_exports(run.t.partner_exports)).drop("xml")).where("check is null").withColumn("source_id", F.col("id"))
-    partner = stage_table(partner.withColumn("project", F.col("doc.project.title")), "partner_exports")
+    parsed = stage_parsed_exports(run.t.partner_exports, "partner_exports")
+    partner = R.check_exports(parsed).where("check is null").withColumn("source_id", F.col("id")).withColumn("project", F.col("doc.project.title"))
     top = run.t.target_processes.select("process_id").union(source.select("process_id")).agg(F.max("process_id")).first()[0] or 0
     ids = dense_rank_ids(partner.select("source_id", "export_path"), ["source_id", "export_path"], int(top), "process_id")
     partner = run.renamed(run.profiled(partner.join(ids.select("export_path", "process_id"), "export_path"))).withColumn("installation", F.lit("partner"))
