@@ -58,3 +58,11 @@ def test_documents_are_not_sorted_to_be_judged(spark, data_root):
     """The outcomes are built into a hash table that the documents stream past."""
     plan = ProcessRun(spark, f"{data_root}/sf0.001").judged._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"ShuffledHashJoin \[export_path#\d+\], \[export_path#\d+\], LeftOuter, BuildLeft", plan)
+
+
+@pytest.mark.parametrize("job", [processes.apply_step_rules, processes.step_status_by_project, processes.step_rule_match_counts])
+def test_step_rules_run_once(spark, data_root, job):
+    """No filter on the edited steps is moved below the rules, where it would run all of them again."""
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" in plan
+    assert not [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter") and "aggregate(" in line]
