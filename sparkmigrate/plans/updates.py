@@ -25,10 +25,11 @@ VERSIONS = "export_path string, folder string, digest string, imported_id bigint
 PROCESS_TABLES = ("processes", "steps", "properties", "journal", "metadata_documents", "metadata_index", "relocation")
 
 
-def judge_changes(run: ProcessRun, landed: DataFrame, known: DataFrame) -> DataFrame:
+def judge_changes(run: ProcessRun, landed: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Judge the manifest folders whose current export is among the ``landed`` rows and not the version that ``known`` records.
 
-    Adds ``digest``, ``old_process_id`` and ``action``: accepted exports ``create`` or ``replace`` a process; refused ones
+    Returns the judged folders, and the changed exports with their documents, which judging does not carry along. Judged folders
+    have ``digest``, ``old_process_id`` and ``action``: accepted exports ``create`` or ``replace`` a process; refused ones
     ``keep`` the earlier one or ``reject`` the folder. An id is in use where the target had it before, another folder
     gave it, or an earlier export path of this run takes it.
     """
@@ -36,21 +37,21 @@ def judge_changes(run: ProcessRun, landed: DataFrame, known: DataFrame) -> DataF
     changed = latest_exports(landed).withColumn("digest", F.sha2("xml", 256)).join(earlier, "export_path", "left") \
         .where(~F.col("digest").eqNullSafe(F.col("_known")))
     changed = stage_table(parse_exports(changed).drop("xml", "_known"), "changed_exports")
-    checked = R.judge_exports(run.t.export_listing, changed, run.t.target_processes, run.root, keep_ids=False) \
-        .where("export_path is not null").drop("status").withColumnRenamed("reason", "check")
+    checked = R.check_folders(run.t.export_listing, changed, run.root).where("export_path is not null")
     used = run.t.target_processes.select("process_id", F.lit(None).cast("string").alias("holder")).union(
         known.where("imported_id is not null").select("imported_id", "folder"))
     judged = R.check_ids(checked, used).join(changed.select("export_path", "digest", "old_process_id"), "export_path")
     was_there = F.col("old_process_id").isNotNull()
     action = F.when(F.col("reason").isNull(), F.when(was_there, "replace").otherwise("create")).otherwise(F.when(was_there, "keep").otherwise("reject"))
-    return stage_table(judged.withColumn("action", action), "judged_changes")
+    return stage_table(judged.withColumn("action", action), "judged_changes"), changed
 
 
 def import_changes(run: ProcessRun, landed: DataFrame, store: BucketStore) -> DataFrame:
     """Import what changed among ``landed`` export rows into the tables of ``store``; returns the judged exports."""
     last = store.last()
     known = store.read("versions", VERSIONS, last)
-    run.judged = judged = judge_changes(run, landed, known)
+    judged, changed = judge_changes(run, landed, known)
+    run.judged = judged.hint("shuffle_hash").join(changed.select("export_path", "doc"), "export_path")
     if last >= 0:
         run.t.put("target_catalog", store.read("catalog", catalog_schema(store, last), last))
     run.finished = stage_table(run.finished, "accepted_changes")

@@ -54,6 +54,12 @@ def test_documents_are_shuffled_once(spark, data_root):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_documents_are_read_once_after_the_checks(spark, data_root):
+    """The id checks work on the written results of the other checks, not on all documents again."""
+    plan = ProcessRun(spark, f"{data_root}/sf0.001").judged._jdf.queryExecution().optimizedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Relation [" in line and " doc#" in line.replace(",", ", ")]) == 1
+
+
 def test_documents_are_not_sorted_to_be_judged(spark, data_root):
     """The outcomes are built into a hash table that the documents stream past."""
     plan = ProcessRun(spark, f"{data_root}/sf0.001").judged._jdf.queryExecution().executedPlan().toString()
