@@ -19,12 +19,18 @@ from sparkmigrate.plans.migrate import edited_fields, owned_documents, with_targ
 from sparkmigrate.session import landing_glob, new_run_folder, stage_table, work_root
 from sparkmigrate.sinks.buckets import BucketStore
 from sparkmigrate.sinks.tables import read_table, write_new_run
+from sparkmigrate.sources.exports import CHECKED_SCHEMA
 from sparkmigrate.sources.metadata import PARSED_TYPE
 from sparkmigrate.sources.parsed import landed_documents
 from sparkmigrate.sources.tables import Tables
 from sparkmigrate.streaming.workflows import merge_versions, streamed_run
 
 
+def merge_checked(batch: DataFrame, store: BucketStore, batch_id: int) -> None:
+    """Put the export versions of one micro-batch into the state, without the parts that no index needs."""
+    merge_versions(batch, store, batch_id, CHECKED_SCHEMA)
+
+
 def merge_documents(batch: DataFrame, store: BucketStore, batch_id: int) -> None:
     """Put the metadata documents of one micro-batch into the state."""
     if not store.is_done(batch_id):
@@ -68,11 +74,11 @@ def stream_process_metadata(spark: SparkSession, tables_dir: str, work_dir: str
     key = hashlib.sha256(f"{exports} {documents}".encode()).hexdigest()[:16]
     base = (work_dir or f"{work_root(spark)}/stream_process_metadata/{key}").rstrip("/")
     versions, parsed = BucketStore(spark, f"{base}/exports"), BucketStore(spark, f"{base}/documents")
-    queries = [_start(tables.process_exports, exports, versions, merge_versions, max_files_per_trigger),
+    queries = [_start(tables.process_exports, exports, versions, merge_checked, max_files_per_trigger),
                _start(tables.meta_documents, documents, parsed, merge_documents, max_files_per_trigger)]
     for query in queries:
         query.awaitTermination()
-    run = streamed_run(spark, tables_dir, versions)
+    run = streamed_run(spark, tables_dir, versions, CHECKED_SCHEMA)
     folder = new_run_folder(spark, "process_metadata")
     write_new_run(spark, indexed_processes(run.t, with_target_ids(run), parsed.read("documents", PARSED_TYPE, parsed.last())), folder)
     return read_table(spark, folder, "process_metadata")

@@ -10,27 +10,28 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sparkmigrate.plans.context import ProcessRun
 from sparkmigrate.plans.migrate import final_steps, with_target_ids
 from sparkmigrate.session import landing_glob, work_root
 from sparkmigrate.sinks.buckets import BucketStore
-from sparkmigrate.sources.exports import parse_exports
+from sparkmigrate.sources.exports import EXPORT_SCHEMA, parse_exports
 from sparkmigrate.sources.parsed import VERSION, newer_exports
 from sparkmigrate.sources.tables import Tables
 
 
-def merge_versions(batch: DataFrame, store: BucketStore, batch_id: int) -> None:
-    """Put the export versions of one micro-batch into the state; older and repeated ones change nothing."""
+def merge_versions(batch: DataFrame, store: BucketStore, batch_id: int, schema: T.StructType = EXPORT_SCHEMA) -> None:
+    """Put the export versions of one micro-batch into the state, parsed as far as ``schema`` goes; older and repeated ones change nothing."""
     if not store.is_done(batch_id):
-        store.replace(batch_id, {"exports": newer_exports(store, batch_id, batch)})
+        store.replace(batch_id, {"exports": newer_exports(store, batch_id, batch, schema=schema)})
 
 
-def streamed_run(spark: SparkSession, tables_dir: str, store: BucketStore) -> ProcessRun:
+def streamed_run(spark: SparkSession, tables_dir: str, store: BucketStore, schema: T.StructType = EXPORT_SCHEMA) -> ProcessRun:
     """An import of the exports that the state holds."""
     run = ProcessRun(spark, tables_dir)
-    schema = parse_exports(run.t.process_exports.select(VERSION).limit(0)).schema
-    run.current = store.read("exports", schema, store.last()).drop("xml")
+    columns = parse_exports(run.t.process_exports.select(VERSION).limit(0), schema).schema
+    run.current = store.read("exports", columns, store.last()).drop("xml")
     run.stage_judged()
     return run
 
